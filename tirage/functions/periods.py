@@ -79,6 +79,22 @@ class Periods:
         return Periods(tuple((k, s + start_delta, e) for k, s, e in self.bounds),
                        self.key_col, self.key_type)
 
+    def start_expr(self) -> Column:
+        """The start of the row's period: a literal, or looked up by the key column."""
+        return self._bound_expr(1)
+
+    def end_expr(self) -> Column:
+        """The end of the row's period: a literal, or looked up by the key column."""
+        return self._bound_expr(2)
+
+    def _bound_expr(self, i: int) -> Column:
+        if not self.key_col:
+            return ts_lit(self.bounds[0][i])
+        pairs = []
+        for b in self.bounds:
+            pairs += [F.lit(b[0]).cast(self.key_type), ts_lit(b[i])]
+        return F.element_at(F.create_map(*pairs), F.col(self.key_col))
+
     def tag(self, df: DataFrame, col: str, closed: bool = False) -> DataFrame:
         """Keep rows of ``df`` whose ``col`` lies in a period, tagged by its key.
 
