@@ -115,9 +115,9 @@ mp AS (
          COALESCE(p2.pages, 0) AS trip_manifest, COALESCE(p7.pages, 0) AS register
   FROM (SELECT manifest_id FROM p5 UNION SELECT manifest_id FROM p1 UNION SELECT manifest_id FROM p4
         UNION SELECT manifest_id FROM p3 UNION SELECT manifest_id FROM p2 UNION SELECT manifest_id FROM p7) m
-  LEFT JOIN p5 ON p5.manifest_id = m.manifest_id LEFT JOIN p1 ON p1.manifest_id = m.manifest_id
-  LEFT JOIN p4 ON p4.manifest_id = m.manifest_id LEFT JOIN p3 ON p3.manifest_id = m.manifest_id
-  LEFT JOIN p2 ON p2.manifest_id = m.manifest_id LEFT JOIN p7 ON p7.manifest_id = m.manifest_id
+  LEFT JOIN p5 ON p5.manifest_id IS NOT DISTINCT FROM m.manifest_id LEFT JOIN p1 ON p1.manifest_id IS NOT DISTINCT FROM m.manifest_id
+  LEFT JOIN p4 ON p4.manifest_id IS NOT DISTINCT FROM m.manifest_id LEFT JOIN p3 ON p3.manifest_id IS NOT DISTINCT FROM m.manifest_id
+  LEFT JOIN p2 ON p2.manifest_id IS NOT DISTINCT FROM m.manifest_id LEFT JOIN p7 ON p7.manifest_id IS NOT DISTINCT FROM m.manifest_id
 ),
 mpt AS (
   SELECT *, CAST(trip_appendix + general + station_list + route_list + trip_manifest + register AS BIGINT)
