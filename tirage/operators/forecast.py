@@ -4,10 +4,13 @@ A *cell* is one (region, outlet, title). Every operator keys its work by the
 region, plus the period key when several periods run together (``keys``), so
 all regions and periods are computed in one job and never affect one another.
 
-Per-cell figures are built as a worksheet: each ``with_*`` step takes the cell
-DataFrame and returns it with more columns. Figures over a title, an outlet or
-a region are computed with a grouped aggregate (partial aggregation happens
-before the shuffle) and joined back, never with a window over a whole region.
+The sales rows are reduced once to the *history* of each cell that traded
+(one shuffle, by cell). Everything the model needs per title, per outlet and
+per region is then aggregated from that history, not from the full grid of
+outlets by titles: cells that never traded have no rate, and regional figures
+are the same for every cell of a title. The grid itself is produced only at
+the end, joined to those small tables and turned into report lines. No window
+ever spans a whole region.
 """
 
 from __future__ import annotations
@@ -66,25 +69,16 @@ def period_sales(sales: DataFrame, periods: Periods) -> DataFrame:
 
 
 def assortment_grid(period: DataFrame, keys=(), salt: int = 16) -> DataFrame:
-    """Every outlet active in a region's period paired with every title active there.
-
-    The pairing is an equi-join on region. To keep one large region from
-    landing in a single task, outlets are spread over ``salt`` buckets by a
-    hash of their id and the (small) title list of the region is repeated for
-    every bucket, so a region's grid is produced by up to ``salt`` tasks.
-    """
+    """Every outlet active in a region's period paired with every title active there."""
     rk = _k(keys, REGION)
-    outlets = (period.select(*rk, "outlet_id").distinct()
-               .withColumn("_b", F.pmod(F.xxhash64("outlet_id"), F.lit(salt))))
-    titles = (period.select(*rk, "title_id").distinct()
-              .withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint")))))
-    return outlets.join(titles, [*rk, "_b"]).select(*rk, "outlet_id", "title_id")
+    outlets = period.select(*rk, "outlet_id").distinct()
+    titles = period.select(*rk, "title_id").distinct()
+    return pair_outlets_titles(outlets, titles, keys, salt)
 
 
 def drop_locked_outlets(grid: DataFrame, outlets: DataFrame) -> DataFrame:
     """Remove cells of outlets with ``lock = 1``; a null lock or an unknown outlet stays."""
-    locked = outlets.filter(F.col("lock") == 1).select(F.col("id").alias("outlet_id"))
-    return grid.join(locked, "outlet_id", "left_anti").select(*grid.columns)
+    return drop_locked(grid, outlets)
 
 
 def title_price(sales: DataFrame) -> DataFrame:
@@ -111,28 +105,52 @@ def sellout_uplift(issues: DataFrame, factor: str = "1.2") -> DataFrame:
                         .otherwise(F.col("sold"))))
 
 
-def outlet_title_aggregates(uplifted: DataFrame, keys=()) -> DataFrame:
-    """Per cell with sales: received, sold, unrounded sold sum and distinct issues."""
-    return uplifted.groupBy(*_k(keys, *CELL)).agg(
-        round_money(F.sum("received")).alias("received"),
-        round_money(F.sum("sold")).alias("sold"),
-        F.sum("sold").cast("double").alias("_sold_sum"),
-        F.countDistinct("issue_id").alias("_n_issues"),
-    )
+def cell_history(period: DataFrame, keys=(), factor: str = "1.2") -> DataFrame:
+    """Per cell with sales: received, uplifted sold (both unrounded) and distinct issues.
+
+    Period rows are hash-partitioned by cell once; the issue rows, the
+    sell-out uplift, the sums per issue and the figures per cell are then all
+    computed inside those partitions, with no further shuffle.
+    """
+    k = _k(keys, *CELL)
+    up = sellout_uplift(issue_sales(period.repartition(*k), keys), factor)
+    per_issue = up.groupBy(*k, "issue_id").agg(F.sum("received").alias("_r"), F.sum("sold").alias("_s"))
+    return per_issue.groupBy(*k).agg(
+        F.sum("_r").alias("received_sum"), F.sum("_s").alias("sold_sum"),
+        F.count(F.lit(1)).alias("n_issues"))
+
 
+def history_rate(history: DataFrame) -> Column:
+    """Average corrected sales per issue of a cell with history."""
+    return F.coalesce(F.col("sold_sum").cast("double"), F.lit(0.0)) / F.col("n_issues").cast("double")
 
-def region_title_stats(uplifted: DataFrame, keys=()) -> DataFrame:
-    """Per (region, title): total received and sold, and outlets that traded it."""
-    return uplifted.groupBy(*_k(keys, REGION, "title_id")).agg(
-        F.coalesce(round_money(F.sum("received")), F.lit(0).cast("decimal(18,2)")).alias("region_received"),
-        F.coalesce(round_money(F.sum("sold")), F.lit(0).cast("decimal(18,2)")).alias("region_sold"),
-        F.countDistinct("outlet_id").alias("n_title_outlets"),
+
+def region_title_stats(history: DataFrame, keys=()) -> DataFrame:
+    """Per (region, title): total received and sold, and outlets that traded it (locked included)."""
+    return history.groupBy(*_k(keys, REGION, "title_id")).agg(
+        F.coalesce(round_money(F.sum("received_sum")), F.lit(0).cast("decimal(18,2)")).alias("region_received"),
+        F.coalesce(round_money(F.sum("sold_sum")), F.lit(0).cast("decimal(18,2)")).alias("region_sold"),
+        F.count(F.lit(1)).alias("n_title_outlets"),
     )
 
 
-def region_outlet_count(uplifted: DataFrame, keys=()) -> DataFrame:
+def region_outlets(history: DataFrame, keys=()) -> DataFrame:
+    """Outlets with sales in the period, one row per (region, outlet)."""
+    return history.select(*_k(keys, REGION, "outlet_id")).distinct()
+
+
+def region_outlet_count(outlets: DataFrame, keys=()) -> DataFrame:
     """Outlets with sales in the period per region, locked and unknown ones included."""
-    return uplifted.groupBy(*_k(keys, REGION)).agg(F.countDistinct("outlet_id").alias("n_region_outlets"))
+    return outlets.groupBy(*_k(keys, REGION)).agg(F.count(F.lit(1)).alias("n_region_outlets"))
+
+
+def locked_outlets(outlets: DataFrame) -> DataFrame:
+    return outlets.filter(F.col("lock") == 1).select(F.col("id").alias("outlet_id"))
+
+
+def drop_locked(df: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose outlet is not locked; a null lock or an unknown outlet stays."""
+    return df.join(locked_outlets(outlets), "outlet_id", "left_anti").select(*df.columns)
 
 
 def scheduled_counts(deliveries: DataFrame, issues: DataFrame, periods: Periods) -> DataFrame:
@@ -152,99 +170,128 @@ def scheduled_issues(deliveries: DataFrame, issues: DataFrame, periods: Periods)
             .select("title_id", F.coalesce("n_scheduled", F.lit(0)).cast("bigint").alias("n_scheduled")))
 
 
-# --- F7, F11 to F18: the cell worksheet ------------------------------------------
+def title_figures(history: DataFrame, unlocked: DataFrame, scheduled: DataFrame, prices: DataFrame,
+                  keys=()) -> DataFrame:
+    """Everything the model knows per (region, title), one row per title active in the region.
 
-def with_outlet_title_stats(cells: DataFrame, uplifted: DataFrame, keys=()) -> DataFrame:
-    """Attach the cell's own history; cells without sales get nulls and zero counts."""
-    agg = outlet_title_aggregates(uplifted, keys)
-    return (cells.join(agg, _k(keys, *CELL), "left")
-            .withColumn("sold_sum", F.coalesce("_sold_sum", F.lit(0.0)))
-            .withColumn("n_issues", F.coalesce("_n_issues", F.lit(0)).cast("bigint"))
-            .drop("_sold_sum", "_n_issues"))
+    ``avg_issues`` is the mean issue count of unlocked outlets that traded the
+    title; ``region_rate`` the sum of their sales rates over every outlet that
+    traded it, locked ones included (so rates can be low); ``region_units``
+    and ``region_revenue`` the expected copies and revenue of one cell at that
+    rate over the scheduled issues. Prices use all history and do not depend
+    on the period key.
+    """
+    tk = _k(keys, REGION, "title_id")
+    stats = region_title_stats(history, keys)
+    peers = unlocked.groupBy(*tk).agg(F.avg(F.col("n_issues").cast("double")).alias("avg_issues"),
+                                      F.sum(history_rate(unlocked)).alias("_rate_sum"))
+    t = (stats.join(peers, tk, "left")
+         .join(scheduled, _k(keys, "title_id"), "left")
+         .withColumn("n_scheduled", F.coalesce("n_scheduled", F.lit(0)).cast("bigint"))
+         .join(prices, [REGION, "title_id"], "left"))
+    return (t.withColumn("region_rate", ratio("_rate_sum", "n_title_outlets")).drop("_rate_sum")
+            .withColumn("region_units", F.col("region_rate") * F.col("n_scheduled"))
+            .withColumn("region_revenue", F.col("region_units") * F.col("price")))
 
 
-def with_outlet_rate(cells: DataFrame) -> DataFrame:
-    """Average corrected sales per issue of the outlet; null without issues."""
-    return cells.withColumn("outlet_rate", ratio("sold_sum", "n_issues"))
+def outlet_totals(unlocked: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
+    """Expected copies and revenue summed over an outlet's titles at its own rates.
+
+    Only cells with history have a rate, so the sums run over the outlet's
+    sales history instead of over the whole grid.
+    """
+    t = titles.select(*_k(keys, REGION, "title_id"), "n_scheduled", "price")
+    units = history_rate(unlocked) * F.col("n_scheduled")
+    return (unlocked.join(t, _k(keys, REGION, "title_id"))
+            .withColumn("_u", units).withColumn("_v", F.col("_u") * F.col("price"))
+            .groupBy(*_k(keys, REGION, "outlet_id"))
+            .agg(F.sum("_u").alias("outlet_total_units"), F.sum("_v").alias("outlet_total_revenue")))
 
 
-def with_peer_benchmarks(cells: DataFrame, title_stats: DataFrame, keys=()) -> DataFrame:
-    """Regional benchmarks of the cell's title.
+def region_totals(outlets: DataFrame, unlocked_outlets: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
+    """Region sums of expected copies and revenue at regional rates, per active outlet.
 
-    ``avg_issues`` is the mean issue count of the title's cells that traded;
-    ``region_rate`` is the sum of their outlet rates over every outlet that
-    traded the title in the region, locked ones included.
+    Every unlocked outlet of a region has one cell per title of the region,
+    all with the same regional figures, so the sum over the region's cells is
+    the number of unlocked outlets times the sum over its titles.
     """
-    tk = _k(keys, REGION, "title_id")
-    peers = cells.groupBy(*tk).agg(
-        F.avg(F.when(F.col("n_issues") != 0, F.col("n_issues").cast("double"))).alias("avg_issues"),
-        F.sum("outlet_rate").alias("_rate_sum"),
-    )
-    return (cells.join(peers, tk, "left").join(title_stats, tk, "left")
-            .withColumn("region_rate", ratio("_rate_sum", "n_title_outlets"))
-            .drop("_rate_sum"))
+    rk = _k(keys, REGION)
+    n_all = region_outlet_count(outlets, keys)
+    n_open = unlocked_outlets.groupBy(*rk).agg(F.count(F.lit(1)).alias("_open"))
+    sums = titles.groupBy(*rk).agg(F.sum("region_units").alias("_su"), F.sum("region_revenue").alias("_sr"))
+    t = sums.join(n_open, rk).join(n_all, rk)
+    return t.select(*rk,
+                    ratio(F.col("_open") * F.col("_su"), "n_region_outlets").alias("region_total_units"),
+                    ratio(F.col("_open") * F.col("_sr"), "n_region_outlets").alias("region_total_revenue"))
 
 
-def with_effective_demand(cells: DataFrame, scheduled: DataFrame, prices: DataFrame, keys=()) -> DataFrame:
-    """Expected copies and revenue over the scheduled issues, by outlet and by region rate.
+def pair_outlets_titles(outlets: DataFrame, titles: DataFrame, keys=(), salt: int = 16) -> DataFrame:
+    """Every outlet of a region paired with every title of the region, with both sides' columns.
 
-    Prices use all history and do not depend on the period key.
+    The pairing is an equi-join on region. To keep one large region from
+    landing in a single task, outlets are spread over ``salt`` buckets by a
+    hash of their id and the title list of the region is repeated for every
+    bucket, so a region's grid is produced by up to ``salt`` tasks.
     """
-    return (cells.join(scheduled, _k(keys, "title_id"), "left")
-            .withColumn("n_scheduled", F.coalesce("n_scheduled", F.lit(0)).cast("bigint"))
-            .join(prices, [REGION, "title_id"], "left")
-            .withColumn("outlet_units", F.col("outlet_rate") * F.col("n_scheduled"))
-            .withColumn("outlet_revenue", F.col("outlet_units") * F.col("price"))
-            .withColumn("region_units", F.col("region_rate") * F.col("n_scheduled"))
-            .withColumn("region_revenue", F.col("region_units") * F.col("price")))
+    rk = _k(keys, REGION)
+    o = outlets.withColumn("_b", F.pmod(F.xxhash64("outlet_id"), F.lit(salt)))
+    t = titles.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
+    return o.join(t, [*rk, "_b"]).drop("_b")
 
 
-def with_demand_totals(cells: DataFrame, outlet_count: DataFrame, keys=()) -> DataFrame:
-    """Normalisers of the score: outlet sums, and region sums per active outlet."""
-    ok = _k(keys, REGION, "outlet_id")
-    rk = _k(keys, REGION)
-    per_outlet = cells.groupBy(*ok).agg(
-        F.sum("outlet_units").alias("outlet_total_units"),
-        F.sum("outlet_revenue").alias("outlet_total_revenue"),
-    )
-    per_region = cells.groupBy(*rk).agg(
-        F.sum("region_units").alias("_ru"), F.sum("region_revenue").alias("_rr"))
-    per_region = (per_region.join(outlet_count, rk, "left")
-                  .select(*rk,
-                          ratio("_ru", "n_region_outlets").alias("region_total_units"),
-                          ratio("_rr", "n_region_outlets").alias("region_total_revenue")))
-    return cells.join(per_outlet, ok, "left").join(per_region, rk, "left")
+def outlet_side(open_outlets: DataFrame, outlet_tot: DataFrame, region_tot: DataFrame, outlets: DataFrame,
+                keys=()) -> DataFrame:
+    """Per unlocked outlet: its totals, its region's totals, its name and cap.
 
+    ``_known_outlet`` marks outlets present in the catalogue (a known outlet
+    can still have a null name).
+    """
+    names = outlets.select(F.col("id").alias("outlet_id"), F.rtrim("name").alias("outlet_name"), "max_titles",
+                           F.lit(True).alias("_known_outlet"))
+    return (open_outlets.join(outlet_tot, _k(keys, REGION, "outlet_id"), "left")
+            .join(region_tot, _k(keys, REGION), "left")
+            .join(names, "outlet_id", "left"))
 
-def _score(units: str, revenue: str, total_units: str, total_revenue: str, weights) -> Column:
-    wu, wr = weights
-    tu, tr = F.col(total_units), F.col(total_revenue)
-    value = F.lit(wu) * F.col(units) / tu + F.lit(wr) * F.col(revenue) / tr
-    return F.when((tu != 0) & (tr != 0), value).otherwise(F.lit(0.0))
+
+def title_side(figures: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per (region, title): the title's figures, its name and ``_known_title``."""
+    names = titles.select(F.col("id").alias("title_id"), F.rtrim("short").alias("title_name"),
+                          F.lit(True).alias("_known_title"))
+    return figures.join(names, "title_id", "left")
 
 
-def with_priority_score(cells: DataFrame, weights=(0.3, 0.7)) -> DataFrame:
-    """Share of units and revenue of the cell within its outlet and within its region."""
-    return (cells
-            .withColumn("score_outlet", _score("outlet_units", "outlet_revenue",
-                                               "outlet_total_units", "outlet_total_revenue", weights))
-            .withColumn("score_region", _score("region_units", "region_revenue",
-                                               "region_total_units", "region_total_revenue", weights)))
+def name_offsets(outlet_rows: DataFrame, title_rows: DataFrame, keys=()) -> DataFrame:
+    """Lines of the report before each outlet name of a region, in name order.
+
+    Every known unlocked outlet has one report line per known title of its
+    region, so the count of lines per name comes from the two lists alone;
+    the running sum is a window over one small row per name. Key columns
+    come out prefixed with ``_o_`` so the result joins back to its inputs.
+    """
+    rk = _k(keys, REGION)
+    per_region = (title_rows.filter(F.col("_known_title")).groupBy(*rk)
+                  .agg(F.count(F.lit(1)).alias("_titles")))
+    per_name = (outlet_rows.filter(F.col("_known_outlet")).groupBy(*rk, "outlet_name")
+                .agg(F.count(F.lit(1)).alias("_outlets")))
+    counts = per_name.join(per_region, rk).withColumn("_n", F.col("_outlets") * F.col("_titles"))
+    wo = (Window.partitionBy(*rk).orderBy(F.col("outlet_name").asc_nulls_first())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select(*[F.col(c).alias(f"_o_{c}") for c in rk], F.col("outlet_name").alias("_o_name"),
+                         F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))
 
 
-def with_zone(cells: DataFrame) -> DataFrame:
-    """Zone 1 uses the cell's own history; zone 2, a cell that never traded, the region's."""
-    own = F.col("received").isNotNull() | F.col("sold").isNotNull()
-    return (cells.withColumn("zone", F.when(own, 1).otherwise(2))
-            .withColumn("rate", F.when(own, F.col("outlet_rate")).otherwise(F.col("region_rate")))
-            .withColumn("score", F.when(own, F.col("score_outlet")).otherwise(F.col("score_region"))))
+def with_name_offsets(outlet_rows: DataFrame, offsets: DataFrame, keys=()) -> DataFrame:
+    rk = _k(keys, REGION)
+    cond = [F.col(c) == F.col(f"_o_{c}") for c in rk] + [F.col("outlet_name").eqNullSafe(F.col("_o_name"))]
+    return (outlet_rows.join(offsets, cond, "left")
+            .drop(*[f"_o_{c}" for c in rk], "_o_name"))
 
 
-def with_raw_quantity(cells: DataFrame, sell_through: float = 0.7) -> DataFrame:
-    """Copies per scheduled issue at the assumed sell-through; null without schedule."""
-    n = F.when(F.col("zone") == 1, F.col("n_issues").cast("double")).otherwise(F.col("avg_issues"))
-    r1 = F.col("rate") / F.lit(sell_through) / F.col("n_scheduled").cast("double") * n
-    return cells.withColumn("r1", F.when(F.col("n_scheduled") != 0, r1))
+def _score(units: str, revenue: str, total_units: str, total_revenue: str, weights) -> Column:
+    wu, wr = weights
+    tu, tr = F.col(total_units), F.col(total_revenue)
+    value = F.lit(wu) * F.col(units) / tu + F.lit(wr) * F.col(revenue) / tr
+    return F.when((tu != 0) & (tr != 0), value).otherwise(F.lit(0.0))
 
 
 def order_quantity(r1: Column, zone: Column, one_copy_low: float = 0.4, fallback_low: float = 0.15) -> Column:
@@ -258,8 +305,54 @@ def order_quantity(r1: Column, zone: Column, one_copy_low: float = 0.4, fallback
             .otherwise(F.round(r, 0).cast("int")))
 
 
-def with_order_quantity(cells: DataFrame, one_copy_low: float = 0.4, fallback_low: float = 0.15) -> DataFrame:
-    return cells.withColumn("qty", order_quantity(F.col("r1"), F.col("zone"), one_copy_low, fallback_low))
+def worksheet(cells: DataFrame, history: DataFrame, keys=(), weights=(0.3, 0.7), sell_through: float = 0.7,
+              one_copy_low: float = 0.4, fallback_low: float = 0.15) -> DataFrame:
+    """Every figure of every cell.
+
+    ``cells`` already carry their title's, outlet's and region's columns; the
+    only join here is the cell's own history. Computed per cell:
+
+    * own history: ``received``, ``sold`` (2 places, null without history),
+      ``sold_sum`` and ``n_issues`` (0 without history), ``outlet_rate``;
+    * expected demand at the outlet's and the region's rate, and the
+      priority ``score_outlet`` / ``score_region``: 30% share of units plus
+      70% share of revenue within the outlet and the region;
+    * ``zone`` 1 (own history) or 2 (regional fallback) with its ``rate`` and
+      ``score``; ``r1`` copies per scheduled issue at the assumed sell-through
+      and ``qty`` the whole copies to order.
+    """
+    ws = cells.join(history, _k(keys, *CELL), "left")
+    own = F.col("received_sum").isNotNull() | F.col("sold_sum").isNotNull()
+    n_issues = F.coalesce("n_issues", F.lit(0)).cast("bigint")
+    sold_sum = F.coalesce(F.col("sold_sum").cast("double"), F.lit(0.0))
+    ws = ws.withColumns({
+        "received": round_money("received_sum"),
+        "sold": round_money("sold_sum"),
+        "sold_sum": sold_sum,
+        "n_issues": n_issues,
+        "zone": F.when(own, 1).otherwise(2),
+    })
+    rate = ratio("sold_sum", "n_issues")
+    units = rate * F.col("n_scheduled")
+    ws = ws.withColumns({
+        "outlet_rate": rate,
+        "outlet_units": units,
+        "outlet_revenue": units * F.col("price"),
+    })
+    zone1 = F.col("zone") == 1
+    score_outlet = _score("outlet_units", "outlet_revenue", "outlet_total_units", "outlet_total_revenue", weights)
+    score_region = _score("region_units", "region_revenue", "region_total_units", "region_total_revenue", weights)
+    ws = ws.withColumns({
+        "score_outlet": score_outlet,
+        "score_region": score_region,
+        "rate": F.when(zone1, F.col("outlet_rate")).otherwise(F.col("region_rate")),
+        "score": F.when(zone1, score_outlet).otherwise(score_region),
+    })
+    n = F.when(zone1, F.col("n_issues").cast("double")).otherwise(F.col("avg_issues"))
+    r1 = F.when(F.col("n_scheduled") != 0,
+                F.col("rate") / F.lit(sell_through) / F.col("n_scheduled").cast("double") * n)
+    ws = ws.withColumn("r1", r1)
+    return ws.withColumn("qty", order_quantity(F.col("r1"), F.col("zone"), one_copy_low, fallback_low))
 
 
 # --- F19 to F21: presentation ---------------------------------------------------
@@ -268,10 +361,12 @@ REPORT_COLUMNS = ("region_id", "zone", "outlet_name", "title_name", "price", "re
                   "n_issues", "n_scheduled", "score", "r1", "qty", "outlet_id", "title_id", "max_titles")
 
 
-def forecast_report(cells: DataFrame, outlets: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
-    """Readable lines with names; cells of unknown outlets or titles drop out here."""
-    o = outlets.select(F.col("id").alias("outlet_id"), F.rtrim("name").alias("outlet_name"), "max_titles")
-    t = titles.select(F.col("id").alias("title_id"), F.rtrim("short").alias("title_name"))
+def forecast_report(cells: DataFrame, keys=()) -> DataFrame:
+    """Readable lines; cells of outlets or titles unknown to the catalogues drop out here.
+
+    Zone 1 shows the cell's own received and sold copies and issues; zone 2
+    the regional totals per trading outlet and the regional average issues.
+    """
     zone1 = F.col("zone") == 1
     n_out = F.coalesce(F.col("n_title_outlets"), F.lit(0))
 
@@ -280,13 +375,14 @@ def forecast_report(cells: DataFrame, outlets: DataFrame, titles: DataFrame, key
                 .when(zone1, F.col(own).cast("double"))
                 .otherwise(F.col(regional).cast("double") / n_out.cast("double")))
 
-    return (cells.join(o, "outlet_id").join(t, "title_id")
+    extra = ["_offset"] if "_offset" in cells.columns else []
+    return (cells.filter(F.col("_known_outlet") & F.col("_known_title"))
             .select(*keys, REGION, F.col("zone").cast("int").alias("zone"), "outlet_name", "title_name",
                     "price",
                     shown("received", "region_received").alias("received"),
                     shown("sold", "region_sold").alias("sold"),
                     F.when(zone1, F.col("n_issues").cast("double")).otherwise(F.col("avg_issues")).alias("n_issues"),
-                    "n_scheduled", "score", "r1", "qty", "outlet_id", "title_id", "max_titles"))
+                    "n_scheduled", "score", "r1", "qty", "outlet_id", "title_id", "max_titles", *extra))
 
 
 def rank_assortment(report: DataFrame, keys=()) -> DataFrame:
@@ -295,25 +391,27 @@ def rank_assortment(report: DataFrame, keys=()) -> DataFrame:
     Order: outlet name, score rounded to 9 places descending, title name, then
     outlet and title id; nulls lowest. ``rn0`` is a window per outlet name,
     whose size is bounded by the titles of one region. ``rn`` is ``rn0`` plus
-    the number of lines of the region's earlier outlet names, a running sum
-    over one small row per outlet name, so no window ever spans a region.
+    the number of lines of the region's earlier outlet names (``_offset``,
+    see :func:`name_offsets`), so no window ever spans a region. Without an
+    ``_offset`` column the offsets are counted from the report itself.
     """
     rk = _k(keys, REGION)
     score_key = F.round("score", 9)
     w0 = (Window.partitionBy(*rk, "outlet_name")
           .orderBy(score_key.desc_nulls_last(), F.col("title_name").asc_nulls_first(),
                    F.col("outlet_id").asc_nulls_first(), F.col("title_id").asc_nulls_first()))
-    ranked = report.withColumn("rn0", F.row_number().over(w0).cast("bigint"))
-    counts = report.groupBy(*rk, "outlet_name").agg(F.count(F.lit(1)).alias("_n"))
-    wo = (Window.partitionBy(*rk).orderBy(F.col("outlet_name").asc_nulls_first())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*rk, F.col("outlet_name").alias("_name"),
-                            F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))
-    cond = [ranked[c] == offsets[c] for c in rk] + [ranked["outlet_name"].eqNullSafe(offsets["_name"])]
-    joined = ranked.join(offsets, cond)
-    return joined.select(*[ranked[c] for c in ranked.columns],
-                         (F.col("_offset") + F.col("rn0")).cast("bigint").alias("rn")) \
-        .select(*keys, *REPORT_COLUMNS, "rn", "rn0")
+    if "_offset" not in report.columns:
+        counts = report.groupBy(*rk, "outlet_name").agg(F.count(F.lit(1)).alias("_n"))
+        wo = (Window.partitionBy(*rk).orderBy(F.col("outlet_name").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = counts.select(*rk, F.col("outlet_name").alias("_name"),
+                                F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))
+        cond = [report[c] == offsets[c] for c in rk] + [report["outlet_name"].eqNullSafe(offsets["_name"])]
+        report = report.join(offsets, cond).select(*[report[c] for c in report.columns], offsets["_offset"])
+    rn0 = F.row_number().over(w0).cast("bigint")
+    ranked = report.withColumn("rn0", rn0)
+    return ranked.select(*keys, *REPORT_COLUMNS, (F.col("_offset") + F.col("rn0")).cast("bigint").alias("rn"),
+                         "rn0")
 
 
 def cap_assortment(ranked: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ tables and return the DataFrame of one job; they are what a scheduler calls.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tirage.config import ForecastParams
 from tirage.functions.periods import Periods, forecast_periods
 from tirage.operators import forecast as op
+from tirage.session import materialize
 from tirage.sources import Tables
 
 FORECAST_COLUMNS = ("region_id", "rn", "rn0", "zone", "outlet_name", "title_name", "price", "received",
@@ -24,26 +26,134 @@ FORECAST_COLUMNS = ("region_id", "rn", "rn0", "zone", "outlet_name", "title_name
 CELL = list(op.CELL)
 
 
-@dataclass
-class ForecastRun:
-    """Every intermediate of one forecast plan; all of them are lazy DataFrames."""
-
-    keys: list[str]
-    sales: DataFrame
-    quarantine: DataFrame
-    unknown: DataFrame
-    period: DataFrame
-    grid: DataFrame
-    cells: DataFrame
-    issues: DataFrame
-    uplifted: DataFrame
-    title_stats: DataFrame
-    outlet_count: DataFrame
-    scheduled: DataFrame
-    prices: DataFrame
-    worksheet: DataFrame
-    report: DataFrame
-    ranked: DataFrame
+class ForecastPlan:
+    """The forecast for every region (or only ``regions``), one lazy step at a time.
+
+    Each attribute is one intermediate of the plan, built on first use. The
+    cell history and the per-title figures feed several branches and are
+    computed once into the shared checkpoint folder (``materialize``); every
+    other step stays lazy, so reading one attribute runs only what it needs.
+    """
+
+    def __init__(self, tables: Tables, params: ForecastParams = ForecastParams(),
+                 periods: Periods | None = None, regions=None, materialize: bool = True):
+        self.tables = tables
+        self.params = params
+        self.periods = periods or forecast_periods(params.as_of, (params.shift,), params.legacy_year)
+        self.keys = self.periods.keys
+        self.regions = regions
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._materialize else df
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        raw = self.tables.outlet_sales
+        if self.regions is not None:
+            raw = raw.filter(F.col("region_id").isin(list(self.regions)))
+        return raw
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """Sales rows with every key present; the rest is quarantined."""
+        return op.clean_sales(self.raw)
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Counts of quarantined rows per null key."""
+        return op.quarantine_counts(self.raw)
+
+    @cached_property
+    def unknown(self) -> DataFrame:
+        """Sales rows whose outlet or title the catalogues do not know."""
+        return op.unknown_references(self.sales, self.tables.post_offices, self.tables.publications)
+
+    @cached_property
+    def period(self) -> DataFrame:
+        return op.period_sales(self.raw, self.periods)
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        return op.issue_sales(self.period, self.keys)
+
+    @cached_property
+    def uplifted(self) -> DataFrame:
+        return op.sellout_uplift(self.issues, self.params.sellout_factor)
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self._keep(op.cell_history(self.period, self.keys, self.params.sellout_factor))
+
+    @cached_property
+    def unlocked_history(self) -> DataFrame:
+        return op.drop_locked(self.history, self.tables.post_offices)
+
+    @cached_property
+    def scheduled(self) -> DataFrame:
+        return op.scheduled_counts(self.tables.contract_deliveries, self.tables.issues, self.periods)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        return op.title_price(self.sales)
+
+    @cached_property
+    def titles(self) -> DataFrame:
+        return self._keep(op.title_figures(self.history, self.unlocked_history, self.scheduled, self.prices,
+                                           self.keys))
+
+    @cached_property
+    def title_stats(self) -> DataFrame:
+        return op.region_title_stats(self.history, self.keys)
+
+    @cached_property
+    def outlets(self) -> DataFrame:
+        return op.region_outlets(self.history, self.keys)
+
+    @cached_property
+    def open_outlets(self) -> DataFrame:
+        return op.drop_locked(self.outlets, self.tables.post_offices)
+
+    @cached_property
+    def outlet_count(self) -> DataFrame:
+        return op.region_outlet_count(self.outlets, self.keys)
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        keys = [*self.keys, "region_id"]
+        return op.pair_outlets_titles(self.outlets, self.titles.select(*keys, "title_id"), self.keys,
+                                      self.params.grid_salt)
+
+    @cached_property
+    def title_rows(self) -> DataFrame:
+        return op.title_side(self.titles, self.tables.publications)
+
+    @cached_property
+    def outlet_rows(self) -> DataFrame:
+        outlet_tot = op.outlet_totals(self.unlocked_history, self.titles, self.keys)
+        region_tot = op.region_totals(self.outlets, self.open_outlets, self.titles, self.keys)
+        rows = op.outlet_side(self.open_outlets, outlet_tot, region_tot, self.tables.post_offices, self.keys)
+        offsets = op.name_offsets(rows, self.title_rows, self.keys)
+        return op.with_name_offsets(rows, offsets, self.keys)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """Unlocked outlets by titles, each cell with its outlet's and title's columns."""
+        return op.pair_outlets_titles(self.outlet_rows, self.title_rows, self.keys, self.params.grid_salt)
+
+    @cached_property
+    def worksheet(self) -> DataFrame:
+        p = self.params
+        return op.worksheet(self.cells, self.history, self.keys, p.weights, p.sell_through, p.one_copy_low,
+                            p.fallback_low)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return op.forecast_report(self.worksheet, self.keys)
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        return op.rank_assortment(self.report, self.keys)
 
     @property
     def forecast(self) -> DataFrame:
@@ -52,44 +162,9 @@ class ForecastRun:
 
 
 def build_forecast(tables: Tables, params: ForecastParams = ForecastParams(),
-                   periods: Periods | None = None, regions=None) -> ForecastRun:
-    """Lazy plan of the forecast for every region (or only ``regions``)."""
-    if periods is None:
-        periods = forecast_periods(params.as_of, (params.shift,), params.legacy_year)
-    keys = periods.keys
-    raw = tables.outlet_sales
-    if regions is not None:
-        raw = raw.filter(F.col("region_id").isin(list(regions)))
-    sales = op.clean_sales(raw)
-    period = op.period_sales(raw, periods)
-    grid = op.assortment_grid(period, keys, params.grid_salt)
-    cells = op.drop_locked_outlets(grid, tables.post_offices)
-    issues = op.issue_sales(period, keys)
-    uplifted = op.sellout_uplift(issues, params.sellout_factor)
-    title_stats = op.region_title_stats(uplifted, keys)
-    outlet_count = op.region_outlet_count(uplifted, keys)
-    scheduled = op.scheduled_counts(tables.contract_deliveries, tables.issues, periods)
-    prices = op.title_price(sales)
-
-    ws = op.with_outlet_title_stats(cells, uplifted, keys)
-    ws = op.with_outlet_rate(ws)
-    ws = op.with_peer_benchmarks(ws, title_stats, keys)
-    ws = op.with_effective_demand(ws, scheduled, prices, keys)
-    ws = op.with_demand_totals(ws, outlet_count, keys)
-    ws = op.with_priority_score(ws, params.weights)
-    ws = op.with_zone(ws)
-    ws = op.with_raw_quantity(ws, params.sell_through)
-    ws = op.with_order_quantity(ws, params.one_copy_low, params.fallback_low)
-
-    report = op.forecast_report(ws, tables.post_offices, tables.publications, keys)
-    ranked = op.rank_assortment(report, keys)
-    return ForecastRun(
-        keys=keys, sales=sales, quarantine=op.quarantine_counts(raw),
-        unknown=op.unknown_references(sales, tables.post_offices, tables.publications),
-        period=period, grid=grid, cells=cells, issues=issues, uplifted=uplifted,
-        title_stats=title_stats, outlet_count=outlet_count, scheduled=scheduled, prices=prices,
-        worksheet=ws, report=report, ranked=ranked,
-    )
+                   periods: Periods | None = None, regions=None) -> ForecastPlan:
+    """The forecast plan for every region (or only ``regions``)."""
+    return ForecastPlan(tables, params, periods, regions)
 
 
 def replenishment_forecast(tables: Tables, params: ForecastParams = ForecastParams(), regions=None) -> DataFrame:
@@ -151,7 +226,7 @@ def approx_title_reach(period: DataFrame, lg_k: int = 14) -> DataFrame:
 
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
-def _run(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()) -> ForecastRun:
+def _run(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()) -> ForecastPlan:
     return build_forecast(Tables(spark, root), params)
 
 
@@ -164,7 +239,7 @@ def run_assortment_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_drop_locked_outlets(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).cells
+    return _run(spark, root).cells.select(*CELL)
 
 
 def run_title_price(spark: SparkSession, root: str) -> DataFrame:
@@ -180,17 +255,16 @@ def run_sellout_uplift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_outlet_title_stats(spark: SparkSession, root: str) -> DataFrame:
-    r = _run(spark, root)
-    ws = op.with_outlet_title_stats(r.cells, r.uplifted)
-    return ws.select(*CELL, "received", "sold", "sold_sum", "n_issues")
+    return _worksheet(spark, root, "received", "sold", "sold_sum", "n_issues")
 
 
 def run_region_title_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).title_stats
+    r = ForecastPlan(Tables(spark, root), materialize=False)
+    return r.title_stats
 
 
 def run_region_outlet_count(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).outlet_count
+    return ForecastPlan(Tables(spark, root), materialize=False).outlet_count
 
 
 def run_scheduled_issues(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()) -> DataFrame:
@@ -238,7 +312,7 @@ def run_round_order_quantity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_forecast_report(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).report
+    return _run(spark, root).report.select(*op.REPORT_COLUMNS)
 
 
 def run_rank_assortment(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +340,7 @@ def run_forecast_order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sellout_rate(spark: SparkSession, root: str) -> DataFrame:
-    return sellout_rate(_run(spark, root).uplifted)
+    return sellout_rate(ForecastPlan(Tables(spark, root), materialize=False).uplifted)
 
 
 def run_approx_title_reach(spark: SparkSession, root: str) -> DataFrame:
