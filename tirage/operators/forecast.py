@@ -170,59 +170,72 @@ def scheduled_issues(deliveries: DataFrame, issues: DataFrame, periods: Periods)
             .select("title_id", F.coalesce("n_scheduled", F.lit(0)).cast("bigint").alias("n_scheduled")))
 
 
-def title_figures(history: DataFrame, unlocked: DataFrame, scheduled: DataFrame, prices: DataFrame,
-                  keys=()) -> DataFrame:
+def flag_locked(history: DataFrame, outlets: DataFrame) -> DataFrame:
+    """History rows with ``_locked``: true for outlets locked for ordering."""
+    locked = locked_outlets(outlets).withColumn("_locked", F.lit(True))
+    return (history.join(locked, "outlet_id", "left")
+            .withColumn("_locked", F.coalesce(F.col("_locked"), F.lit(False))))
+
+
+def title_figures(flagged: DataFrame, scheduled: DataFrame, prices: DataFrame, keys=()) -> DataFrame:
     """Everything the model knows per (region, title), one row per title active in the region.
 
-    ``avg_issues`` is the mean issue count of unlocked outlets that traded the
-    title; ``region_rate`` the sum of their sales rates over every outlet that
-    traded it, locked ones included (so rates can be low); ``region_units``
-    and ``region_revenue`` the expected copies and revenue of one cell at that
-    rate over the scheduled issues. Prices use all history and do not depend
-    on the period key.
+    One aggregation over the flagged history gives the regional totals and
+    the number of outlets that traded the title (locked ones included) and,
+    over unlocked outlets only, ``avg_issues`` and the sum of their sales
+    rates. ``region_rate`` divides that sum by all trading outlets, so locked
+    outlets lower it; ``region_units`` and ``region_revenue`` are the expected
+    copies and revenue of one cell at that rate over the scheduled issues.
+    Prices use all history and do not depend on the period key.
     """
     tk = _k(keys, REGION, "title_id")
-    stats = region_title_stats(history, keys)
-    peers = unlocked.groupBy(*tk).agg(F.avg(F.col("n_issues").cast("double")).alias("avg_issues"),
-                                      F.sum(history_rate(unlocked)).alias("_rate_sum"))
-    t = (stats.join(peers, tk, "left")
-         .join(scheduled, _k(keys, "title_id"), "left")
-         .withColumn("n_scheduled", F.coalesce("n_scheduled", F.lit(0)).cast("bigint"))
+    open_ = ~F.col("_locked")
+    agg = flagged.groupBy(*tk).agg(
+        F.coalesce(round_money(F.sum("received_sum")), F.lit(0).cast("decimal(18,2)")).alias("region_received"),
+        F.coalesce(round_money(F.sum("sold_sum")), F.lit(0).cast("decimal(18,2)")).alias("region_sold"),
+        F.count(F.lit(1)).alias("n_title_outlets"),
+        F.avg(F.when(open_, F.col("n_issues").cast("double"))).alias("avg_issues"),
+        F.sum(F.when(open_, history_rate(flagged))).alias("_rate_sum"),
+    )
+    t = (agg.join(scheduled, _k(keys, "title_id"), "left")
          .join(prices, [REGION, "title_id"], "left"))
-    return (t.withColumn("region_rate", ratio("_rate_sum", "n_title_outlets")).drop("_rate_sum")
-            .withColumn("region_units", F.col("region_rate") * F.col("n_scheduled"))
-            .withColumn("region_revenue", F.col("region_units") * F.col("price")))
+    n_sched = F.coalesce("n_scheduled", F.lit(0)).cast("bigint")
+    rate = ratio("_rate_sum", "n_title_outlets")
+    return t.select(*tk, "region_received", "region_sold", "n_title_outlets", "avg_issues",
+                    n_sched.alias("n_scheduled"), "price", rate.alias("region_rate"),
+                    (rate * n_sched).alias("region_units"), (rate * n_sched * F.col("price")).alias("region_revenue"))
 
 
-def outlet_totals(unlocked: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
-    """Expected copies and revenue summed over an outlet's titles at its own rates.
+def outlet_figures(flagged: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
+    """Per outlet with sales in the period: its lock flag and its totals at its own rates.
 
-    Only cells with history have a rate, so the sums run over the outlet's
-    sales history instead of over the whole grid.
+    Expected copies and revenue are summed over the outlet's history only,
+    since cells that never traded have no rate.
     """
     t = titles.select(*_k(keys, REGION, "title_id"), "n_scheduled", "price")
-    units = history_rate(unlocked) * F.col("n_scheduled")
-    return (unlocked.join(t, _k(keys, REGION, "title_id"))
-            .withColumn("_u", units).withColumn("_v", F.col("_u") * F.col("price"))
+    units = history_rate(flagged) * F.col("n_scheduled")
+    return (flagged.join(t, _k(keys, REGION, "title_id"))
             .groupBy(*_k(keys, REGION, "outlet_id"))
-            .agg(F.sum("_u").alias("outlet_total_units"), F.sum("_v").alias("outlet_total_revenue")))
+            .agg(F.max("_locked").alias("_locked"),
+                 F.sum(units).alias("outlet_total_units"),
+                 F.sum(units * F.col("price")).alias("outlet_total_revenue")))
 
 
-def region_totals(outlets: DataFrame, unlocked_outlets: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
+def region_totals(outlet_figs: DataFrame, titles: DataFrame, keys=()) -> DataFrame:
     """Region sums of expected copies and revenue at regional rates, per active outlet.
 
     Every unlocked outlet of a region has one cell per title of the region,
     all with the same regional figures, so the sum over the region's cells is
-    the number of unlocked outlets times the sum over its titles.
+    the number of unlocked outlets times the sum over its titles. It is
+    divided by all outlets with sales, locked ones included.
     """
     rk = _k(keys, REGION)
-    n_all = region_outlet_count(outlets, keys)
-    n_open = unlocked_outlets.groupBy(*rk).agg(F.count(F.lit(1)).alias("_open"))
+    counts = outlet_figs.groupBy(*rk).agg(F.count(F.lit(1)).alias("n_region_outlets"),
+                                          F.count(F.when(~F.col("_locked"), 1)).alias("_open"))
     sums = titles.groupBy(*rk).agg(F.sum("region_units").alias("_su"), F.sum("region_revenue").alias("_sr"))
-    t = sums.join(n_open, rk).join(n_all, rk)
-    return t.select(*rk,
-                    ratio(F.col("_open") * F.col("_su"), "n_region_outlets").alias("region_total_units"),
-                    ratio(F.col("_open") * F.col("_sr"), "n_region_outlets").alias("region_total_revenue"))
+    return sums.join(counts, rk).select(
+        *rk, ratio(F.col("_open") * F.col("_su"), "n_region_outlets").alias("region_total_units"),
+        ratio(F.col("_open") * F.col("_sr"), "n_region_outlets").alias("region_total_revenue"))
 
 
 def pair_outlets_titles(outlets: DataFrame, titles: DataFrame, keys=(), salt: int = 16) -> DataFrame:
@@ -239,8 +252,7 @@ def pair_outlets_titles(outlets: DataFrame, titles: DataFrame, keys=(), salt: in
     return o.join(t, [*rk, "_b"]).drop("_b")
 
 
-def outlet_side(open_outlets: DataFrame, outlet_tot: DataFrame, region_tot: DataFrame, outlets: DataFrame,
-                keys=()) -> DataFrame:
+def outlet_side(outlet_figs: DataFrame, region_tot: DataFrame, outlets: DataFrame, keys=()) -> DataFrame:
     """Per unlocked outlet: its totals, its region's totals, its name and cap.
 
     ``_known_outlet`` marks outlets present in the catalogue (a known outlet
@@ -248,7 +260,7 @@ def outlet_side(open_outlets: DataFrame, outlet_tot: DataFrame, region_tot: Data
     """
     names = outlets.select(F.col("id").alias("outlet_id"), F.rtrim("name").alias("outlet_name"), "max_titles",
                            F.lit(True).alias("_known_outlet"))
-    return (open_outlets.join(outlet_tot, _k(keys, REGION, "outlet_id"), "left")
+    return (outlet_figs.filter(~F.col("_locked")).drop("_locked")
             .join(region_tot, _k(keys, REGION), "left")
             .join(names, "outlet_id", "left"))
 

@@ -86,8 +86,8 @@ class ForecastPlan:
         return self._keep(op.cell_history(self.period, self.keys, self.params.sellout_factor))
 
     @cached_property
-    def unlocked_history(self) -> DataFrame:
-        return op.drop_locked(self.history, self.tables.post_offices)
+    def flagged_history(self) -> DataFrame:
+        return op.flag_locked(self.history, self.tables.post_offices)
 
     @cached_property
     def scheduled(self) -> DataFrame:
@@ -99,20 +99,19 @@ class ForecastPlan:
 
     @cached_property
     def titles(self) -> DataFrame:
-        return self._keep(op.title_figures(self.history, self.unlocked_history, self.scheduled, self.prices,
-                                           self.keys))
+        return self._keep(op.title_figures(self.flagged_history, self.scheduled, self.prices, self.keys))
 
     @cached_property
     def title_stats(self) -> DataFrame:
         return op.region_title_stats(self.history, self.keys)
 
     @cached_property
-    def outlets(self) -> DataFrame:
-        return op.region_outlets(self.history, self.keys)
+    def outlet_figs(self) -> DataFrame:
+        return op.outlet_figures(self.flagged_history, self.titles, self.keys)
 
     @cached_property
-    def open_outlets(self) -> DataFrame:
-        return op.drop_locked(self.outlets, self.tables.post_offices)
+    def outlets(self) -> DataFrame:
+        return op.region_outlets(self.history, self.keys)
 
     @cached_property
     def outlet_count(self) -> DataFrame:
@@ -130,9 +129,8 @@ class ForecastPlan:
 
     @cached_property
     def outlet_rows(self) -> DataFrame:
-        outlet_tot = op.outlet_totals(self.unlocked_history, self.titles, self.keys)
-        region_tot = op.region_totals(self.outlets, self.open_outlets, self.titles, self.keys)
-        rows = op.outlet_side(self.open_outlets, outlet_tot, region_tot, self.tables.post_offices, self.keys)
+        region_tot = op.region_totals(self.outlet_figs, self.titles, self.keys)
+        rows = op.outlet_side(self.outlet_figs, region_tot, self.tables.post_offices, self.keys)
         offsets = op.name_offsets(rows, self.title_rows, self.keys)
         return op.with_name_offsets(rows, offsets, self.keys)
 
