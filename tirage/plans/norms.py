@@ -10,7 +10,8 @@ document type and the per-dispatch trace share one definition.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,23 +33,120 @@ FACT_COLUMNS = ("sack_id", "line_no", "dispatch_id", "manifest_id", "issue_id",
                 "pickex", "exinpick", "pack4comis", "checked_qty")
 
 
-@dataclass
-class NormsRun:
-    """Every intermediate of one workload plan; all lazy DataFrames."""
-
-    keys: list[str]
-    dispatches: DataFrame
-    items: DataFrame
-    psacks: DataFrame
-    manifest_shares: DataFrame
-    dispatch_shares: DataFrame
-    routing: DataFrame
-    form_pages: DataFrame
-    paperwork: DataFrame
-    checks: DataFrame
-    sort_types: DataFrame
-    lines: DataFrame
-    facts_full: DataFrame
+class NormsPlan:
+    """The workload plan for one period, or several keyed periods, one lazy step at a time.
+
+    Each attribute is one intermediate, built on first use, so a job that
+    needs only the routing or the item classes builds only those.
+    """
+
+    def __init__(self, tables: Tables, params: NormsParams = NormsParams(), periods: Periods | None = None):
+        self.tables = tables
+        self.params = params
+        self.periods = periods or norms_periods(params)
+        self.keys = self.periods.keys
+
+    @cached_property
+    def dispatches(self) -> DataFrame:
+        return op.period_dispatches(self.tables.dispatches, self.periods)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        t = self.tables
+        return op.classify_items(op.active_items(t.receipts, t.issues, t.publications, self.periods, self.params,
+                                                 self.keys), self.params)
+
+    @cached_property
+    def psacks(self) -> DataFrame:
+        return op.period_sacks(self.tables.sacks, self.dispatches, self.keys)
+
+    @cached_property
+    def manifest_shares(self) -> DataFrame:
+        return op.manifest_shares(self.psacks, self.keys)
+
+    @cached_property
+    def dispatch_shares(self) -> DataFrame:
+        return op.dispatch_shares(self.psacks, self.keys)
+
+    @cached_property
+    def routing(self) -> DataFrame:
+        return op.shipment_routing(self.dispatches, self.tables.send_points, self.tables.routes, self.keys)
+
+    @cached_property
+    def form_pages(self) -> DataFrame:
+        return pw.form_pages(self.routing, self.tables.form_links, self.keys, self.params.dedupe)
+
+    @cached_property
+    def paperwork(self) -> DataFrame:
+        return pw.manifest_paperwork(self.form_pages, self.keys)
+
+    @cached_property
+    def checks(self) -> DataFrame:
+        return op.period_weight_checks(self.tables.sacks, self.periods)
+
+    @cached_property
+    def sort_types(self) -> DataFrame:
+        return op.retail_sort_type(self.dispatches, self.tables.send_points, self.tables.sort_links,
+                                   self.params.as_of, self.keys)
+
+    @cached_property
+    def dispatch_rows(self) -> DataFrame:
+        """Everything known per period dispatch: shares, sort type, paper, sorting mode, document type."""
+        keys = self.keys
+        d = self.dispatches.select(*keys, F.col("id").alias("dispatch_id"), "manifest_id", "retail", "number",
+                                   "channel_type_id")
+        d = (d.join(self.dispatch_shares, [*keys, "dispatch_id"], "left")
+             .join(self.sort_types.withColumnRenamed("sort_type_id", "rettype"), [*keys, "dispatch_id"], "left")
+             .join(self.manifest_shares.withColumnRenamed("share", "manifest_share"), [*keys, "manifest_id"],
+                   "left")
+             .join(self.paperwork, [*keys, "manifest_id"], "left"))
+        zero = F.lit(0).cast("bigint")
+        cols = {name: F.coalesce(F.col(name), zero) for name in (*pw.FORM_COLUMNS, "total_pages")}
+        number = F.col("number")
+        cols.update({
+            "sort": op.sort_mode(number),
+            "doc_type": op.doc_type(number),
+            "pickup": op.pickup(F.col("channel_type_id"), self.params.self_pickup_types),
+        })
+        return d.withColumns(cols)
+
+    @cached_property
+    def lines_with_checks(self) -> DataFrame:
+        """Sack lines of period dispatches with their item class, measures and the sack's checks."""
+        keys = self.keys
+        sacks = self.tables.sacks.select(F.col("id").alias("sack_id"), "dispatch_id", "contents", "checks")
+        s = sacks.join(self.dispatch_rows, "dispatch_id")
+        n = F.size("contents")
+        s = s.select("*", F.when(n > 0, F.lit(1.0) / n.cast("double")).alias("sack_share"),
+                     F.posexplode("contents").alias("_pos", "_line")).drop("contents")
+        s = s.withColumns({"line_no": (F.col("_pos") + 1).cast("int"), "issue_id": F.col("_line.issue_id"),
+                           "qty": F.col("_line.qty")}).drop("_pos", "_line")
+        issues = self.tables.issues.select(F.col("id").alias("issue_id"), "weight_grams", "pack_size",
+                                           F.coalesce("main_id", "id").alias("item_id"))
+        it = self.items.select(*keys, "retail", "item_id", "short", "large_run", "flyer")
+        lines = s.join(issues, "issue_id").join(it, [*keys, "retail", "item_id"])
+        qty = F.col("qty")
+        cols = {"product": op.product_class(F.col("retail"), F.col("flyer"), F.col("large_run"))}
+        cols.update(op.line_weights(qty, F.col("weight_grams")))
+        cols.update(op.pick_breakdown(qty, F.col("pack_size")))
+        return lines.withColumns(cols)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.lines_with_checks.drop("checks")
+
+    @cached_property
+    def facts_full(self) -> DataFrame:
+        """One row per line and matching period check of its sack (or one row without a check)."""
+        matches = op.period_checks_of_line(F.col("checks"), F.col("issue_id"),
+                                           self.periods.start_expr(), self.periods.end_expr())
+        lines = self.lines_with_checks
+        if self.params.dedupe:
+            facts = lines.withColumn("checked_qty", op.summed_check(matches))
+        else:
+            facts = (lines.withColumn("_check", F.explode_outer(matches))
+                     .withColumn("checked_qty", F.col("_check.qty")).drop("_check"))
+        return facts.drop("checks")
 
     @property
     def facts(self) -> DataFrame:
@@ -62,66 +160,9 @@ def norms_periods(params: NormsParams) -> Periods:
     return single(params.beg, params.end)
 
 
-def build_norms(tables: Tables, params: NormsParams = NormsParams(), periods: Periods | None = None) -> NormsRun:
-    """Lazy plan of the workload facts for one period, or for several keyed periods."""
-    if periods is None:
-        periods = norms_periods(params)
-    keys = periods.keys
-    disp = op.period_dispatches(tables.dispatches, periods)
-    items = op.classify_items(
-        op.active_items(tables.receipts, tables.issues, tables.publications, periods, params, keys), params)
-    psacks = op.period_sacks(tables.sacks, disp, keys)
-    mshares = op.manifest_shares(psacks, keys)
-    dshares = op.dispatch_shares(psacks, keys)
-    routing = op.shipment_routing(disp, tables.send_points, tables.routes, keys)
-    fpages = pw.form_pages(routing, tables.form_links, keys, params.dedupe)
-    paper = pw.manifest_paperwork(fpages, keys)
-    checks = op.period_weight_checks(tables.sacks, periods)
-    sort_types = op.retail_sort_type(disp, tables.send_points, tables.sort_links, params.as_of, keys)
-
-    # Dispatch grain: everything known per dispatch or per manifest.
-    d = disp.select(*keys, F.col("id").alias("dispatch_id"), "manifest_id", "retail", "number",
-                    "channel_type_id")
-    d = (d.join(dshares, [*keys, "dispatch_id"], "left")
-         .join(sort_types.withColumnRenamed("sort_type_id", "rettype"), [*keys, "dispatch_id"], "left")
-         .join(mshares.withColumnRenamed("share", "manifest_share"), [*keys, "manifest_id"], "left")
-         .join(paper, [*keys, "manifest_id"], "left"))
-    for name in (*pw.FORM_COLUMNS, "total_pages"):
-        d = d.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
-    d = (d.withColumn("sort", op.sort_mode(F.col("number")))
-         .withColumn("doc_type", op.doc_type(F.col("number")))
-         .withColumn("pickup", op.pickup(F.col("channel_type_id"), params.self_pickup_types)))
-
-    # Line grain: open the sacks of period dispatches.
-    sacks = tables.sacks.select(F.col("id").alias("sack_id"), "dispatch_id", "contents", "checks",
-                                F.size("contents").alias("_n"))
-    s = sacks.join(d, "dispatch_id")
-    s = s.withColumn("sack_share", F.when(F.col("_n") > 0, F.lit(1.0) / F.col("_n").cast("double")))
-    exploded = s.select("*", F.posexplode("contents").alias("_pos", "_line")).drop("contents")
-    lines = (exploded.withColumn("line_no", (F.col("_pos") + 1).cast("int"))
-             .withColumn("issue_id", F.col("_line.issue_id"))
-             .withColumn("qty", F.col("_line.qty"))
-             .drop("_pos", "_line", "_n"))
-    issues = tables.issues.select(F.col("id").alias("issue_id"), "weight_grams", "pack_size",
-                                  F.coalesce("main_id", "id").alias("item_id"))
-    it = items.select(*keys, "retail", "item_id", "short", "large_run", "flyer")
-    lines = lines.join(issues, "issue_id").join(it, [*keys, "retail", "item_id"])
-    lines = lines.withColumn("product", op.product_class(F.col("retail"), F.col("flyer"), F.col("large_run")))
-    lines = lines.withColumns(op.line_weights(F.col("qty"), F.col("weight_grams")))
-    lines = lines.withColumns(op.pick_breakdown(F.col("qty"), F.col("pack_size")))
-
-    # Weight checks of the line's own sack, found inside the sack row.
-    matches = op.period_checks_of_line(F.col("checks"), F.col("issue_id"),
-                                       periods.start_expr(), periods.end_expr())
-    if params.dedupe:
-        facts = lines.withColumn("checked_qty", op.summed_check(matches))
-    else:
-        facts = (lines.withColumn("_check", F.explode_outer(matches))
-                 .withColumn("checked_qty", F.col("_check.qty")).drop("_check"))
-    facts = facts.drop("checks")
-    return NormsRun(keys=keys, dispatches=disp, items=items, psacks=psacks, manifest_shares=mshares,
-                    dispatch_shares=dshares, routing=routing, form_pages=fpages, paperwork=paper,
-                    checks=checks, sort_types=sort_types, lines=lines.drop("checks"), facts_full=facts)
+def build_norms(tables: Tables, params: NormsParams = NormsParams(), periods: Periods | None = None) -> NormsPlan:
+    """The workload plan for one period, or for several keyed periods."""
+    return NormsPlan(tables, params, periods)
 
 
 def workload_report(facts: DataFrame, by=REPORT_GROUP, keys=()) -> DataFrame:
@@ -185,7 +226,7 @@ def monthly_workload_norms(tables: Tables, year: int = 2025, params: NormsParams
 
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
-def _run(spark: SparkSession, root: str, params: NormsParams = NormsParams()) -> NormsRun:
+def _run(spark: SparkSession, root: str, params: NormsParams = NormsParams()) -> NormsPlan:
     return build_norms(Tables(spark, root), params)
 
 

@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Building a plan makes thousands of calls into the JVM; recording the
+    # Python call site of each one roughly doubles that cost.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
