@@ -15,6 +15,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select and cast the declared columns of table ``name`` from ``df``."""
+    from pyspark.sql import functions as F
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table with its declared schema.
 
@@ -25,14 +31,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to every table under ``root``: ``Tables(spark, root).dispatches``."""
+    """Lazy access to every table under ``root``: ``Tables(spark, root).dispatches``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``Tables.from_frames`` wraps DataFrames that come from elsewhere (catalog
+    tables, another format); they are conformed to the declared schemas.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None):
         self.spark = spark
         self.root = root
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+        t = cls(spark, None)
+        for name, df in frames.items():
+            t.__dict__[name] = conform(df, name)
+        return t
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS and self.root is not None:
             df = read_table(self.spark, self.root, name)
             self.__dict__[name] = df
             return df
