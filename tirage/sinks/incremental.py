@@ -87,11 +87,18 @@ def reject_reason() -> F.Column:
     return reason
 
 
-def load_batch(spark: SparkSession, source: DataFrame, store: SalesStore,
-               up_to: dt.datetime | None = None) -> str | None:
-    """Load the rows that arrived after the last commit (and up to ``up_to``).
+@dataclass(frozen=True)
+class Batch:
+    batch_id: str
+    low_mark: dt.datetime | None
+    high_mark: dt.datetime
 
-    Returns the batch id, or None when nothing new has arrived.
+
+def stage_batch(spark: SparkSession, source: DataFrame, store: SalesStore,
+                up_to: dt.datetime | None = None) -> Batch | None:
+    """Write the rows that arrived after the last commit (and up to ``up_to``), without committing.
+
+    Returns the batch, or None when nothing new has arrived.
     """
     last = high_mark(spark, store)
     pending = source
@@ -102,18 +109,31 @@ def load_batch(spark: SparkSession, source: DataFrame, store: SalesStore,
     high = pending.agg(F.max("loaded_at")).first()[0]
     if high is None:
         return None
-    batch_id = high.strftime("%Y%m%dT%H%M%S%f")
-    batch = pending.filter(F.col("loaded_at") <= ts_lit(high)).withColumn("load_batch", F.lit(batch_id))
+    batch = Batch(high.strftime("%Y%m%dT%H%M%S%f"), last, high)
+    rows = pending.filter(F.col("loaded_at") <= ts_lit(high)).withColumn("load_batch", F.lit(batch.batch_id))
     reason = reject_reason()
-    valid = batch.filter(reason.isNull())
-    curated = valid.withColumn("supply_month", F.date_format("supply_date", "yyyy-MM"))
+    curated = rows.filter(reason.isNull()).withColumn("supply_month", F.date_format("supply_date", "yyyy-MM"))
     write_partitioned(curated, store.curated, ["region_id", "supply_month", "load_batch"])
-    rejected = batch.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    rejected = rows.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     write_partitioned(rejected, store.rejects, ["load_batch"])
+    return batch
+
+
+def commit_batch(spark: SparkSession, store: SalesStore, batch: Batch) -> None:
+    """Record the batch's ``loaded_at`` range; from now on readers see its rows."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(batch_id, last, high, now)], PROGRESS_SCHEMA) \
+    spark.createDataFrame([(batch.batch_id, batch.low_mark, batch.high_mark, now)], PROGRESS_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(store.progress)
-    return batch_id
+
+
+def load_batch(spark: SparkSession, source: DataFrame, store: SalesStore,
+               up_to: dt.datetime | None = None) -> str | None:
+    """Load and commit the rows that arrived after the last commit; returns the batch id or None."""
+    batch = stage_batch(spark, source, store, up_to)
+    if batch is None:
+        return None
+    commit_batch(spark, store, batch)
+    return batch.batch_id
 
 
 def read_curated(spark: SparkSession, store: SalesStore) -> DataFrame:
