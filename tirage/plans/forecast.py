@@ -325,6 +325,16 @@ def run_replenishment_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).forecast
 
 
+def run_forecast_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows the forecast sets aside, counted per null key column."""
+    return _run(spark, root).quarantine
+
+
+def run_forecast_unknown_references(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows whose outlet or title the catalogues do not know, with the reason."""
+    return _run(spark, root).unknown
+
+
 def run_region_forecast(spark: SparkSession, root: str) -> DataFrame:
     return region_forecast(Tables(spark, root))
 

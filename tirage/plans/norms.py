@@ -344,6 +344,23 @@ def run_pick_breakdown(spark: SparkSession, root: str) -> DataFrame:
                                             ("pickpk", "pkinpick", "pickex", "exinpick", "pack4comis")])
 
 
+def unknown_sack_lines(tables: Tables) -> DataFrame:
+    """Sack lines whose dispatch or issue is unknown, with the reason; the report drops them."""
+    from tirage.sources.nested import sack_lines
+    d = tables.dispatches.select(F.col("id").alias("dispatch_id"), F.lit(True).alias("_d"))
+    i = tables.issues.select(F.col("id").alias("issue_id"), F.lit(True).alias("_i"))
+    lines = sack_lines(tables.sacks.join(d, "dispatch_id", "left"), carry=("_d",)).join(i, "issue_id", "left")
+    reason = (F.when(F.col("_d").isNull() & F.col("_i").isNull(), "unknown_dispatch_and_issue")
+              .when(F.col("_d").isNull(), "unknown_dispatch")
+              .when(F.col("_i").isNull(), "unknown_issue"))
+    return (lines.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("sack_id", "line_no", "dispatch_id", "issue_id", "qty", "reason"))
+
+
+def run_unknown_sack_lines(spark: SparkSession, root: str) -> DataFrame:
+    return unknown_sack_lines(Tables(spark, root))
+
+
 def run_dispatch_facts(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).facts
 
