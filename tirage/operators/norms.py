@@ -98,7 +98,7 @@ def period_sacks(sacks: DataFrame, dispatches: DataFrame, keys=()) -> DataFrame:
     """Sacks of period dispatches, each with its number of lines."""
     d = dispatches.select(*keys, F.col("id").alias("dispatch_id"), "manifest_id")
     return (sacks.select(F.col("id").alias("sack_id"), "dispatch_id",
-                         F.size("contents").alias("n_lines"))
+                         F.size("contents.issue_id").alias("n_lines"))
             .join(d, "dispatch_id"))
 
 

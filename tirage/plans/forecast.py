@@ -8,7 +8,6 @@ tables and return the DataFrame of one job; they are what a scheduler calls.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -353,7 +352,3 @@ def run_sellout_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_title_reach(spark: SparkSession, root: str) -> DataFrame:
     return approx_title_reach(_run(spark, root).period)
-
-
-def with_shift(params: ForecastParams, shift: int) -> ForecastParams:
-    return replace(params, shift=shift)

@@ -9,7 +9,6 @@ document type and the per-dispatch trace share one definition.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import replace
 from functools import cached_property
 
@@ -21,6 +20,8 @@ from tirage.functions.columns import contains_cyrillic_ve
 from tirage.functions.periods import Periods, month_periods, single
 from tirage.operators import norms as op
 from tirage.operators import paperwork as pw
+from tirage.session import work_dir
+from tirage.sinks.writers import write_report
 from tirage.sources import Tables
 
 REPORT_GROUP = ("rettype", "product", "sort")
@@ -370,7 +371,10 @@ def run_workload_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_workload_norms(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).report()
+    """The report for the standing period, written ordered to one file and read back."""
+    target = work_dir(spark, "workload_norms")
+    write_report(_run(spark, root).report(), target)
+    return spark.read.parquet(target)
 
 
 def run_workload_norms_dedupe(spark: SparkSession, root: str) -> DataFrame:
@@ -395,7 +399,3 @@ def run_monthly_workload_norms(spark: SparkSession, root: str) -> DataFrame:
 
 def run_approx_workload_itemcnt(spark: SparkSession, root: str) -> DataFrame:
     return approx_workload_itemcnt(_run(spark, root).facts_full)
-
-
-def month_start(year: int, month: int) -> dt.date:
-    return dt.date(year, month, 1)

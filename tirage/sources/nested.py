@@ -39,10 +39,3 @@ def check_lines(sacks: DataFrame) -> DataFrame:
                  F.col("_check.checked_at").alias("checked_at"), F.explode("_check.lines").alias("_line"))
     return c.select("sack_id", "check_id", "checked_at", F.col("_line.line_id").alias("line_id"),
                     F.col("_line.issue_id").alias("issue_id"), F.col("_line.qty").alias("qty"))
-
-
-def sack_lines_with_dispatch(sacks: DataFrame, dispatches: DataFrame) -> DataFrame:
-    """Sack lines with the dispatch date and retail flag; both null for an unknown dispatch."""
-    d = dispatches.select(F.col("id").alias("dispatch_id"), "sent_at", "retail")
-    return (sack_lines(sacks).join(d, "dispatch_id", "left")
-            .select("sack_id", "line_no", "dispatch_id", "issue_id", "qty", "sent_at", "retail"))
