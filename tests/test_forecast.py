@@ -128,10 +128,9 @@ def test_region_forecast_equals_its_rows_of_the_full_run(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     full = fc.replenishment_forecast(t)
     region = fc.default_region(t)
-    one = fc.region_forecast(t, region)
-    assert one.count() > 0
-    assert one.exceptAll(full.filter(F.col("region_id") == region)).count() == 0
-    assert full.filter(F.col("region_id") == region).exceptAll(one).count() == 0
+    one = fc.region_forecast(t, region).toPandas()
+    assert len(one) > 0
+    assert not frames_differ(one, full.filter(F.col("region_id") == region).toPandas())
 
 
 def test_rolling_forecast_equals_single_shift_runs(spark, data_dir):
