@@ -45,8 +45,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` (or already set on the
-    context) is used as is. Only when none is configured, as in local tests,
-    a fresh private folder is created and registered.
+    context) is used as is. Only a local session without one, as in tests,
+    gets a fresh private folder; on a cluster a machine-local folder would not
+    be visible to the executors, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="tirage-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
