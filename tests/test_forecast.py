@@ -153,3 +153,12 @@ def test_approximate_reach_is_close_and_exact_when_small(spark, data_dir):
         if r.n <= 100:
             assert r.approx_outlets == r.n
         assert abs(r.approx_outlets - r.n) <= 0.05 * r.n
+
+
+def test_title_sold_only_by_a_locked_outlet_falls_back_with_no_quantity(spark):
+    extra = [(1, 3, 30, 301, ts("2019-03-05"), 3, -1, 20.0, 1, ts("2019-03-06"))]
+    deliveries = [(1, 1, 1, 3, 301, ts("2019-03-05"))]
+    out = fc.replenishment_forecast(example(spark, extra, deliveries), ForecastParams(as_of=AS_OF)).collect()
+    monthly = [r for r in out if r.title_id == 30]
+    assert {r.outlet_name for r in monthly} == {"A", "B"}
+    assert all(r.zone == 2 and r.r1 is None and r.qty is None and r.n_issues is None for r in monthly)

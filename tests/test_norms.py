@@ -156,3 +156,23 @@ def test_approximate_item_count_is_close_and_exact_when_small(spark, data_dir):
     approx = nm.run_approx_workload_itemcnt(spark, root).toPandas()
     assert len(exact) == len(approx) > 0
     assert sorted(exact["itemcnt"]) == sorted(approx["approx_itemcnt"].astype(int))
+
+
+def test_null_and_zero_sort_types_stay_two_rows_shown_as_zero(spark):
+    disp = [(1, 1, 50, 5, 50, 5, 1, 1, "trip 1", "7/L1", ts("2019-03-10"), 1),
+            (2, 1, 50, 5, 50, 5, 2, 1, "trip 1", "8/L1", ts("2019-03-10"), 1)]
+    sacks = [(1, 1, [(1, 25)], None), (2, 2, [(1, 10)], None)]
+    receipts_retail = [(1, 1, ts("2019-03-05"), 1, [(1, 1500, 0, 200.0)])]
+    t = example(spark, dispatches=disp, sacks=sacks, sort_links=[(1, 0, None)],
+                points=[(1, "P1", 1, 1), (2, "P2", 1, 2)])
+    t.__dict__["receipts"] = spark.createDataFrame(receipts_retail, t.receipts.schema)
+    out = nm.build_norms(t, PARAMS).report().collect()
+    assert [(r.rettype, r.product) for r in out] == [(0, "МАП роз"), (0, "МАП роз")]
+
+
+def test_item_with_only_null_corrections_is_not_active(spark):
+    t = example(spark)
+    rows = [(1, 0, ts("2019-03-05"), 1, [(1, 1500, None, 200.0), (2, 100, 0, 10.0)])]
+    t.__dict__["receipts"] = spark.createDataFrame(rows, t.receipts.schema)
+    items = {r.item_id for r in nm.build_norms(t, PARAMS).items.collect()}
+    assert items == {2}
