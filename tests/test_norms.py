@@ -80,7 +80,7 @@ def test_dispatch_on_end_counts_but_check_on_end_does_not(spark):
 ])
 def test_document_number_rules(spark, number, kept, sort, doc):
     df = spark.createDataFrame([(number,)], "number string")
-    r = df.select(op.sort_mode(F.col("number")).alias("s"), op.doc_type(F.col("number")).alias("d")).first()
+    r = df.select(op.sort_mode("number").alias("s"), op.doc_type("number").alias("d")).first()
     assert (r.s, r.d) == (sort, doc)
     disp = [(1, 1, 50, 5, 50, 5, 1, 1, "trip 1", number, ts("2019-03-10"), 0)]
     out = nm.build_norms(example(spark, dispatches=disp), PARAMS).report().collect()
@@ -103,14 +103,14 @@ def test_retail_sort_type_takes_the_earliest_live_link(spark):
                                                   (73, 32, 40, 3), (0, 32, 40, 1)])
 def test_continued_pages(spark, n, first, per, expected):
     df = spark.createDataFrame([(n,)], "n long")
-    assert df.select(pages(F.col("n"), first, per).alias("p")).first().p == expected
+    assert df.select(pages("n", first, per).alias("p")).first().p == expected
 
 
 @pytest.mark.parametrize("n,per,expected", [(14, 14, 1), (15, 14, 2), (32, 32, 1), (33, 32, 2), (34, 34, 1),
                                             (35, 34, 2), (0, 32, 0)])
 def test_pages_per_capacity(spark, n, per, expected):
     df = spark.createDataFrame([(n,)], "n long")
-    assert df.select(pages_per(F.col("n"), per).alias("p")).first().p == expected
+    assert df.select(pages_per("n", per).alias("p")).first().p == expected
 
 
 @pytest.mark.parametrize("wagon,label", [("7", "ПВ 007"), ("12  ", "ПВ 012"), ("1234", "ПВ 123"), (None, None)])
@@ -125,7 +125,7 @@ def test_wagon_station_label(spark, wagon, label):
 ])
 def test_pick_breakdown(spark, qty, pack, expected):
     df = spark.createDataFrame([(qty, pack)], "qty int, pack int")
-    cols = op.pick_breakdown(F.col("qty"), F.col("pack"))
+    cols = op.pick_breakdown("qty", "pack")
     r = df.select(*[cols[c].alias(c) for c in ("pickpk", "pkinpick", "pickex", "exinpick", "pack4comis")]).first()
     assert tuple(r) == pytest.approx(expected) if None not in expected else tuple(r) == expected
     if qty is not None and pack:

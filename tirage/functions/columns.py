@@ -21,15 +21,14 @@ def round_money(c: str | Column) -> Column:
     return F.round(col(c), 2).cast("decimal(18,2)")
 
 
-def pages(n: str | Column, first: int, per_page: int) -> Column:
+def pages(n: str, first: int, per_page: int) -> Column:
     """Pages for ``n`` entries: the first page holds ``first``, each next one ``per_page``."""
-    over = F.greatest(col(n) - F.lit(first), F.lit(0))
-    return (F.lit(1) + F.ceil(over.cast("double") / F.lit(float(per_page)))).cast("bigint")
+    return F.expr(f"CAST(1 + ceil(CAST(greatest({n} - {int(first)}, 0) AS DOUBLE) / {int(per_page)}.0D) AS BIGINT)")
 
 
-def pages_per(n: str | Column, per_page: int) -> Column:
+def pages_per(n: str, per_page: int) -> Column:
     """``ceil(n / per_page)`` pages; 0 entries give 0 pages."""
-    return F.ceil(col(n).cast("double") / F.lit(float(per_page))).cast("bigint")
+    return F.expr(f"CAST(ceil(CAST({n} AS DOUBLE) / {int(per_page)}.0D) AS BIGINT)")
 
 
 def contains_cyrillic_ve(c: str | Column) -> Column:

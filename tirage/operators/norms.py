@@ -176,51 +176,52 @@ def retail_sort_type(dispatches: DataFrame, points: DataFrame, sort_links: DataF
 
 # --- N14 to N19: line measures -------------------------------------------------------------
 
-def product_class(retail: Column, flyer: Column, large_run: Column) -> Column:
+def product_class(retail: str, flyer: str, large_run: str) -> Column:
     """Retail; otherwise flyer, large print run or general. Other retail flags get none."""
-    return (F.when(retail == 1, F.lit(RETAIL_PRODUCT))
-            .when((retail == 0) & (flyer == 1), F.lit(FLYER_PRODUCT))
-            .when((retail == 0) & (large_run == 1), F.lit(LARGE_RUN_PRODUCT))
-            .when(retail == 0, F.lit(GENERAL_PRODUCT)))
+    return F.expr(f"""CASE WHEN {retail} = 1 THEN '{RETAIL_PRODUCT}'
+                           WHEN {retail} = 0 AND {flyer} = 1 THEN '{FLYER_PRODUCT}'
+                           WHEN {retail} = 0 AND {large_run} = 1 THEN '{LARGE_RUN_PRODUCT}'
+                           WHEN {retail} = 0 THEN '{GENERAL_PRODUCT}' END""")
 
 
-def sort_mode(number: Column) -> Column:
+def sort_mode(number: str) -> Column:
     """Line sorting when the number holds ``/L`` (Latin, any case), else manual."""
-    return F.when(F.lower(number).contains("/l"), F.lit(LINE_SORT)).otherwise(F.lit(MANUAL_SORT))
+    return F.expr(f"CASE WHEN lower({number}) LIKE '%/l%' THEN '{LINE_SORT}' ELSE '{MANUAL_SORT}' END")
 
 
-def doc_type(number: Column) -> Column:
+def doc_type(number: str) -> Column:
     """Up to 10 characters of the number from its first slash; a marker when there is none."""
-    pos = F.instr(number, "/")
-    return (F.when(number.isNull(), F.lit(None).cast("string"))
-            .when(pos == 0, F.lit(NO_DOC_TYPE))
-            .otherwise(F.substring(number, pos, F.lit(10))))
+    return F.expr(f"""CASE WHEN {number} IS NULL THEN CAST(NULL AS STRING)
+                           WHEN instr({number}, '/') = 0 THEN '{NO_DOC_TYPE}'
+                           ELSE substring({number}, instr({number}, '/'), 10) END""")
 
 
-def pickup(channel_type: Column, self_types) -> Column:
+def pickup(channel_type: str, self_types) -> Column:
     """Collected by the recipient when the dispatch's own channel type says so."""
-    return F.when(channel_type.isin(list(self_types)), F.lit("self")).otherwise(F.lit("notself"))
+    types = ", ".join(str(int(t)) for t in self_types)
+    return F.expr(f"CASE WHEN {channel_type} IN ({types}) THEN 'self' ELSE 'notself' END")
 
 
-def line_weights(qty: Column, weight_grams: Column) -> dict[str, Column]:
+def line_weights(qty: str, weight_grams: str) -> dict[str, Column]:
     """Shipped kilograms and wrapping kilograms of a line from the catalogue weight."""
     return {
-        "line_kg": qty * weight_grams / F.lit(1000.0),
-        "sleeve": F.lit(0.0025) * qty * weight_grams / F.lit(1000.0),
+        "line_kg": F.expr(f"{qty} * {weight_grams} / 1000.0D"),
+        "sleeve": F.expr(f"0.0025D * {qty} * {weight_grams} / 1000.0D"),
     }
 
 
-def pick_breakdown(qty: Column, pack: Column) -> dict[str, Column]:
+def pick_breakdown(qty: str, pack: str) -> dict[str, Column]:
     """Whole packs and loose copies picked; all zero without a pack size."""
-    has_pack = pack.isNotNull() & (pack != 0)
-    packs = F.floor(qty.cast("double") / pack.cast("double")).cast("bigint")
-    loose = (qty % pack).cast("bigint")
+    has_pack = f"({pack} IS NOT NULL AND {pack} <> 0)"
+    packs = f"CAST(floor(CAST({qty} AS DOUBLE) / CAST({pack} AS DOUBLE)) AS BIGINT)"
+    loose = f"CAST({qty} % {pack} AS BIGINT)"
     return {
-        "pickpk": F.when(has_pack & (packs > 0), 1).otherwise(0),
-        "pkinpick": F.when(has_pack, packs).otherwise(F.lit(0).cast("bigint")),
-        "pickex": F.when(has_pack & (loose > 0), 1).otherwise(0),
-        "exinpick": F.when(has_pack, loose).otherwise(F.lit(0).cast("bigint")),
-        "pack4comis": F.when(has_pack, qty.cast("double") / pack.cast("double")).otherwise(F.lit(0.0)),
+        "pickpk": F.expr(f"CASE WHEN {has_pack} AND {packs} > 0 THEN 1 ELSE 0 END"),
+        "pkinpick": F.expr(f"CASE WHEN {has_pack} THEN {packs} ELSE CAST(0 AS BIGINT) END"),
+        "pickex": F.expr(f"CASE WHEN {has_pack} AND {loose} > 0 THEN 1 ELSE 0 END"),
+        "exinpick": F.expr(f"CASE WHEN {has_pack} THEN {loose} ELSE CAST(0 AS BIGINT) END"),
+        "pack4comis": F.expr(f"CASE WHEN {has_pack} THEN CAST({qty} AS DOUBLE) / CAST({pack} AS DOUBLE) "
+                             f"ELSE 0.0D END"),
     }
 
 

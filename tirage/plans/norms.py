@@ -103,11 +103,10 @@ class NormsPlan:
              .join(self.paperwork, [*keys, "manifest_id"], "left"))
         zero = F.lit(0).cast("bigint")
         cols = {name: F.coalesce(F.col(name), zero) for name in (*pw.FORM_COLUMNS, "total_pages")}
-        number = F.col("number")
         cols.update({
-            "sort": op.sort_mode(number),
-            "doc_type": op.doc_type(number),
-            "pickup": op.pickup(F.col("channel_type_id"), self.params.self_pickup_types),
+            "sort": op.sort_mode("number"),
+            "doc_type": op.doc_type("number"),
+            "pickup": op.pickup("channel_type_id", self.params.self_pickup_types),
         })
         return d.withColumns(cols)
 
@@ -126,10 +125,9 @@ class NormsPlan:
                                            F.coalesce("main_id", "id").alias("item_id"))
         it = self.items.select(*keys, "retail", "item_id", "short", "large_run", "flyer")
         lines = s.join(issues, "issue_id").join(it, [*keys, "retail", "item_id"])
-        qty = F.col("qty")
-        cols = {"product": op.product_class(F.col("retail"), F.col("flyer"), F.col("large_run"))}
-        cols.update(op.line_weights(qty, F.col("weight_grams")))
-        cols.update(op.pick_breakdown(qty, F.col("pack_size")))
+        cols = {"product": op.product_class("retail", "flyer", "large_run")}
+        cols.update(op.line_weights("qty", "weight_grams"))
+        cols.update(op.pick_breakdown("qty", "pack_size"))
         return lines.withColumns(cols)
 
     @cached_property
@@ -297,14 +295,14 @@ def _dispatch_level(spark, root) -> DataFrame:
 
 def run_classify_shipment(spark: SparkSession, root: str) -> DataFrame:
     d = _dispatch_level(spark, root)
-    return d.select(F.col("id").alias("dispatch_id"), op.sort_mode(F.col("number")).alias("sort"),
-                    op.doc_type(F.col("number")).alias("doc_type"))
+    return d.select(F.col("id").alias("dispatch_id"), op.sort_mode("number").alias("sort"),
+                    op.doc_type("number").alias("doc_type"))
 
 
 def run_self_pickup(spark: SparkSession, root: str, params: NormsParams = NormsParams()) -> DataFrame:
     d = _dispatch_level(spark, root)
     return d.select(F.col("id").alias("dispatch_id"),
-                    op.pickup(F.col("channel_type_id"), params.self_pickup_types).alias("pickup"))
+                    op.pickup("channel_type_id", params.self_pickup_types).alias("pickup"))
 
 
 def _period_lines(spark, root):
@@ -334,13 +332,13 @@ def _period_lines_with_issue(spark, root):
 
 def run_line_weights(spark: SparkSession, root: str) -> DataFrame:
     x = _period_lines_with_issue(spark, root)
-    w = op.line_weights(F.col("qty"), F.col("weight_grams"))
+    w = op.line_weights("qty", "weight_grams")
     return x.select("sack_id", "line_no", "weight_grams", w["line_kg"].alias("line_kg"), w["sleeve"].alias("sleeve"))
 
 
 def run_pick_breakdown(spark: SparkSession, root: str) -> DataFrame:
     x = _period_lines_with_issue(spark, root)
-    p = op.pick_breakdown(F.col("qty"), F.col("pack_size"))
+    p = op.pick_breakdown("qty", "pack_size")
     return x.select("sack_id", "line_no", *[p[c].alias(c) for c in
                                             ("pickpk", "pkinpick", "pickex", "exinpick", "pack4comis")])
 
