@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tirage.config import ForecastParams
 from tirage.functions.periods import Periods, forecast_periods
 from tirage.operators import forecast as op
+from tirage.operators.approx import approx_distinct
 from tirage.session import materialize
 from tirage.sources import Tables
 
@@ -212,13 +213,8 @@ def sellout_rate(uplifted: DataFrame) -> DataFrame:
 
 
 def approx_title_reach(period: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct outlets per region and title, from mergeable HLL sketches.
-
-    The sketch keeps exact coupons while a group is small, so small counts are
-    exact; with ``lg_k = 14`` the relative error of large counts is about 0.8%.
-    """
-    return (period.groupBy("region_id", "title_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("outlet_id", lg_k)).cast("double").alias("approx_outlets")))
+    """Approximate distinct outlets per region and title, exact for small counts."""
+    return approx_distinct(period, ["region_id", "title_id"], "outlet_id", "approx_outlets", lg_k)
 
 
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------

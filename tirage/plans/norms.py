@@ -20,6 +20,7 @@ from tirage.functions.columns import contains_cyrillic_ve
 from tirage.functions.periods import Periods, month_periods, single
 from tirage.operators import norms as op
 from tirage.operators import paperwork as pw
+from tirage.operators.approx import approx_distinct
 from tirage.session import work_dir
 from tirage.sinks.writers import write_report
 from tirage.sources import Tables
@@ -208,12 +209,14 @@ def paper_by_form(facts: DataFrame, keys=()) -> DataFrame:
 
 
 def approx_workload_itemcnt(facts: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct items per report group, from mergeable HLL sketches."""
+    """Approximate distinct items per report group, exact for small counts.
+
+    Groups are the report's raw keys, so the null and 0 sort types stay apart.
+    """
     kept = facts.filter(F.col("doc_type").isNotNull() & ~contains_cyrillic_ve("doc_type"))
-    agg = kept.groupBy(*REPORT_GROUP).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("issue_id", lg_k)).cast("double").alias("approx_itemcnt"))
-    return agg.select(F.coalesce(F.col("rettype"), F.lit(0)).cast("int").alias("rettype"), "product", "sort",
-                      "approx_itemcnt")
+    counts = approx_distinct(kept, list(REPORT_GROUP), "issue_id", "approx_itemcnt", lg_k)
+    return counts.select(F.coalesce(F.col("rettype"), F.lit(0)).cast("int").alias("rettype"), "product", "sort",
+                         "approx_itemcnt")
 
 
 def monthly_workload_norms(tables: Tables, year: int = 2025, params: NormsParams = NormsParams()) -> DataFrame:
