@@ -102,3 +102,30 @@ def test_sales_quality_counts(spark, scratch):
     got = {r.check_name: r.n_rows for r in sales_quality(sales, outlets, titles, issues).collect()}
     assert got == {"null_key": 2, "unknown_outlet": 2, "unknown_title": 2, "unknown_issue": 2,
                    "repeated_row": 1, "not_final": 1, "null_measure": 1}
+
+
+def test_streaming_workload_report_with_late_and_early_arrivals(spark, data_dir, scratch):
+    from tirage.plans import norms as nm
+    from tirage.sources.schemas import SCHEMAS
+    from tirage.streaming import norms as sn
+
+    root = os.path.join(data_dir, "sf0.01")
+    landing = os.path.join(scratch, "landing")
+    frames = {n: spark.read.schema(SCHEMAS[n]).parquet(os.path.join(root, f"{n}.parquet")) for n in sn.STREAMED}
+    split = {n: (df.filter(F.pmod(F.col("id"), F.lit(3)) != 0), df.filter(F.pmod(F.col("id"), F.lit(3)) == 0))
+             for n, df in frames.items()}
+    # First arrival: two thirds of the sacks and receipts, but only a third of the dispatches,
+    # so many sacks arrive before their dispatch and many lines before their receipts.
+    split["sacks"][0].write.parquet(os.path.join(landing, "sacks", "a"))
+    split["receipts"][0].write.parquet(os.path.join(landing, "receipts", "a"))
+    split["dispatches"][1].write.parquet(os.path.join(landing, "dispatches", "a"))
+    base = os.path.join(scratch, "stream")
+    sn.workload_stream(spark, root, base, landing=landing).awaitTermination()
+    split["sacks"][1].write.parquet(os.path.join(landing, "sacks", "b"))
+    split["receipts"][1].write.parquet(os.path.join(landing, "receipts", "b"))
+    split["dispatches"][0].write.parquet(os.path.join(landing, "dispatches", "b"))
+    sn.workload_stream(spark, root, base, landing=landing).awaitTermination()
+    got = sn.current_report(spark, base).toPandas()
+    want = nm.build_norms(Tables(spark, root)).report().toPandas()
+    assert len(got) > 0
+    assert not frames_differ(got, want)

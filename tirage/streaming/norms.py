@@ -47,14 +47,14 @@ class AccumulatedTables(Tables):
         return super().__getattr__(name)
 
 
-def _tagged_union(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
+def _tagged_union(spark: SparkSession, sources: dict[str, str], max_files_per_trigger: int | None) -> DataFrame:
     """The three streams as one, each row wrapped in the struct column of its kind."""
     parts = []
     for name in STREAMED:
         reader = spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        s = reader.parquet(stream_path(root, name))
+        s = reader.parquet(sources[name])
         row = F.struct(*[F.col(f.name) for f in SCHEMAS[name].fields])
         cols = [F.lit(name).alias("kind")] + [
             (row if other == name else F.lit(None).cast(SCHEMAS[other])).alias(other) for other in STREAMED]
@@ -66,8 +66,15 @@ def _tagged_union(spark: SparkSession, root: str, max_files_per_trigger: int | N
 
 
 def workload_stream(spark: SparkSession, root: str, base: str, params: NormsParams = NormsParams(),
-                    max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the stream; returns the streaming query. Snapshots land in ``base/report``."""
+                    max_files_per_trigger: int | None = None, available_now: bool = True,
+                    landing: str | None = None):
+    """Start the stream; returns the streaming query. Snapshots land in ``base/report``.
+
+    ``root`` holds the static catalogues. The streamed kinds arrive as folders of files under
+    ``landing/<kind>/`` when ``landing`` is given, else they are the tables under ``root``.
+    """
+    sources = {name: (f"{landing.rstrip('/')}/{name}/*" if landing else stream_path(root, name))
+               for name in STREAMED}
     acc = f"{base}/acc"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +86,7 @@ def workload_stream(spark: SparkSession, root: str, base: str, params: NormsPara
         report = build_norms(AccumulatedTables(spark, root, acc), params).report()
         report.coalesce(1).write.mode("overwrite").parquet(f"{base}/report/batch={batch_id}")
 
-    writer = (_tagged_union(spark, root, max_files_per_trigger).writeStream
+    writer = (_tagged_union(spark, sources, max_files_per_trigger).writeStream
               .option("checkpointLocation", f"{base}/checkpoint").foreachBatch(process))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
