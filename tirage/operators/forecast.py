@@ -61,7 +61,7 @@ def unknown_references(sales: DataFrame, outlets: DataFrame, titles: DataFrame)
             .drop("_o", "_t"))
 
 
-# --- F1 to F10: inputs of the model --------------------------------------------
+# --- inputs of the model --------------------------------------------
 
 def period_sales(sales: DataFrame, periods: Periods) -> DataFrame:
     """Final bookings (``ready = 1``) of clean sales rows with supply_date in the period."""
@@ -367,7 +367,7 @@ def worksheet(cells: DataFrame, history: DataFrame, keys=(), weights=(0.3, 0.7),
     return ws.withColumn("qty", order_quantity(F.col("r1"), F.col("zone"), one_copy_low, fallback_low))
 
 
-# --- F19 to F21: presentation ---------------------------------------------------
+# --- presentation ---------------------------------------------------
 
 REPORT_COLUMNS = ("region_id", "zone", "outlet_name", "title_name", "price", "received", "sold",
                   "n_issues", "n_scheduled", "score", "r1", "qty", "outlet_id", "title_id", "max_titles")

@@ -47,7 +47,7 @@ def period_dispatches(dispatches: DataFrame, periods: Periods) -> DataFrame:
     return periods.tag(dispatches, "sent_at", closed=True)
 
 
-# --- N1, N2: items and their classes ----------------------------------------------
+# --- items and their classes ----------------------------------------------
 
 def active_items(receipts: DataFrame, issues: DataFrame, titles: DataFrame, periods: Periods,
                  params: NormsParams, keys=()) -> DataFrame:
@@ -92,7 +92,7 @@ def _days(n: int):
     return dt.timedelta(days=n)
 
 
-# --- N3, N17: shares ---------------------------------------------------------------
+# --- shares ---------------------------------------------------------------
 
 def period_sacks(sacks: DataFrame, dispatches: DataFrame, keys=()) -> DataFrame:
     """Sacks of period dispatches, each with its number of lines."""
@@ -116,7 +116,7 @@ def dispatch_shares(psacks: DataFrame, keys=()) -> DataFrame:
             .select(*keys, "dispatch_id", ratio(F.lit(1.0), "_n").alias("dispatch_share")))
 
 
-# --- N4: routing -------------------------------------------------------------------
+# --- routing -------------------------------------------------------------------
 
 def wagon_station(wagon: Column) -> Column:
     """Station label from the wagon number: prefix plus the number padded (or cut) to 3."""
@@ -145,7 +145,7 @@ def shipment_routing(dispatches: DataFrame, points: DataFrame, routes: DataFrame
                     F.coalesce(F.col("_node_name"), wagon_station(F.col("wagon"))).alias("unload_name")))
 
 
-# --- N12, N13: side inputs -------------------------------------------------------------
+# --- side inputs -------------------------------------------------------------
 
 def period_weight_checks(sacks: DataFrame, periods: Periods) -> DataFrame:
     """Lines of weight checks made in ``[beg, end)``, not aggregated."""
@@ -174,7 +174,7 @@ def retail_sort_type(dispatches: DataFrame, points: DataFrame, sort_links: DataF
             .select(*keys, "dispatch_id", F.col("_b.sort_type_id").alias("sort_type_id")))
 
 
-# --- N14 to N19: line measures -------------------------------------------------------------
+# --- line measures -------------------------------------------------------------
 
 def product_class(retail: str, flyer: str, large_run: str) -> Column:
     """Retail; otherwise flyer, large print run or general. Other retail flags get none."""
