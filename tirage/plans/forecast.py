@@ -181,9 +181,8 @@ def region_forecast(tables: Tables, region_id=None, params: ForecastParams = For
     """The forecast of one region; the sales scan is cut to that region."""
     if region_id is None:
         region_id = default_region(tables, params)
-    if region_id is None:
-        return replenishment_forecast(tables, params, regions=[]).limit(0)
-    return replenishment_forecast(tables, params, regions=[region_id])
+    # Without any final sales there is no region, and the empty region list gives no rows.
+    return replenishment_forecast(tables, params, regions=[] if region_id is None else [region_id])
 
 
 def rolling_forecast(tables: Tables, params: ForecastParams = ForecastParams(), shifts=range(6)) -> DataFrame:
