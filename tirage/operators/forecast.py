@@ -43,7 +43,7 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 
 def quarantine_counts(sales: DataFrame) -> DataFrame:
     """Rows set aside because a key is null, one row per key column (``reason``)."""
-    aggs = [F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("bigint").alias(c) for c in SALES_KEYS]
+    aggs = [F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in SALES_KEYS]
     wide = sales.agg(*aggs)
     pairs = ", ".join(f"'null_{c}', `{c}`" for c in SALES_KEYS)
     return wide.select(F.expr(f"stack({len(SALES_KEYS)}, {pairs}) as (reason, n_rows)"))
@@ -58,7 +58,7 @@ def unknown_references(sales: DataFrame, outlets: DataFrame, titles: DataFrame)
               .when(F.col("_o").isNull(), "unknown_outlet")
               .when(F.col("_t").isNull(), "unknown_title"))
     return (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .drop("_o", "_t"))
+            .select(*sales.columns, "reason"))
 
 
 # --- inputs of the model --------------------------------------------

@@ -220,3 +220,15 @@ SELECT region_id, title_id, COUNT(*) AS n_deliveries, CAST(SUM(sellout) AS BIGIN
        CAST(SUM(sellout) AS DOUBLE) / COUNT(*) AS rate
 FROM up GROUP BY region_id, title_id
 """
+
+FORECAST_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'null_{c}' AS reason, COUNT(*) FILTER (WHERE {c} IS NULL) AS n_rows FROM outlet_sales"
+    for c in ("region_id", "outlet_id", "title_id", "issue_id", "supply_date"))
+
+FORECAST_UNKNOWN_REFERENCES_SQL = FORECAST_BASE + """
+SELECT s.*,
+       CASE WHEN o.id IS NULL AND t.id IS NULL THEN 'unknown_outlet_and_title'
+            WHEN o.id IS NULL THEN 'unknown_outlet' ELSE 'unknown_title' END AS reason
+FROM s LEFT JOIN post_offices o ON o.id = s.outlet_id LEFT JOIN publications t ON t.id = s.title_id
+WHERE o.id IS NULL OR t.id IS NULL
+"""

@@ -280,3 +280,16 @@ SELECT CAST(COALESCE(raw_rettype, 0) AS INTEGER) AS rettype, product, sort,
        SUM(trip_manifest * manifest_share) AS trip_manifest, SUM(register * manifest_share) AS register
 FROM kept GROUP BY raw_rettype, product, sort
 """
+
+UNKNOWN_SACK_LINES_SQL = """
+WITH sl AS (
+  SELECT id AS sack_id, dispatch_id, UNNEST(contents) AS c, UNNEST(generate_series(1, len(contents))) AS line_no
+  FROM sacks
+)
+SELECT sl.sack_id, CAST(sl.line_no AS INTEGER) AS line_no, sl.dispatch_id, sl.c['issue_id'] AS issue_id,
+       sl.c['qty'] AS qty,
+       CASE WHEN d.id IS NULL AND i.id IS NULL THEN 'unknown_dispatch_and_issue'
+            WHEN d.id IS NULL THEN 'unknown_dispatch' ELSE 'unknown_issue' END AS reason
+FROM sl LEFT JOIN dispatches d ON d.id = sl.dispatch_id LEFT JOIN issues i ON i.id = sl.c['issue_id']
+WHERE d.id IS NULL OR i.id IS NULL
+"""
