@@ -162,3 +162,13 @@ def test_title_sold_only_by_a_locked_outlet_falls_back_with_no_quantity(spark):
     monthly = [r for r in out if r.title_id == 30]
     assert {r.outlet_name for r in monthly} == {"A", "B"}
     assert all(r.zone == 2 and r.r1 is None and r.qty is None and r.n_issues is None for r in monthly)
+
+
+def test_distributed_numbering_equals_window_numbering(spark, data_dir):
+    plan = fc.ForecastPlan(Tables(spark, os.path.join(data_dir, "sf0.01")))
+    by_window = plan.ranked.toPandas()
+    by_sort = fc.op.rank_assortment(plan.report, plan.keys, largest_group=None).toPandas()
+    counted = fc.op.rank_assortment(plan.report.drop("_offset"), plan.keys, largest_group=None).toPandas()
+    assert plan.largest_name_group <= fc.op.WINDOW_LIMIT and len(by_window) > 0
+    assert not frames_differ(by_sort, by_window)
+    assert not frames_differ(counted, by_window)

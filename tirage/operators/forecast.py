@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tirage.functions.columns import ratio, round_money
 from tirage.functions.periods import Periods
+from tirage.session import materialize
 
 REGION = "region_id"
 SALES_KEYS = ("region_id", "outlet_id", "title_id", "issue_id", "supply_date")
@@ -289,14 +290,14 @@ def name_offsets(outlet_rows: DataFrame, title_rows: DataFrame, keys=()) -> Data
     wo = (Window.partitionBy(*rk).orderBy(F.col("outlet_name").asc_nulls_first())
           .rowsBetween(Window.unboundedPreceding, -1))
     return counts.select(*[F.col(c).alias(f"_o_{c}") for c in rk], F.col("outlet_name").alias("_o_name"),
-                         F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))
+                         F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"), F.col("_n").alias("_o_lines"))
 
 
 def with_name_offsets(outlet_rows: DataFrame, offsets: DataFrame, keys=()) -> DataFrame:
     rk = _k(keys, REGION)
     cond = [F.col(c) == F.col(f"_o_{c}") for c in rk] + [F.col("outlet_name").eqNullSafe(F.col("_o_name"))]
     return (outlet_rows.join(offsets, cond, "left")
-            .drop(*[f"_o_{c}" for c in rk], "_o_name"))
+            .drop(*[f"_o_{c}" for c in rk], "_o_name", "_o_lines"))
 
 
 def _score(units: str, revenue: str, total_units: str, total_revenue: str, weights) -> Column:
@@ -397,33 +398,63 @@ def forecast_report(cells: DataFrame, keys=()) -> DataFrame:
                     "n_scheduled", "score", "r1", "qty", "outlet_id", "title_id", "max_titles", *extra))
 
 
-def rank_assortment(report: DataFrame, keys=()) -> DataFrame:
+_POSITION_BITS = 33  # monotonically_increasing_id: partition index above, row position below
+# Largest outlet-name group numbered with a window in one task; larger groups
+# are numbered with a distributed sort.
+WINDOW_LIMIT = 2_000_000
+
+
+def rank_assortment(report: DataFrame, keys=(), largest_group: int | None = None,
+                    window_limit: int = WINDOW_LIMIT) -> DataFrame:
     """Number lines per region (``rn``) and per outlet name (``rn0``) by descending score.
 
     Order: outlet name, score rounded to 9 places descending, title name, then
-    outlet and title id; nulls lowest. ``rn0`` is a window per outlet name,
-    whose size is bounded by the titles of one region. ``rn`` is ``rn0`` plus
-    the number of lines of the region's earlier outlet names (``_offset``,
-    see :func:`name_offsets`), so no window ever spans a region. Without an
-    ``_offset`` column the offsets are counted from the report itself.
+    outlet and title id; nulls lowest. ``_offset`` is the number of lines of
+    the region's earlier outlet names (see :func:`name_offsets`); without it
+    the offsets are counted from the report itself.
+
+    When the largest outlet-name group is known to hold at most
+    ``window_limit`` lines, ``rn0`` is a window per outlet name and ``rn`` is
+    ``rn0`` plus the offset. Otherwise (or when the size is unknown) the
+    lines are sorted once with a distributed, range-partitioned sort, so a
+    name shared by many outlets is split over many tasks: ``rn`` is the
+    line's position within the region (lines of the region in earlier sort
+    partitions, from a table of one row per region and partition, plus its
+    position in its own partition) and ``rn0`` is ``rn`` less the offset.
     """
     rk = _k(keys, REGION)
-    score_key = F.round("score", 9)
-    w0 = (Window.partitionBy(*rk, "outlet_name")
-          .orderBy(score_key.desc_nulls_last(), F.col("title_name").asc_nulls_first(),
-                   F.col("outlet_id").asc_nulls_first(), F.col("title_id").asc_nulls_first()))
     if "_offset" not in report.columns:
         counts = report.groupBy(*rk, "outlet_name").agg(F.count(F.lit(1)).alias("_n"))
         wo = (Window.partitionBy(*rk).orderBy(F.col("outlet_name").asc_nulls_first())
               .rowsBetween(Window.unboundedPreceding, -1))
-        offsets = counts.select(*rk, F.col("outlet_name").alias("_name"),
+        offsets = counts.select(*[F.col(c).alias(f"_o_{c}") for c in rk], F.col("outlet_name").alias("_o_name"),
                                 F.coalesce(F.sum("_n").over(wo), F.lit(0)).alias("_offset"))
-        cond = [report[c] == offsets[c] for c in rk] + [report["outlet_name"].eqNullSafe(offsets["_name"])]
-        report = report.join(offsets, cond).select(*[report[c] for c in report.columns], offsets["_offset"])
-    rn0 = F.row_number().over(w0).cast("bigint")
-    ranked = report.withColumn("rn0", rn0)
-    return ranked.select(*keys, *REPORT_COLUMNS, (F.col("_offset") + F.col("rn0")).cast("bigint").alias("rn"),
-                         "rn0")
+        cond = [F.col(c) == F.col(f"_o_{c}") for c in rk] + [F.col("outlet_name").eqNullSafe(F.col("_o_name"))]
+        report = report.join(offsets, cond).drop(*[f"_o_{c}" for c in rk], "_o_name")
+    tail = [F.col("title_name").asc_nulls_first(), F.col("outlet_id").asc_nulls_first(),
+            F.col("title_id").asc_nulls_first()]
+    if largest_group is not None and largest_group <= window_limit:
+        w0 = Window.partitionBy(*rk, "outlet_name").orderBy(F.round("score", 9).desc_nulls_last(), *tail)
+        ranked = report.withColumn("rn0", F.row_number().over(w0).cast("bigint"))
+        return ranked.select(*keys, *REPORT_COLUMNS, (F.col("_offset") + F.col("rn0")).cast("bigint").alias("rn"),
+                             "rn0")
+    ordered = (report.withColumn("_score_key", F.round("score", 9))
+               .orderBy(*[F.col(c).asc_nulls_first() for c in rk], F.col("outlet_name").asc_nulls_first(),
+                        F.col("_score_key").desc_nulls_last(), *tail))
+    ids = F.monotonically_increasing_id()
+    # The positions are written to the checkpoint folder once, so the count
+    # table and the lines read the same positions even if a task is re-run.
+    placed = materialize(ordered.withColumns({"_part": F.shiftright(ids, _POSITION_BITS),
+                                              "_pos": ids.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))}))
+    before = Window.partitionBy(*rk).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (region, sort partition): at most regions + partitions rows,
+    # since every partition holds a contiguous run of the sorted regions.
+    parts = (placed.groupBy(*rk, "_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
+             .withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))))
+    rn = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    ranked = placed.join(F.broadcast(parts.select(*rk, "_part", "_before", "_first")), [*rk, "_part"])
+    ranked = ranked.withColumn("rn", rn)
+    return ranked.select(*keys, *REPORT_COLUMNS, "rn", (F.col("rn") - F.col("_offset")).cast("bigint").alias("rn0"))
 
 
 def cap_assortment(ranked: DataFrame) -> DataFrame:

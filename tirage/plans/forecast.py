@@ -128,11 +128,24 @@ class ForecastPlan:
         return op.title_side(self.titles, self.tables.publications)
 
     @cached_property
-    def outlet_rows(self) -> DataFrame:
+    def _outlet_base(self) -> DataFrame:
         region_tot = op.region_totals(self.outlet_figs, self.titles, self.keys)
-        rows = op.outlet_side(self.outlet_figs, region_tot, self.tables.post_offices, self.keys)
-        offsets = op.name_offsets(rows, self.title_rows, self.keys)
-        return op.with_name_offsets(rows, offsets, self.keys)
+        return op.outlet_side(self.outlet_figs, region_tot, self.tables.post_offices, self.keys)
+
+    @cached_property
+    def name_offsets(self) -> DataFrame:
+        """Report lines before each outlet name of a region, and the lines of the name."""
+        return op.name_offsets(self._outlet_base, self.title_rows, self.keys)
+
+    @cached_property
+    def largest_name_group(self) -> int:
+        """Lines of the largest outlet-name group (one scalar read of a small table)."""
+        row = self.name_offsets.agg(F.max("_o_lines")).first()
+        return int(row[0] or 0)
+
+    @cached_property
+    def outlet_rows(self) -> DataFrame:
+        return op.with_name_offsets(self._outlet_base, self.name_offsets, self.keys)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -151,7 +164,7 @@ class ForecastPlan:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return op.rank_assortment(self.report, self.keys)
+        return op.rank_assortment(self.report, self.keys, self.largest_name_group)
 
     @property
     def forecast(self) -> DataFrame:
