@@ -63,6 +63,11 @@ def publish_forecast(forecast: DataFrame, target: str) -> None:
     write_partitioned(forecast, target, ["region_id"])
 
 
+def publish_forecast_view(forecast: DataFrame, name: str = "replenishment_forecast") -> None:
+    """Publish the forecast to other sessions of the same application as a global temporary view."""
+    forecast.createOrReplaceGlobalTempView(name)
+
+
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
 def run_sack_lines_flatten(spark: SparkSession, root: str) -> DataFrame:
