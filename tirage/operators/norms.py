@@ -95,25 +95,27 @@ def _days(n: int):
 # --- shares ---------------------------------------------------------------
 
 def period_sacks(sacks: DataFrame, dispatches: DataFrame, keys=()) -> DataFrame:
-    """Sacks of period dispatches, each with its number of lines."""
+    """Lines per period dispatch (with its manifest), counted over the dispatch's sacks.
+
+    Only one leaf of the sack contents is read to count the lines.
+    """
     d = dispatches.select(*keys, F.col("id").alias("dispatch_id"), "manifest_id")
-    return (sacks.select(F.col("id").alias("sack_id"), "dispatch_id",
-                         F.size("contents.issue_id").alias("n_lines"))
-            .join(d, "dispatch_id"))
+    per_sack = sacks.select("dispatch_id", F.size("contents.issue_id").alias("n_lines"))
+    return (per_sack.join(d, "dispatch_id")
+            .groupBy(*keys, "dispatch_id", "manifest_id").agg(F.sum("n_lines").alias("n_lines")))
 
 
-def manifest_shares(psacks: DataFrame, keys=()) -> DataFrame:
+def manifest_shares(per_dispatch: DataFrame, keys=()) -> DataFrame:
     """``1 / lines`` of each manifest, over all sacks of its period dispatches."""
-    return (psacks.groupBy(*_k(keys, "manifest_id")).agg(F.sum("n_lines").alias("_n"))
+    return (per_dispatch.groupBy(*_k(keys, "manifest_id")).agg(F.sum("n_lines").alias("_n"))
             .filter(F.col("_n") > 0)
             .select(*keys, "manifest_id", ratio(F.lit(1.0), "_n").alias("share")))
 
 
-def dispatch_shares(psacks: DataFrame, keys=()) -> DataFrame:
+def dispatch_shares(per_dispatch: DataFrame, keys=()) -> DataFrame:
     """``1 / lines`` of each dispatch, over all its sacks."""
-    return (psacks.groupBy(*_k(keys, "dispatch_id")).agg(F.sum("n_lines").alias("_n"))
-            .filter(F.col("_n") > 0)
-            .select(*keys, "dispatch_id", ratio(F.lit(1.0), "_n").alias("dispatch_share")))
+    return (per_dispatch.filter(F.col("n_lines") > 0)
+            .select(*keys, "dispatch_id", ratio(F.lit(1.0), "n_lines").alias("dispatch_share")))
 
 
 # --- routing -------------------------------------------------------------------
