@@ -186,3 +186,17 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, partitions, salt
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert len(base) > 0
     assert not frames_differ(other, base)
+
+
+def test_assortment_changes_equal_the_difference_of_two_capped_runs(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    key = ["region_id", "outlet_id", "title_id"]
+    now = fc.op.cap_assortment(fc.replenishment_forecast(t, ForecastParams(shift=0))).select(*key)
+    before = fc.op.cap_assortment(fc.replenishment_forecast(t, ForecastParams(shift=1))).select(*key)
+    changes = fc.assortment_changes(t)
+    entered = {tuple(r) for r in now.subtract(before).collect()}
+    left = {tuple(r) for r in before.subtract(now).collect()}
+    got_entered = {tuple(r)[:3] for r in changes.filter(F.col("change") == "entered").collect()}
+    got_left = {tuple(r)[:3] for r in changes.filter(F.col("change") == "left").collect()}
+    assert entered or left
+    assert got_entered == entered and got_left == left

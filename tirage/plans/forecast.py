@@ -208,6 +208,26 @@ def rolling_forecast(tables: Tables, params: ForecastParams = ForecastParams(),
     return build_forecast(tables, params, periods=periods).forecast
 
 
+def assortment_changes(tables: Tables, params: ForecastParams = ForecastParams()) -> DataFrame:
+    """Titles entering or leaving each outlet's capped assortment since the previous period.
+
+    Both periods come from one pass (the shift is a key). A line is in an
+    outlet's capped assortment when its ``rn0`` is within ``max_titles`` (all
+    lines when the cap is null); ``entered`` lines are capped now and were not
+    a month earlier, ``left`` lines the other way round.
+    """
+    now_shift, before_shift = params.shift, params.shift + 1
+    periods = forecast_periods(params.as_of, (now_shift, before_shift), params.legacy_year, key_col="shift")
+    capped = op.cap_assortment(build_forecast(tables, params, periods=periods).forecast)
+    k = ["region_id", "outlet_id", "title_id"]
+    now = capped.filter(F.col("shift") == now_shift).select(*k, F.col("rn0").alias("rank_now"))
+    before = capped.filter(F.col("shift") == before_shift).select(*k, F.col("rn0").alias("rank_before"))
+    both = now.join(before, k, "full")
+    change = F.when(F.col("rank_before").isNull(), F.lit("entered")).otherwise(F.lit("left"))
+    return (both.filter(F.col("rank_now").isNull() | F.col("rank_before").isNull())
+            .select(*k, change.alias("change"), "rank_before", "rank_now"))
+
+
 def forecast_order_totals(forecast: DataFrame) -> DataFrame:
     """Copies to order from the publisher per region and title."""
     return forecast.groupBy("region_id", "title_id").agg(
@@ -350,6 +370,10 @@ def run_rolling_forecast(spark: SparkSession, root: str) -> DataFrame:
     return rolling_forecast(Tables(spark, root))
 
 
+def run_assortment_changes(spark: SparkSession, root: str) -> DataFrame:
+    return assortment_changes(Tables(spark, root))
+
+
 def run_forecast_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return forecast_order_totals(_run(spark, root).forecast)
 
