@@ -129,3 +129,12 @@ def test_streaming_workload_report_with_late_and_early_arrivals(spark, data_dir,
     want = nm.build_norms(Tables(spark, root)).report().toPandas()
     assert len(got) > 0
     assert not frames_differ(got, want)
+
+
+def test_forecast_view_is_readable_from_another_session(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    loads.publish_forecast_view(fc.replenishment_forecast(t), "forecast_for_readers")
+    other = spark.newSession()
+    back = other.table("global_temp.forecast_for_readers").toPandas()
+    assert len(back) > 0
+    assert not frames_differ(back, fc.replenishment_forecast(t).toPandas())
