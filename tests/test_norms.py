@@ -176,3 +176,16 @@ def test_item_with_only_null_corrections_is_not_active(spark):
     t.__dict__["receipts"] = spark.createDataFrame(rows, t.receipts.schema)
     items = {r.item_id for r in nm.build_norms(t, PARAMS).items.collect()}
     assert items == {2}
+
+
+def test_workload_trend_follows_the_monthly_report(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    trend = nm.workload_trend(t).toPandas()
+    monthly = nm.monthly_workload_norms(t).toPandas()
+    assert len(trend) == len(monthly) * len(nm.MEASURES)
+    rows = trend[trend["measure"] == "inv_totcnt"]
+    assert sorted(rows["value"].round(9)) == sorted(monthly["inv_totcnt"].round(9))
+    for r in rows.itertuples():
+        if r.previous == r.previous and r.previous is not None:
+            assert r.change == pytest.approx(r.value - r.previous)
+    assert rows["previous"].notna().any()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tirage.config import NormsParams
@@ -173,6 +173,16 @@ def workload_report(facts: DataFrame, by=REPORT_GROUP, keys=()) -> DataFrame:
     null and 0 stay two rows. Shares are summed, so each dispatch, sack and
     manifest adds up to at most one across the report.
     """
+    agg = report_measures(facts, by, keys)
+    shown = [F.coalesce(F.col("rettype"), F.lit(0)).cast("int").alias("rettype") if c == "rettype" else F.col(c)
+             for c in by]
+    return (agg.orderBy(*keys, F.coalesce(F.col("rettype"), F.lit(0)), F.col("rettype").asc_nulls_first(),
+                        *[F.col(c).asc_nulls_first() for c in by if c != "rettype"])
+            .select(*keys, *shown, *MEASURES))
+
+
+def report_measures(facts: DataFrame, by=REPORT_GROUP, keys=()) -> DataFrame:
+    """The report's measures per group, with the raw (possibly null) sort type, unordered."""
     kept = facts.filter(F.col("doc_type").isNotNull() & ~contains_cyrillic_ve("doc_type"))
     agg = kept.groupBy(*keys, *by).agg(
         F.sum("manifest_share").alias("f16_totcnt"),
@@ -189,12 +199,29 @@ def workload_report(facts: DataFrame, by=REPORT_GROUP, keys=()) -> DataFrame:
         F.sum(F.col("total_pages") * F.col("manifest_share")).alias("f16_paper"),
         F.countDistinct("issue_id").alias("itemcnt"),
     )
-    agg = agg.withColumn("sleeve_kg", F.lit(0.0175) * F.col("sack_totcnt") + F.col("_sleeve"))
-    shown = [F.coalesce(F.col("rettype"), F.lit(0)).cast("int").alias("rettype") if c == "rettype" else F.col(c)
-             for c in by]
-    return (agg.orderBy(*keys, F.coalesce(F.col("rettype"), F.lit(0)), F.col("rettype").asc_nulls_first(),
-                        *[F.col(c).asc_nulls_first() for c in by if c != "rettype"])
-            .select(*keys, *shown, *MEASURES))
+    return agg.withColumn("sleeve_kg", F.lit(0.0175) * F.col("sack_totcnt") + F.col("_sleeve")).drop("_sleeve")
+
+
+def workload_trend(tables: Tables, year: int = 2025, params: NormsParams = NormsParams()) -> DataFrame:
+    """Month-on-month change of every report measure per group, one row per month, group and measure.
+
+    ``previous`` is the group's value in the calendar month before (null in
+    January or when the group had no lines that month); ``change`` is the
+    difference. Groups keep the raw sort type, so null and 0 stay apart.
+    """
+    plan = build_norms(tables, params, month_periods(year))
+    agg = report_measures(plan.facts_full, REPORT_GROUP, plan.keys)
+    pairs = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in MEASURES)
+    long = agg.select("month", *REPORT_GROUP, F.expr(f"stack({len(MEASURES)}, {pairs}) AS (measure, value)"))
+    w = Window.partitionBy(*REPORT_GROUP, "measure").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_value = F.lag("value").over(w)
+    previous = F.when(prev_month == F.add_months(F.col("month"), -1), prev_value)
+    out = long.withColumn("previous", previous).withColumn("change", F.col("value") - F.col("previous"))
+    return (out.orderBy("month", F.coalesce(F.col("rettype"), F.lit(0)), F.col("rettype").asc_nulls_first(),
+                        F.col("product").asc_nulls_first(), F.col("sort").asc_nulls_first(), "measure")
+            .select("month", F.coalesce(F.col("rettype"), F.lit(0)).cast("int").alias("rettype"), "product", "sort",
+                    "measure", "value", "previous", "change"))
 
 
 def paper_by_form(facts: DataFrame, keys=()) -> DataFrame:
@@ -398,5 +425,9 @@ def run_monthly_workload_norms(spark: SparkSession, root: str) -> DataFrame:
     return monthly_workload_norms(Tables(spark, root))
 
 
+def run_workload_trend(spark: SparkSession, root: str) -> DataFrame:
+    return workload_trend(Tables(spark, root))
+
+
 def run_approx_workload_itemcnt(spark: SparkSession, root: str) -> DataFrame:
     return approx_workload_itemcnt(_run(spark, root).facts_full)
