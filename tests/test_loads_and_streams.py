@@ -82,7 +82,7 @@ def test_streaming_issue_sales_survives_a_restart(spark, data_dir, scratch):
 
     def run():
         agg = ss.issue_sales_aggregate(ss.read_sales_stream(spark, path))
-        ss.run_changelog(agg, f"{base}/log", f"{base}/checkpoint").awaitTermination()
+        ss.start_changelog(agg, f"{base}/log", f"{base}/checkpoint").awaitTermination()
 
     run()
     sales.filter(F.col("loaded_at") > cut).write.parquet(os.path.join(landing, "part2"))

@@ -58,7 +58,7 @@ def _changelog_writer(target: str):
     return write
 
 
-def run_changelog(agg: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+def start_changelog(agg: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Run an aggregate stream into a change log; returns the streaming query.
 
     With ``available_now`` the query processes everything that has arrived
@@ -90,7 +90,7 @@ def current_title_price(spark: SparkSession, target: str) -> DataFrame:
 
 def run_streaming_issue_sales(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "issue_sales_stream")
-    q = run_changelog(issue_sales_aggregate(read_sales_stream(spark, stream_path(root, "outlet_sales"))),
+    q = start_changelog(issue_sales_aggregate(read_sales_stream(spark, stream_path(root, "outlet_sales"))),
                       f"{base}/log", f"{base}/checkpoint")
     q.awaitTermination()
     return current_issue_sales(spark, f"{base}/log")
@@ -98,7 +98,7 @@ def run_streaming_issue_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def run_streaming_title_price(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "title_price_stream")
-    q = run_changelog(title_price_aggregate(read_sales_stream(spark, stream_path(root, "outlet_sales"))),
+    q = start_changelog(title_price_aggregate(read_sales_stream(spark, stream_path(root, "outlet_sales"))),
                       f"{base}/log", f"{base}/checkpoint")
     q.awaitTermination()
     return current_title_price(spark, f"{base}/log")
