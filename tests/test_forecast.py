@@ -174,14 +174,14 @@ def test_distributed_numbering_equals_window_numbering(spark, data_dir):
     assert not frames_differ(counted, by_window)
 
 
-@pytest.mark.parametrize("partitions,salt", [(1, 1), (13, 5)])
-def test_results_do_not_depend_on_partitioning(spark, data_dir, partitions, salt):
+@pytest.mark.parametrize("partitions,cells", [(1, 10_000_000), (13, 7)])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, partitions, cells):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     base = fc.replenishment_forecast(t).toPandas()
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        other = fc.replenishment_forecast(t, ForecastParams(grid_salt=salt)).toPandas()
+        other = fc.replenishment_forecast(t, ForecastParams(grid_cells_per_task=cells)).toPandas()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert len(base) > 0

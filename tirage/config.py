@@ -28,8 +28,9 @@ class ForecastParams:
     # history, strictly above ``fallback_low`` up to ``one_copy_low``.
     one_copy_low: float = 0.4
     fallback_low: float = 0.15
-    # Spread factor of the outlet-by-title grid join (see assortment_grid).
-    grid_salt: int = 16
+    # Target number of grid cells produced by one task when a region's
+    # outlets are paired with its titles (see pair_outlets_titles).
+    grid_cells_per_task: int = 2_000_000
 
 
 # Invoice types that count as receipts of goods for the norms.

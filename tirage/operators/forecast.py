@@ -69,12 +69,12 @@ def period_sales(sales: DataFrame, periods: Periods) -> DataFrame:
     return periods.tag(clean_sales(sales).filter(F.col("ready") == 1), "supply_date")
 
 
-def assortment_grid(period: DataFrame, keys=(), salt: int = 16) -> DataFrame:
+def assortment_grid(period: DataFrame, keys=(), cells_per_task: int = 2_000_000) -> DataFrame:
     """Every outlet active in a region's period paired with every title active there."""
     rk = _k(keys, REGION)
     outlets = period.select(*rk, "outlet_id").distinct()
     titles = period.select(*rk, "title_id").distinct()
-    return pair_outlets_titles(outlets, titles, keys, salt)
+    return pair_outlets_titles(outlets, titles, keys, cells_per_task)
 
 
 def drop_locked_outlets(grid: DataFrame, outlets: DataFrame) -> DataFrame:
@@ -239,17 +239,26 @@ def region_totals(outlet_figs: DataFrame, titles: DataFrame, keys=()) -> DataFra
         ratio(F.col("_open") * F.col("_sr"), "n_region_outlets").alias("region_total_revenue"))
 
 
-def pair_outlets_titles(outlets: DataFrame, titles: DataFrame, keys=(), salt: int = 16) -> DataFrame:
+def pair_outlets_titles(outlets: DataFrame, titles: DataFrame, keys=(),
+                        cells_per_task: int = 2_000_000) -> DataFrame:
     """Every outlet of a region paired with every title of the region, with both sides' columns.
 
-    The pairing is an equi-join on region. To keep one large region from
-    landing in a single task, outlets are spread over ``salt`` buckets by a
-    hash of their id and the title list of the region is repeated for every
-    bucket, so a region's grid is produced by up to ``salt`` tasks.
+    The pairing is an equi-join on region plus a bucket. Each region gets
+    ``ceil(outlets * titles / cells_per_task)`` buckets, from the sizes of its
+    two lists; its outlets are spread over them by a hash of their id and its
+    title list is repeated once per bucket. So however large a region is, no
+    task produces much more than ``cells_per_task`` cells, and a small region
+    is not replicated at all.
     """
     rk = _k(keys, REGION)
-    o = outlets.withColumn("_b", F.pmod(F.xxhash64("outlet_id"), F.lit(salt)))
-    t = titles.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
+    sizes = (outlets.groupBy(*rk).agg(F.count(F.lit(1)).alias("_no"))
+             .join(titles.groupBy(*rk).agg(F.count(F.lit(1)).alias("_nt")), rk)
+             .select(*rk, F.greatest(F.lit(1), F.ceil(F.col("_no") * F.col("_nt") / F.lit(float(cells_per_task))))
+                     .cast("bigint").alias("_nb")))
+    o = (outlets.join(sizes, rk).withColumn("_b", F.pmod(F.xxhash64("outlet_id"), F.col("_nb")))
+         .drop("_nb"))
+    t = (titles.join(sizes, rk)
+         .withColumn("_b", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_nb") - 1))).drop("_nb"))
     return o.join(t, [*rk, "_b"]).drop("_b")
 
 

@@ -121,7 +121,7 @@ class ForecastPlan:
     def grid(self) -> DataFrame:
         keys = [*self.keys, "region_id"]
         return op.pair_outlets_titles(self.outlets, self.titles.select(*keys, "title_id"), self.keys,
-                                      self.params.grid_salt)
+                                      self.params.grid_cells_per_task)
 
     @cached_property
     def title_rows(self) -> DataFrame:
@@ -150,7 +150,7 @@ class ForecastPlan:
     @cached_property
     def cells(self) -> DataFrame:
         """Unlocked outlets by titles, each cell with its outlet's and title's columns."""
-        return op.pair_outlets_titles(self.outlet_rows, self.title_rows, self.keys, self.params.grid_salt)
+        return op.pair_outlets_titles(self.outlet_rows, self.title_rows, self.keys, self.params.grid_cells_per_task)
 
     @cached_property
     def worksheet(self) -> DataFrame:
