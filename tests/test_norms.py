@@ -189,3 +189,16 @@ def test_workload_trend_follows_the_monthly_report(spark, data_dir):
         if r.previous == r.previous and r.previous is not None:
             assert r.change == pytest.approx(r.value - r.previous)
     assert rows["previous"].notna().any()
+    # Where a shown group is unique, its previous value is last month's report value.
+    key = ["rettype", "product", "sort"]
+    unique = monthly.groupby(["month", *key]).filter(lambda g: len(g) == 1)
+    value = {(str(r.month), r.rettype, r.product, r.sort): r.inv_totcnt for r in unique.itertuples()}
+    checked = 0
+    for r in rows.itertuples():
+        here = (str(r.month), r.rettype, r.product, r.sort)
+        month = r.month
+        before = (str(month.replace(month=month.month - 1)) if month.month > 1 else None, *here[1:])
+        if here in value and before in value and r.previous == r.previous:
+            assert r.previous == pytest.approx(value[before])
+            checked += 1
+    assert checked > 0
