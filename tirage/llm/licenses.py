@@ -64,7 +64,8 @@ def word_weights(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str,
     known = sorted({w for t in templates for w in t.text.split()})
     present = F.array_distinct(F.transform(
         F.filter(_words(F.col("text")), lambda w: _is_one_of(w, known)), F.lower))
-    counts = dict(docs.select(F.explode(F.array_append(present, F.lit(""))).alias("word"))
+    # An inner explode would first filter by the array's size, and so split every text twice.
+    counts = dict(docs.select(F.explode_outer(F.array_append(present, F.lit(""))).alias("word"))
                   .groupBy("word").count().collect())  # a row per template word at most
     total = counts.get("", 0)
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1 for w in known}

@@ -92,7 +92,8 @@ def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """The index: a row ``trigram``, ``doc_id`` for each of the trigrams a text holds."""
     lowered = docs.where("text IS NOT NULL").select("doc_id", F.lower("text").alias("text"))
     present = F.filter(F.array(*map(F.lit, trigrams)), lambda g: F.contains(F.col("text"), g))
-    return lowered.select(F.explode(present).alias("trigram"), "doc_id")
+    # An inner explode would first filter by the array's size, and so search every text twice.
+    return lowered.select(F.explode_outer(present).alias("trigram"), "doc_id").where("trigram IS NOT NULL")
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
