@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from tirage.llm.corpus import corpus_table
 SPACE = "▁"         # stands for a blank in pieces
 FIRST_BYTE = 0xF0000     # private code points that stand for single bytes
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CHARS_AT_ONCE = 1 << 23
+CHARS_AT_ONCE = 1 << 21
+MOST_CHUNKS = 1 << 20  # encoded ones that are remembered
 START, UNREACHED = -1, -2
 RECENT_PAIRS = 1 << 21
 
@@ -50,7 +52,7 @@ class PieceEncoder:
     """Encodes texts with the byte-pair pieces of a SentencePiece model.
 
     A batch is cut into words with the blanks before them, which no piece spans,
-    and each distinct one is encoded once. Their concatenation gets a suffix array,
+    and each new one is encoded once. Their concatenation gets a suffix array,
     in which every piece is found as a range of occurrences. The occurrences are
     edges between places of the text. Going through them by position, a piece ends
     the encoding up to its end exactly when the pair it forms with the piece before
@@ -77,6 +79,7 @@ class PieceEncoder:
         self.lengths = np.array([len(x) for x in self.texts], dtype=np.int32)
         known = "".join(re.escape(x) for x in self.ids if len(x) == 1 and ord(x) < FIRST_BYTE)
         self.unknown = f"[^{known}]"
+        self._forget()
         self.fits: dict[int, bool] = {}
         # The pairs seen last, by a part of their number, so that most need no look-up one by one.
         self.recent = np.full(RECENT_PAIRS, -1, dtype=np.int64)
@@ -93,22 +96,30 @@ class PieceEncoder:
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: list[str | None]) -> pa.Array:
-        chunks: dict[str, int] = {}
-        order, ends = [], np.zeros(len(texts) + 1, dtype=np.int64)
+        if len(self.chunks) > MOST_CHUNKS:
+            self._forget()
+        order, ends = [np.zeros(0, dtype=np.int64)], np.zeros(len(texts) + 1, dtype=np.int64)
+        chunks, old = self.chunks, len(self.chunks)
         for i, text in enumerate(texts):
             if text:
-                order.append(np.array([chunks.setdefault(x, len(chunks)) for x in CHUNKS.findall(SPACE + text.replace(" ", SPACE))]))
+                order.append(np.array([chunks.setdefault(x, len(chunks))
+                                       for x in CHUNKS.findall(SPACE + text.replace(" ", SPACE))]))
             ends[i + 1] = ends[i] + (len(order[-1]) if text else 0)
-        missing = pa.array([x is None for x in texts])
-        if not chunks:
-            return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1, dtype=np.int32)),
-                                            pa.array([], pa.int32()), mask=missing)
-        pieces, first = self._encode_chunks(list(chunks))
+        if len(chunks) > old:
+            pieces, first = self._encode_chunks(list(islice(chunks, old, None)))
+            self.first = np.concatenate([self.first, first[1:] + self.first[-1]])
+            self.pieces = np.concatenate([self.pieces, pieces])
         sequence = np.concatenate(order)
-        counts = np.diff(first)[sequence]
+        counts = np.diff(self.first)[sequence]
         after = np.concatenate([[0], np.cumsum(counts)])
-        places = np.repeat(first[sequence] - after[:-1], counts) + np.arange(after[-1])
-        return pa.ListArray.from_arrays(pa.array(after[ends].astype(np.int32)), pa.array(pieces[places]), mask=missing)
+        places = np.repeat(self.first[sequence] - after[:-1], counts) + np.arange(after[-1])
+        return pa.ListArray.from_arrays(pa.array(after[ends].astype(np.int32)), pa.array(self.pieces[places]),
+                                        mask=pa.array([x is None for x in texts]))
+
+    def _forget(self) -> None:
+        """Start with no encoded chunk."""
+        self.chunks: dict[str, int] = {}
+        self.first, self.pieces = np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all chunks in one array, and where each chunk's begin."""
