@@ -72,83 +72,93 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
     return docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(pick, "doc_id long, word int, key long")
 
 
-def _with_context(batches: Iterator[pd.DataFrame], around: int) -> Iterator[pd.DataFrame]:
-    """The compared words of each suffix and ``around`` words of text before and after them."""
+def _text_around(batches: Iterator[pd.DataFrame], words_around: int) -> Iterator[pd.DataFrame]:
+    """The text before a word or, if ``after``, behind the word before it, and its place."""
     for batch in batches:
         rows = []
-        for doc_id, text, suffixes in zip(batch["doc_id"], batch["text"], batch["suffixes"], strict=True):
+        for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"], strict=True):
             words = [m.span() for m in WORD.finditer(text)]
-            for word, key in ((s["word"], s["key"]) for s in suffixes):
-                last = word + PREFIX_WORDS
-                if last > len(words):
-                    continue
-                start, end = words[word][0], words[last - 1][1]
-                rows.append((doc_id, key, word, start, end, text[start:end],
-                             text[words[max(0, word - around)][0]:start],
-                             text[end:words[min(len(words), last + around) - 1][1]]))
-        yield pd.DataFrame(rows, columns=["doc_id", "key", "word", "start", "end", "body", "before", "after"])
-
-
-def _extended(here: pd.DataFrame, first: pd.DataFrame) -> pd.DataFrame:
-    """The match of two suffixes, extended left and right by whole words."""
+            for word, after in ((x["word"], x["after"]) for x in asked):
+                if after and 0 < word <= len(words):
+                    place = words[word - 1][1]
+                    rows.append((doc_id, word, after, place, text[place:words[min(len(words), word + words_around) - 1][1]]))
+                elif not after and word < len(words):
+                    place = words[word][0]
+                    rows.append((doc_id, word, after, place, text[words[max(0, word - words_around)][0]:place]))
+        yield pd.DataFrame(rows, columns=["doc_id", "word", "after", "place", "around"])
+
+
+def _extended(here: pd.DataFrame) -> pd.DataFrame:
+    """Characters and whole words by which two matching texts reach further left and right."""
     rows = []
-    for start, end, word, a, b, c, d in zip(here["start"], here["end"], here["word"], here["before"],
-                                            first["before"], here["after"], first["after"], strict=True):
+    for a, b, c, d in zip(here["before"], here["first_before"], here["after"], here["first_after"], strict=True):
         left = os.path.commonprefix([a[::-1], b[::-1]])
         if len(left) < max(len(a), len(b)):
-            left = left[:max(left.rfind(" "), left.rfind("\n")) + 1]
+            left = left[:max(map(left.rfind, " \n")) + 1]
         right = os.path.commonprefix([c, d])
         if len(right) < max(len(c), len(d)):
-            right = right[:max(right.rfind(" "), right.rfind("\n"), 0)]
-        rows.append((start - len(left), end + len(right), word - len(WORD.findall(left)),
-                     word + PREFIX_WORDS + len(WORD.findall(right))))
-    return pd.DataFrame(rows, columns=["start", "end", "word", "end_word"])
+            right = right[:max(0, *map(right.rfind, " \n"))]
+        rows.append((len(left), len(right), len(WORD.findall(left)) + len(WORD.findall(right))))
+    return pd.DataFrame(rows, columns=["left", "right", "words"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``least_words`` or more words that occur earlier in the corpus.
 
-    Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive), ``words``
-    and ``first_doc_id``, the smallest document with a part of it. First is what has
-    the smallest ``doc_id``, then place, so the first occurrence itself is not
-    returned. Null, empty and short texts have none; rows that repeat a ``doc_id``
-    count as one document, and other columns are ignored.
+    Returns ``doc_id``, ``start`` and ``end`` (characters, end exclusive) and
+    ``first_doc_id``, the smallest document with a part of it. First is what has the
+    smallest ``doc_id``, then place, so the first occurrence itself is not returned.
+    Null, empty and short texts have none; rows that repeat a ``doc_id`` count as one
+    document, and other columns are ignored.
 
     Only suffixes at minimisers are kept: the places whose next words hash lowest in
     some window. Sorted by these words, equal ones are neighbours and are compared
     with the first of their run; runs are pre-aggregated and joined back, so a long
-    one is split over tasks. Each match is then extended left and right through the
-    text around it, far enough to tell whether it has ``least_words``, and those that
-    meet in a document are joined.
+    one is split over tasks. Neighbouring matches with the same shift are one match,
+    whose two ends are then extended through the text around them, far enough to
+    tell whether it has ``least_words``.
     """
     if least_words < WINDOW + PREFIX_WORDS:
         raise ValueError(f"least_words must be {WINDOW + PREFIX_WORDS} or more")
     docs = docs.select("doc_id", "text")
     suffixes = sparse_suffixes(docs)
-    shared = materialize(suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    by_doc = suffixes.join(shared, "key").groupBy("doc_id").agg(
-        F.collect_set(F.struct("word", "key")).alias("suffixes"))
-    context = "doc_id long, key long, word int, start int, end int, body string, before string, after string"
-    near = materialize(docs.join(by_doc, "doc_id").mapInPandas(
-        lambda batches: _with_context(batches, least_words - PREFIX_WORDS), context))
-    first = materialize(near.groupBy("key", F.xxhash64("body").alias("same")).agg(
-        F.min(F.struct("doc_id", "start", "before", "after")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").drop("n"))
-    pairs = near.withColumn("same", F.xxhash64("body")).join(first, ["key", "same"]).where(
-        "doc_id <> first.doc_id OR start <> first.start")
-    extended = F.pandas_udf(_extended, "start int, end int, word int, end_word int")
-    matches = pairs.select("doc_id", F.col("first.doc_id").alias("first_doc_id"), extended(
-        F.struct("start", "end", "word", "before", "after"), F.struct("first.before", "first.after")).alias("m")).where(
-        F.col("m.end_word") - F.col("m.word") >= least_words)
-    joined = matches.selectExpr("doc_id", "first_doc_id", "m.*").selectExpr(
-        "*", "max(end) OVER (PARTITION BY doc_id ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING"
-        " AND 1 PRECEDING) AS reached").selectExpr(
-        "*", "count_if(reached IS NULL OR start > reached) OVER (PARTITION BY doc_id ORDER BY start, end"
-        " ROWS UNBOUNDED PRECEDING) AS passage")
-    return joined.groupBy("doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        (F.max("end_word") - F.min("word")).alias("words"), F.min("first_doc_id").alias("first_doc_id"),
-    ).drop("passage")
+    shared = materialize(suffixes.groupBy("key").agg(
+        F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"))
+    hits = suffixes.join(shared, "key").where("doc_id <> first.doc_id OR word <> first.word").selectExpr(
+        "doc_id", "word", "first.doc_id AS first_doc_id", "word - first.word AS shift").distinct()
+    same = "PARTITION BY doc_id, first_doc_id, shift ORDER BY word"
+    runs = materialize(
+        hits.selectExpr("*", f"coalesce(word - lag(word) OVER ({same}) > {PREFIX_WORDS}, true) AS new")
+        .selectExpr("*", f"count_if(new) OVER ({same} ROWS UNBOUNDED PRECEDING) AS run")
+        .groupBy("doc_id", "first_doc_id", "shift", "run")
+        .agg(F.min("word").alias("begin"), (F.max("word") + PREFIX_WORDS).alias("end")).drop("run"))
+
+    ends = {"before": ("doc_id", "begin", False), "first_before": ("first_doc_id", "begin - shift", False),
+            "after": ("doc_id", "end", True), "first_after": ("first_doc_id", "end - shift", True)}
+    asked = runs.select(F.explode(F.array(*(F.struct(
+        F.col(doc).alias("doc_id"), F.expr(word).alias("word"), F.lit(after).alias("after"))
+        for doc, word, after in ends.values()))).alias("x")).select("x.*")
+    by_doc = asked.groupBy("doc_id").agg(F.collect_set(F.struct("word", "after")).alias("asked"))
+    around = materialize(docs.where("text <> ''").join(by_doc, "doc_id").mapInPandas(
+        lambda batches: _text_around(batches, least_words - PREFIX_WORDS),
+        "doc_id long, word int, after boolean, place int, around string").dropDuplicates(["doc_id", "word", "after"]))
+    for name, (doc, word, after) in ends.items():
+        part = around.where(F.col("after") == after).select(
+            F.col("doc_id").alias("d"), F.col("word").alias("w"), F.col("place").alias(f"{name}_place"),
+            F.col("around").alias(name))
+        runs = runs.join(part, (F.col(doc) == F.col("d")) & (F.expr(word) == F.col("w"))).drop("d", "w")
+
+    extended = F.pandas_udf(_extended, "left int, right int, words int")
+    matches = runs.withColumn("more", extended(F.struct(*ends))).where(
+        F.expr("end - begin + more.words") >= least_words).selectExpr(
+        "doc_id", "first_doc_id", "before_place - more.left AS start", "after_place + more.right AS end")
+    earlier = "PARTITION BY doc_id ORDER BY start, end"
+    return (matches.selectExpr(
+        "*", f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached")
+        .selectExpr("*", f"count_if(reached IS NULL OR start > reached) OVER ({earlier} ROWS UNBOUNDED PRECEDING)"
+                    " AS passage")
+        .groupBy("doc_id", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                          F.min("first_doc_id").alias("first_doc_id")).drop("passage"))
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
