@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -20,9 +21,11 @@ STRIDE = 4        # between the windows of a document; an item has one at every
 RANK = 64         # dimensions of the latent space
 COSINE = 0.8      # of a window and an item's, to be a candidate
 KNOWN_WORDS = 13  # in a window at least that some item has
+SHARED_WORDS = 10  # of a candidate's window that the item has anywhere
 OVERLAP = 0.7     # of an item's words, and of its answer's, found in order
 MOST_CHARS = 1 << 26  # of all items: they are held in the memory of every task
 WORDS_AT_ONCE = 1 << 19
+COMMON = 512      # words that items have most often, counted in a dense matrix
 NO_WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -40,13 +43,14 @@ class Item:
 
 
 class Benchmark:
-    """All items and the numbers of their words, from 1; 0 is any other word."""
+    """All items and the numbers of their words, from 1 by falling frequency; 0 is any other word."""
 
     def __init__(self, rows: list):
-        self.numbers: dict[bytes, int] = {}
+        frequent = Counter(w for _, text in rows for w in _words(text))
+        self.numbers = {w: i for i, (w, _) in enumerate(sorted(frequent.items(), key=lambda x: (-x[1], x[0])), 1)}
         self.items = []
         for item_id, text in rows:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in _words(text)]
+            words = [self.numbers[w] for w in _words(text)]
             if words:
                 answer = _words(SENTENCE_END.split(text.strip())[-1])
                 self.items.append(Item(item_id, words, [self.numbers[w] for w in answer]))
@@ -91,27 +95,33 @@ def latent_words(docs: DataFrame, known: Benchmark, rank: int = RANK) -> np.ndar
     whole numbers, so the result doesn't depend on their order.
     """
     signs = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (known.size, rank))
+    signs[0] = 0
+    common = min(COMMON, known.size)
     names = [f"y{i}" for i in range(rank)]
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((known.size, rank + 2))
+        total = np.zeros((known.size, rank + 1))
         for ids, words, _ in known.read(batches):
-            places = np.flatnonzero(words)
-            if not len(places):
-                continue
-            passage, word = places // PASSAGE, words[places]
-            begins = np.flatnonzero(np.diff(passage, prepend=-1))
-            sums = np.add.reduceat(signs[word], begins, axis=0)
-            line = np.cumsum(np.diff(passage, prepend=passage[0]) > 0)
-            order = np.argsort(word, kind="stable")
-            word, line = word[order], line[order]
-            firsts = np.flatnonzero(np.diff(word, prepend=-1))
-            total[word[firsts], :rank] += np.add.reduceat(sums[line], firsts, axis=0)
-            new = (np.diff(word, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
-            total[:, rank] += np.bincount(word[new], minlength=known.size)
-            total[0, rank] += len(words) // PASSAGE
+            passages = words[:len(words) // PASSAGE * PASSAGE].reshape(-1, PASSAGE)
+            sums = np.einsum("pwr->pr", signs[passages])
+            line, column = np.nonzero(passages)
+            word = passages[line, column]
+            often = word < common
+            counts = np.bincount(line[often] * common + word[often], minlength=len(passages) * common).reshape(
+                -1, common).astype(np.float32)
+            total[:common, :rank] += counts.T @ sums
+            total[:common, rank] += np.count_nonzero(counts, axis=0)
+            word, line = word[~often], line[~often]
+            if len(word):
+                order = np.argsort(word, kind="stable")
+                word, line = word[order], line[order]
+                firsts = np.flatnonzero(np.diff(word, prepend=-1))
+                total[word[firsts], :rank] += np.add.reduceat(sums[line], firsts, axis=0)
+                new = (np.diff(word, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
+                total[:, rank] += np.bincount(word[new], minlength=known.size)
+            total[0, rank] += len(passages)
         seen = np.flatnonzero(total[:, rank])
-        yield pd.DataFrame(total[seen, :rank + 1], columns=[*names, "n"]).assign(word=seen)
+        yield pd.DataFrame(total[seen], columns=[*names, "n"]).assign(word=seen)
 
     schema = ", ".join(f"{n} double" for n in [*names, "n"]) + ", word int"
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(sketch, schema).groupBy("word").agg(
@@ -167,26 +177,39 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if not known.items:
         return docs.sparkSession.createDataFrame([], schema)
     vectors = latent_words(docs, known)
-    owners, windows = [], []
-    for number, item in enumerate(known.items):
-        for start in range(0, max(len(item.words) - WINDOW, 0) + 1, 2):
-            owners.append(number)
-            windows.append(vectors[item.words[start:start + WINDOW]].sum(axis=0))
-    owners, windows = np.array(owners), _unit(np.array(windows)).T.copy()
-    shortest = min(len(x.words) for x in known.items)
-    needed = min(KNOWN_WORDS, int(np.ceil(OVERLAP * shortest)))
+    # Items under a window long need fewer known words around them, so they are searched for apart.
+    groups = []
+    for short in (False, True):
+        owners, windows = [], []
+        for number, item in enumerate(known.items):
+            if (len(item.words) < WINDOW) == short:
+                for start in range(0, max(len(item.words) - WINDOW, 0) + 1, 2):
+                    owners.append(number)
+                    windows.append(vectors[item.words[start:start + WINDOW]].sum(axis=0))
+        if owners:
+            least = min(len(known.items[i].words) for i in owners)
+            needed = min(KNOWN_WORDS, int(np.ceil(OVERLAP * least)))
+            groups.append((needed, np.array(owners), _unit(np.array(windows)).T.copy()))
+
+    sizes = np.array([len(x.words) for x in known.items])
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         masks = [(_masks(x.words), _masks(x.answer)) for x in known.items]
+        held = np.unique(np.concatenate([np.array(x.words) + i * known.size for i, x in enumerate(known.items)]))
         for ids, words, starts in known.read(batches):
             rows = []
             counts = np.concatenate([[0], np.cumsum(words > 0)])
-            places = np.arange(0, len(words) - WINDOW + 1, STRIDE)
-            places = places[counts[places + WINDOW] - counts[places] >= needed]
-            for some in np.array_split(places, len(places) // 4096 + 1):
-                near = vectors[words[some[:, None] + np.arange(WINDOW)]].sum(axis=1)
+            every = np.arange(0, len(words) - WINDOW + 1, STRIDE)
+            found = counts[every + WINDOW] - counts[every]
+            for some, owners, windows in (
+                    (some, owners, windows) for needed, owners, windows in groups
+                    for some in np.split(every[found >= needed], range(4096, int((found >= needed).sum()), 4096))):
+                near = np.einsum("pwr->pr", vectors[words[some[:, None] + np.arange(WINDOW)]])
                 line, column = np.nonzero(_unit(near) @ windows >= COSINE)
-                pairs = np.unique(np.stack([owners[column], some[line]]), axis=1)
+                asked = owners[column, None] * known.size + words[some[line, None] + np.arange(WINDOW)]
+                enough = (held[np.minimum(np.searchsorted(held, asked), len(held) - 1)] == asked).sum(axis=1)
+                enough = enough >= np.minimum(SHARED_WORDS, np.ceil(OVERLAP * sizes[owners[column]]))
+                pairs = np.unique(np.stack([owners[column], some[line]])[:, enough], axis=1)
                 done, until = -1, -1
                 for number, place in pairs.T.tolist():
                     item = known.items[number]
