@@ -74,6 +74,8 @@ class PieceEncoder:
             raise ValueError("the model must have a piece for every byte")
         if any(SPACE in x.lstrip(SPACE) for x in self.texts):
             raise ValueError("pieces must not span words")
+        self.plain = np.array([chr(b) if 0 <= b < 128 else x.replace(SPACE, " ")
+                               for x, b in zip(self.texts, self.bytes.tolist(), strict=True)], dtype=object)
         self.ids = {x: i for i, x in enumerate(self.texts) if x}
         self.scores = {x: model.get_score(i) for x, i in self.ids.items()}
         self.lengths = np.array([len(x) for x in self.texts], dtype=np.int32)
@@ -226,8 +228,8 @@ class PieceEncoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank put before it."""
-        text = "".join(self.texts[ids]).replace(SPACE, " ")
-        if (self.bytes[ids] >= 0).any():
+        text = "".join(self.plain[ids].tolist())
+        if (self.bytes[ids] > 127).any():
             text = re.sub(f"[{chr(FIRST_BYTE)}-{chr(FIRST_BYTE + 255)}]+", lambda m: bytes(
                 ord(x) - FIRST_BYTE for x in m[0]).decode("utf-8", "replace"), text)
         return text[1:] if text.startswith(" ") else text

@@ -88,16 +88,19 @@ def _text_around(batches: Iterator[pd.DataFrame], words_around: int) -> Iterator
         yield pd.DataFrame(rows, columns=["doc_id", "word", "after", "place", "around"])
 
 
+def _common(one: str, other: str) -> str:
+    """What two texts begin with alike, in whole words."""
+    both = os.path.commonprefix([one, other])
+    if all(x[len(both):len(both) + 1] in ("", " ", "\n") for x in (one, other)):
+        return both
+    return both[:max(0, both.rfind(" "), both.rfind("\n"))]
+
+
 def _extended(here: pd.DataFrame) -> pd.DataFrame:
     """Characters and whole words by which two matching texts reach further left and right."""
     rows = []
     for a, b, c, d in zip(here["before"], here["first_before"], here["after"], here["first_after"], strict=True):
-        left = os.path.commonprefix([a[::-1], b[::-1]])
-        if len(left) < max(len(a), len(b)):
-            left = left[:max(map(left.rfind, " \n")) + 1]
-        right = os.path.commonprefix([c, d])
-        if len(right) < max(len(c), len(d)):
-            right = right[:max(0, *map(right.rfind, " \n"))]
+        left, right = _common(a[::-1], b[::-1]), _common(c, d)
         rows.append((len(left), len(right), len(WORD.findall(left)) + len(WORD.findall(right))))
     return pd.DataFrame(rows, columns=["left", "right", "words"])
 
