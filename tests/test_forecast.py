@@ -164,14 +164,17 @@ def test_title_sold_only_by_a_locked_outlet_falls_back_with_no_quantity(spark):
     assert all(r.zone == 2 and r.r1 is None and r.qty is None and r.n_issues is None for r in monthly)
 
 
-def test_distributed_numbering_equals_window_numbering(spark, data_dir):
+def test_numbering_equals_windows_also_for_a_name_over_several_sort_partitions(spark, data_dir):
     plan = fc.ForecastPlan(Tables(spark, os.path.join(data_dir, "sf0.01")))
-    by_window = plan.ranked.toPandas()
-    by_sort = fc.op.rank_assortment(plan.report, plan.keys, largest_group=None).toPandas()
-    counted = fc.op.rank_assortment(plan.report.drop("_offset"), plan.keys, largest_group=None).toPandas()
-    assert plan.largest_name_group <= fc.op.WINDOW_LIMIT and len(by_window) > 0
-    assert not frames_differ(by_sort, by_window)
-    assert not frames_differ(counted, by_window)
+    one_name = plan.report.drop("_offset").withColumn("outlet_name", F.lit(None).cast("string"))
+    for report in (plan.report, plan.report.drop("_offset"), one_name):
+        in_name = "round(score, 9) DESC NULLS LAST, title_name, outlet_id, title_id"
+        expected = report.drop("_offset").selectExpr(
+            "*", f"CAST(row_number() OVER (PARTITION BY region_id ORDER BY outlet_name, {in_name}) AS bigint) AS rn",
+            f"CAST(row_number() OVER (PARTITION BY region_id, outlet_name ORDER BY {in_name}) AS bigint) AS rn0")
+        numbered = fc.op.rank_assortment(report, plan.keys)
+        assert numbered.count() > 0
+        assert not frames_differ(numbered.toPandas(), expected.select(numbered.columns).toPandas())
 
 
 @pytest.mark.parametrize("partitions,cells", [(1, 10_000_000), (13, 7)])

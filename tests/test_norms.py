@@ -202,3 +202,13 @@ def test_workload_trend_follows_the_monthly_report(spark, data_dir):
             assert r.previous == pytest.approx(value[before])
             checked += 1
     assert checked > 0
+
+
+def test_check_without_lines_leaves_the_sacks_other_checks(spark):
+    row = spark.sql("""SELECT array(
+        named_struct('checked_at', TIMESTAMP_NTZ'2025-03-02', 'lines', NULL),
+        named_struct('checked_at', TIMESTAMP_NTZ'2025-03-03', 'lines', array(named_struct('issue_id', 5L, 'qty', 4))))
+        AS checks""")
+    found = row.select(op.period_checks_of_line(
+        F.col("checks"), F.lit(5), F.lit("2025-03-01").cast("timestamp_ntz"), F.lit("2025-04-01").cast("timestamp_ntz")))
+    assert [x["qty"] for x in found.first()[0]] == [4]

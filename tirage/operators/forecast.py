@@ -408,13 +408,9 @@ def forecast_report(cells: DataFrame, keys=()) -> DataFrame:
 
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index above, row position below
-# Largest outlet-name group numbered with a window in one task; larger groups
-# are numbered with a distributed sort.
-WINDOW_LIMIT = 2_000_000
 
 
-def rank_assortment(report: DataFrame, keys=(), largest_group: int | None = None,
-                    window_limit: int = WINDOW_LIMIT) -> DataFrame:
+def rank_assortment(report: DataFrame, keys=()) -> DataFrame:
     """Number lines per region (``rn``) and per outlet name (``rn0``) by descending score.
 
     Order: outlet name, score rounded to 9 places descending, title name, then
@@ -422,10 +418,7 @@ def rank_assortment(report: DataFrame, keys=(), largest_group: int | None = None
     the region's earlier outlet names (see :func:`name_offsets`); without it
     the offsets are counted from the report itself.
 
-    When the largest outlet-name group is known to hold at most
-    ``window_limit`` lines, ``rn0`` is a window per outlet name and ``rn`` is
-    ``rn0`` plus the offset. Otherwise (or when the size is unknown) the
-    lines are sorted once with a distributed, range-partitioned sort, so a
+    The lines are sorted once with a distributed, range-partitioned sort, so a
     name shared by many outlets is split over many tasks: ``rn`` is the
     line's position within the region (lines of the region in earlier sort
     partitions, from a table of one row per region and partition, plus its
@@ -442,11 +435,6 @@ def rank_assortment(report: DataFrame, keys=(), largest_group: int | None = None
         report = report.join(offsets, cond).drop(*[f"_o_{c}" for c in rk], "_o_name")
     tail = [F.col("title_name").asc_nulls_first(), F.col("outlet_id").asc_nulls_first(),
             F.col("title_id").asc_nulls_first()]
-    if largest_group is not None and largest_group <= window_limit:
-        w0 = Window.partitionBy(*rk, "outlet_name").orderBy(F.round("score", 9).desc_nulls_last(), *tail)
-        ranked = report.withColumn("rn0", F.row_number().over(w0).cast("bigint"))
-        return ranked.select(*keys, *REPORT_COLUMNS, (F.col("_offset") + F.col("rn0")).cast("bigint").alias("rn"),
-                             "rn0")
     ordered = (report.withColumn("_score_key", F.round("score", 9))
                .orderBy(*[F.col(c).asc_nulls_first() for c in rk], F.col("outlet_name").asc_nulls_first(),
                         F.col("_score_key").desc_nulls_last(), *tail))
@@ -461,7 +449,7 @@ def rank_assortment(report: DataFrame, keys=(), largest_group: int | None = None
     parts = (placed.groupBy(*rk, "_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
              .withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0))))
     rn = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
-    ranked = placed.join(F.broadcast(parts.select(*rk, "_part", "_before", "_first")), [*rk, "_part"])
+    ranked = placed.join(parts.select(*rk, "_part", "_before", "_first"), [*rk, "_part"])
     ranked = ranked.withColumn("rn", rn)
     return ranked.select(*keys, *REPORT_COLUMNS, "rn", (F.col("rn") - F.col("_offset")).cast("bigint").alias("rn0"))
 

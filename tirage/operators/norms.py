@@ -230,7 +230,7 @@ def pick_breakdown(qty: str, pack: str) -> dict[str, Column]:
 def period_checks_of_line(checks: Column, issue_id: Column, beg: Column, end: Column) -> Column:
     """Check lines of the sack made in ``[beg, end)`` that name the line's issue."""
     in_period = F.filter(checks, lambda c: (c["checked_at"] >= beg) & (c["checked_at"] < end))
-    lines = F.flatten(F.transform(in_period, lambda c: c["lines"]))
+    lines = F.flatten(F.transform(in_period, lambda c: F.coalesce(c["lines"], F.array())))
     return F.filter(lines, lambda l: l["issue_id"] == issue_id)
 
 

@@ -60,7 +60,7 @@ def sales_quality(sales: DataFrame, outlets: DataFrame, titles: DataFrame, issue
 
 
 def _not_in_contents(contents, checks) -> F.Column:
-    lines = F.flatten(F.transform(F.coalesce(checks, F.array()), lambda c: c["lines"]))
+    lines = F.flatten(F.transform(F.coalesce(checks, F.array()), lambda c: F.coalesce(c["lines"], F.array())))
     return F.aggregate(
         lines, F.lit(0).cast("bigint"),
         lambda acc, l: acc + F.when(
