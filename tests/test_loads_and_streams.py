@@ -10,6 +10,7 @@ from tests.oracle import duck, frames_differ
 from tirage.config import ForecastParams
 from tirage.plans import forecast as fc
 from tirage.plans import forecast_sql, loads
+from tirage.plans import norms as nm
 from tirage.sinks import incremental as inc
 from tirage.sources import Tables
 from tirage.sources.schemas import OUTLET_SALES
@@ -138,3 +139,26 @@ def test_forecast_view_is_readable_from_another_session(spark, data_dir):
     back = other.table("global_temp.forecast_for_readers").toPandas()
     assert len(back) > 0
     assert not frames_differ(back, fc.replenishment_forecast(t).toPandas())
+
+
+def test_jobs_write_what_they_set_aside(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    fc.run_replenishment_forecast(spark, root, f"{scratch}/f")
+    nm.run_workload_norms(spark, root, f"{scratch}/n")
+    lines = loads.run_sack_lines_flatten(spark, root, f"{scratch}/s")
+    for name, expected in {
+        "f/quarantine": fc.run_forecast_quarantine(spark, root),
+        "f/unknown": fc.run_forecast_unknown_references(spark, root),
+        "n/unknown_lines": nm.run_unknown_sack_lines(spark, root),
+    }.items():
+        assert spark.read.parquet(f"{scratch}/{name}").count() == expected.count() > 0
+    known = {r.id for r in spark.read.parquet(f"{root}/dispatches.parquet").select("id").collect()}
+    unknown = spark.read.parquet(f"{scratch}/s/unknown_dispatch").count()
+    assert unknown == sum(r.dispatch_id not in known for r in lines.select("dispatch_id").collect()) > 0
+
+
+def test_small_region_ids_are_read_back_as_long(spark, scratch):
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "region_id long, name string")
+    loads.publish_forecast(table, f"{scratch}/p")
+    back = loads.read_back(spark, f"{scratch}/p", table.schema)
+    assert back.schema == table.schema and sorted(map(tuple, back.collect())) == [(1, "a"), (2, "b")]

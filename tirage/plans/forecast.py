@@ -17,7 +17,8 @@ from tirage.config import ForecastParams
 from tirage.functions.periods import Periods, forecast_periods
 from tirage.operators import forecast as op
 from tirage.operators.approx import approx_distinct
-from tirage.session import materialize
+from tirage.session import materialize, work_dir
+from tirage.sinks.writers import write_report
 from tirage.sources import Tables
 
 FORECAST_COLUMNS = ("region_id", "rn", "rn0", "zone", "outlet_name", "title_name", "price", "received",
@@ -342,8 +343,17 @@ def run_cap_assortment(spark: SparkSession, root: str) -> DataFrame:
     return op.cap_assortment(_run(spark, root).ranked)
 
 
-def run_replenishment_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).forecast
+def run_replenishment_forecast(spark: SparkSession, root: str, reports: str | None = None) -> DataFrame:
+    """The forecast; what it sets aside is written under ``reports`` (a new working folder if not given).
+
+    ``quarantine`` counts the sales rows with null keys per reason, and ``unknown``
+    has those whose outlet or title the catalogues do not know.
+    """
+    plan = _run(spark, root)
+    reports = reports or work_dir(spark, "forecast_reports")
+    write_report(plan.quarantine, f"{reports}/quarantine")
+    plan.unknown.write.mode("overwrite").parquet(f"{reports}/unknown")
+    return plan.forecast
 
 
 def run_forecast_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -56,9 +56,10 @@ def write_receipt_lines(lines: DataFrame, target: str) -> None:
 def publish_forecast(forecast: DataFrame, target: str) -> None:
     """Publish forecast rows partitioned by region, replacing only the regions present.
 
-    Each region's folder is swapped as a whole at commit, so readers see
-    either the old or the new rows of a region, and a rerun replaces the same
-    partitions again instead of adding rows.
+    Each region's folder is replaced as a whole at commit, and a rerun replaces
+    the same partitions again instead of adding rows. A reader that lists the
+    table during the commit can find a region missing for a moment, and a region
+    without rows keeps its old ones.
     """
     write_partitioned(forecast, target, ["region_id"])
 
@@ -70,23 +71,30 @@ def publish_forecast_view(forecast: DataFrame, name: str = "replenishment_foreca
 
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
-def run_sack_lines_flatten(spark: SparkSession, root: str) -> DataFrame:
+def run_sack_lines_flatten(spark: SparkSession, root: str, reports: str | None = None) -> DataFrame:
+    """The sack lines as loaded; those of unknown dispatches are also written to ``unknown_dispatch``
+    under ``reports`` (a new working folder if not given)."""
     target = work_dir(spark, "sack_lines")
-    write_sack_lines(sack_lines_load(Tables(spark, root)).lines, target)
-    return read_back(spark, target, SACK_LINE_COLUMNS)
+    reports = reports or work_dir(spark, "sack_line_reports")
+    load = sack_lines_load(Tables(spark, root))
+    write_sack_lines(load.lines, target)
+    load.unknown_dispatch.write.mode("overwrite").parquet(f"{reports}/unknown_dispatch")
+    return read_back(spark, target, load.lines.schema)
 
 
 def run_receipt_lines_flatten(spark: SparkSession, root: str) -> DataFrame:
     target = work_dir(spark, "receipt_lines")
-    write_receipt_lines(receipt_lines(Tables(spark, root).receipts), target)
-    return read_back(spark, target, RECEIPT_LINE_COLUMNS)
+    lines = receipt_lines(Tables(spark, root).receipts)
+    write_receipt_lines(lines, target)
+    return read_back(spark, target, lines.select(*RECEIPT_LINE_COLUMNS).schema)
 
 
 def run_publish_forecast(spark: SparkSession, root: str, target: str | None = None,
                          params: ForecastParams = ForecastParams(), regions=None) -> DataFrame:
     target = target or work_dir(spark, "forecast")
-    publish_forecast(replenishment_forecast(Tables(spark, root), params, regions), target)
-    return read_back(spark, target, FORECAST_COLUMNS)
+    forecast = replenishment_forecast(Tables(spark, root), params, regions)
+    publish_forecast(forecast, target)
+    return read_back(spark, target, forecast.select(*FORECAST_COLUMNS).schema)
 
 
 def run_sales_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -398,9 +398,15 @@ def run_workload_summary(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).report()
 
 
-def run_workload_norms(spark: SparkSession, root: str) -> DataFrame:
-    """The report for the standing period, written ordered to one file and read back."""
+def run_workload_norms(spark: SparkSession, root: str, reports: str | None = None) -> DataFrame:
+    """The report for the standing period, written ordered to one file and read back.
+
+    Sack lines whose issue or dispatch is unknown are written to ``unknown_lines``
+    under ``reports`` (a new working folder if not given).
+    """
     target = work_dir(spark, "workload_norms")
+    reports = reports or work_dir(spark, "workload_reports")
+    unknown_sack_lines(Tables(spark, root)).write.mode("overwrite").parquet(f"{reports}/unknown_lines")
     write_report(_run(spark, root).report(), target)
     return spark.read.parquet(target)
 

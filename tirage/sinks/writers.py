@@ -2,7 +2,7 @@
 
 Every writer takes the target folder as an argument. Replacing writes use
 dynamic partition overwrite, so only the partitions present in the new data
-are replaced; each partition is swapped as a whole when the job commits.
+are replaced, each as a whole, when the job commits.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_partitioned(df: DataFrame, target: str, partition_cols, replace: bool = True) -> None:
@@ -28,9 +29,9 @@ def write_partitioned(df: DataFrame, target: str, partition_cols, replace: bool
     writer.parquet(target)
 
 
-def read_back(spark: SparkSession, target: str, columns) -> DataFrame:
-    """Read a written table and restore the column order of the writer."""
-    return spark.read.parquet(target).select(*columns)
+def read_back(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """Read a written table with the writer's column order and types, also of partition columns."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
 def write_counts(counts: DataFrame, target: str, run_at: dt.datetime | None = None) -> DataFrame:
