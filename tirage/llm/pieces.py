@@ -246,7 +246,8 @@ def encode_texts(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return encoder.encode(texts.to_pylist())
 
-    return docs.withColumn("pieces", encode("text"))
+    # Else Spark would repeat the encoding inside every later expression that uses the column.
+    return docs.withColumn("pieces", encode.asNondeterministic()("text"))
 
 
 def decode_pieces(encoded: DataFrame, encoder: PieceEncoder) -> DataFrame:
