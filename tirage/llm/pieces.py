@@ -8,6 +8,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from tirage.llm.corpus import corpus_table
 SPACE = "▁"         # stands for a blank in pieces
 FIRST_BYTE = 0xF0000     # private code points that stand for single bytes
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CHARS_AT_ONCE = 1 << 21
-MOST_CHUNKS = 1 << 20  # encoded ones that are remembered
+BYTES_AT_ONCE = 1 << 20
+MOST_CHUNKS = 1 << 18  # encoded ones that are remembered
 START, UNREACHED = -1, -2
+MOST_PAIRS = 1 << 20   # judged ones that are remembered
 RECENT_PAIRS = 1 << 21
 
 
@@ -83,23 +85,23 @@ class PieceEncoder:
         self.unknown = f"[^{known}]"
         self._forget()
         self.fits: dict[int, bool] = {}
-        # The pairs seen last, by a part of their number, so that most need no look-up one by one.
-        self.recent = np.full(RECENT_PAIRS, -1, dtype=np.int64)
-        self.recent_fit = np.zeros(RECENT_PAIRS, dtype=bool)
+        self.recent = self.recent_fit = None  # made where they are used, so that they don't travel to the tasks
 
-    def encode(self, texts: list[str | None]) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Piece ids of each text; null for a null text."""
         parts, start, size = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text or "")
-            if size >= CHARS_AT_ONCE or end == len(texts):
-                parts.append(self._encode(texts[start:end]))
+        for end, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist(), 1):
+            size += length
+            if size >= BYTES_AT_ONCE or end == len(texts):
+                parts.append(self._encode(texts[start:end].to_pylist()))
                 start, size = end, 0
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: list[str | None]) -> pa.Array:
         if len(self.chunks) > MOST_CHUNKS:
             self._forget()
+        if len(self.fits) > MOST_PAIRS:
+            self.fits = {}
         order, ends = [np.zeros(0, dtype=np.int64)], np.zeros(len(texts) + 1, dtype=np.int64)
         chunks, old = self.chunks, len(self.chunks)
         for i, text in enumerate(texts):
@@ -197,6 +199,10 @@ class PieceEncoder:
         return last
 
     def _fit_all(self, pairs: np.ndarray) -> np.ndarray:
+        if self.recent is None:
+            # The pairs seen last, by a part of their number, so that most need no look-up one by one.
+            self.recent = np.full(RECENT_PAIRS, -1, dtype=np.int64)
+            self.recent_fit = np.zeros(RECENT_PAIRS, dtype=bool)
         slots = (pairs * 0x9E3779B1 >> 12) % RECENT_PAIRS
         new = np.flatnonzero(self.recent[slots] != pairs)
         fit = self.recent_fit[slots]
@@ -244,7 +250,7 @@ def encode_texts(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return encoder.encode(texts.to_pylist())
+        return encoder.encode(texts)
 
     # Else Spark would repeat the encoding inside every later expression that uses the column.
     return docs.withColumn("pieces", encode.asNondeterministic()("text"))
