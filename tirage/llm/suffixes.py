@@ -96,13 +96,13 @@ def _common(one: str, other: str) -> str:
     return both[:max(0, both.rfind(" "), both.rfind("\n"))]
 
 
-def _extended(here: pd.DataFrame) -> pd.DataFrame:
-    """Characters and whole words by which two matching texts reach further left and right."""
+def _reach(here: pd.Series, first: pd.Series, backwards: pd.Series) -> pd.DataFrame:
+    """Characters and whole words over which two texts agree, from their start or backwards from their end."""
     rows = []
-    for a, b, c, d in zip(here["before"], here["first_before"], here["after"], here["first_after"], strict=True):
-        left, right = _common(a[::-1], b[::-1]), _common(c, d)
-        rows.append((len(left), len(right), len(WORD.findall(left)) + len(WORD.findall(right))))
-    return pd.DataFrame(rows, columns=["left", "right", "words"])
+    for one, other, back in zip(here, first, backwards, strict=True):
+        both = _common(one[::-1], other[::-1]) if back else _common(one, other)
+        rows.append((len(both), len(WORD.findall(both))))
+    return pd.DataFrame(rows, columns=["chars", "words"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -128,7 +128,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     shared = materialize(suffixes.groupBy("key").agg(
         F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"))
     hits = suffixes.join(shared, "key").where("doc_id <> first.doc_id OR word <> first.word").selectExpr(
-        "doc_id", "word", "first.doc_id AS first_doc_id", "word - first.word AS shift").distinct()
+        "doc_id", "word", "first.doc_id AS first_doc_id", "word - first.word AS shift")
     same = "PARTITION BY doc_id, first_doc_id, shift ORDER BY word"
     runs = materialize(
         hits.selectExpr("*", f"coalesce(word - lag(word) OVER ({same}) > {PREFIX_WORDS}, true) AS new")
@@ -136,25 +136,30 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         .groupBy("doc_id", "first_doc_id", "shift", "run")
         .agg(F.min("word").alias("begin"), (F.max("word") + PREFIX_WORDS).alias("end")).drop("run"))
 
-    ends = {"before": ("doc_id", "begin", False), "first_before": ("first_doc_id", "begin - shift", False),
-            "after": ("doc_id", "end", True), "first_after": ("first_doc_id", "end - shift", True)}
+    ends = {"begin": False, "end": True}
     asked = runs.select(F.explode(F.array(*(F.struct(
         F.col(doc).alias("doc_id"), F.expr(word).alias("word"), F.lit(after).alias("after"))
-        for doc, word, after in ends.values()))).alias("x")).select("x.*")
+        for end, after in ends.items() for doc, word in (("doc_id", end), ("first_doc_id", f"{end} - shift"))
+    ))).alias("x")).select("x.*")
     by_doc = asked.groupBy("doc_id").agg(F.collect_set(F.struct("word", "after")).alias("asked"))
-    around = materialize(docs.where("text <> ''").join(by_doc, "doc_id").mapInPandas(
+    # Dealt by document like the places asked for, so the texts move once.
+    texts = docs.where("text <> ''").groupBy("doc_id").agg(F.max("text").alias("text"))
+    around = materialize(texts.join(by_doc, "doc_id").mapInPandas(
         lambda batches: _text_around(batches, least_words - PREFIX_WORDS),
-        "doc_id long, word int, after boolean, place int, around string").dropDuplicates(["doc_id", "word", "after"]))
-    for name, (doc, word, after) in ends.items():
-        part = around.where(F.col("after") == after).select(
-            F.col("doc_id").alias("d"), F.col("word").alias("w"), F.col("place").alias(f"{name}_place"),
-            F.col("around").alias(name))
-        runs = runs.join(part, (F.col(doc) == F.col("d")) & (F.expr(word) == F.col("w"))).drop("d", "w")
-
-    extended = F.pandas_udf(_extended, "left int, right int, words int")
-    matches = runs.withColumn("more", extended(F.struct(*ends))).where(
-        F.expr("end - begin + more.words") >= least_words).selectExpr(
-        "doc_id", "first_doc_id", "before_place - more.left AS start", "after_place + more.right AS end")
+        "doc_id long, word int, after boolean, place int, around string"))
+
+    reach = F.pandas_udf(_reach, "chars int, words int")
+    for end, after in ends.items():
+        part = around.where(F.col("after") == after)
+        here = part.selectExpr("doc_id", f"word AS {end}", f"place AS {end}_place", "around AS here")
+        first = part.selectExpr("doc_id AS first_doc_id", "word AS first_word", "around AS first")
+        # The texts are compared at once, so that no later join has to carry them.
+        runs = (runs.join(here, ["doc_id", end]).withColumn("first_word", F.expr(f"{end} - shift"))
+                .join(first, ["first_doc_id", "first_word"])
+                .withColumn(f"{end}_more", reach("here", "first", F.lit(not after)))
+                .drop("here", "first", "first_word"))
+    matches = runs.where(F.expr("end - begin + begin_more.words + end_more.words") >= least_words).selectExpr(
+        "doc_id", "first_doc_id", "begin_place - begin_more.chars AS start", "end_place + end_more.chars AS end")
     earlier = "PARTITION BY doc_id ORDER BY start, end"
     return (matches.selectExpr(
         "*", f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached")
