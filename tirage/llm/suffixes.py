@@ -112,7 +112,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     ``first_doc_id``, the smallest document with a part of it. First is what has the
     smallest ``doc_id``, then place, so the first occurrence itself is not returned.
     Null, empty and short texts have none; rows that repeat a ``doc_id`` count as one
-    document, and other columns are ignored.
+    document and must have the same text; other columns are ignored.
 
     Only suffixes at minimisers are kept: the places whose next words hash lowest in
     some window. Sorted by these words, equal ones are neighbours and are compared
