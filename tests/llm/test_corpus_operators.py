@@ -138,6 +138,16 @@ def test_benchmark_items_also_with_changed_words(spark):
     assert decontamination.contaminated(docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_at_the_start_of_later_documents(spark):
+    item = prose(40, 17)
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    # Each text is one word longer than a multiple of four, so the starts take all places between windows.
+    texts = [f"{item} {prose(41 + i, 40)}" for i in range(8)]
+    found = decontamination.contaminated(docs(spark, texts).coalesce(1), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in found) == [(i, 0, 1.0) for i in range(8)]
+    assert all(0 <= r.word < 4 for r in found)
+
+
 @pytest.mark.parametrize("k", [3, 50])
 def test_top_k_equals_brute_force(spark, k):
     pick = random.Random(4)

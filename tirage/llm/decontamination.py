@@ -216,14 +216,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     if number == done and place < until:
                         continue
                     done, until = number, place + WINDOW
-                    doc = int(np.searchsorted(starts, place, side="right")) - 1
+                    # A window that begins in the gap belongs to the document after it.
+                    doc = int(np.searchsorted(starts, place + WINDOW - 1, side="right")) - 1
                     begin = max(int(starts[doc]), place - len(item.words))
                     end = int(starts[doc + 1]) if doc + 1 < len(starts) else len(words)
                     around = words[begin:min(end, place + 2 * WINDOW + len(item.words))].tolist()
                     share = common_words(masks[number][0], len(item.words), around) / len(item.words)
                     if share >= OVERLAP and common_words(
                             masks[number][1], len(item.answer), around) >= OVERLAP * len(item.answer):
-                        rows.append((ids[doc], item.item_id, share, place - int(starts[doc])))
+                        rows.append((ids[doc], item.item_id, share, max(0, place - int(starts[doc]))))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap", "word"])
 
     found = docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(search, schema)
