@@ -148,6 +148,20 @@ def test_short_benchmark_items_at_the_start_of_later_documents(spark):
     assert all(0 <= r.word < 4 for r in found)
 
 
+def test_benchmark_items_with_as_many_changed_words_as_allowed(spark):
+    items, texts = [], []
+    for size in range(16, 28):
+        words = prose(60 + size, size).split()
+        items.append(" ".join(words))
+        changed = size * 3 // 10
+        middle = (size - changed) // 2
+        words[middle:middle + changed] = ["oak"] * changed
+        texts += [" ".join(["pine"] * before + words + ["pine"] * 40) for before in range(40, 44)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(docs(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 4) for i in range(len(texts))]
+
+
 @pytest.mark.parametrize("k", [3, 50])
 def test_top_k_equals_brute_force(spark, k):
     pick = random.Random(4)

@@ -1,4 +1,4 @@
-"""Benchmark items quoted or paraphrased in documents, found by latent semantic search."""
+"""Benchmark items quoted in documents, also with changed words, found by the words they share."""
 
 from __future__ import annotations
 
@@ -15,17 +15,14 @@ from pyspark.sql import functions as F
 
 from tirage.llm.corpus import corpus_table
 
-PASSAGE = 32      # words of a passage in the decomposition
 WINDOW = 16       # words compared at once in the search
-STRIDE = 4        # between the windows of a document; an item has one at every second word
-RANK = 64         # dimensions of the latent space
-COSINE = 0.8      # of a window and an item's, to be a candidate
-KNOWN_WORDS = 13  # in a window at least that some item has
-SHARED_WORDS = 10  # of a candidate's window that the item has anywhere
+STRIDE = 4        # between the windows of a document
+GAP = 2 * WINDOW  # unknown words between documents, so that no window has words of two
 OVERLAP = 0.7     # of an item's words, and of its answer's, found in order
 MOST_CHARS = 1 << 26  # of all items: they are held in the memory of every task
 WORDS_AT_ONCE = 1 << 19
-COMMON = 512      # words that items have most often, counted in a dense matrix
+WINDOWS_AT_ONCE = 1 << 12
+TABLE_CELLS = 1 << 23  # of the table that tells which of some items have a word
 NO_WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -59,9 +56,9 @@ class Benchmark:
     def read(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         """Ids of some documents, the numbers of all their words in a row, and where each begins.
 
-        Unknown words, as many as a passage has, stand between documents.
+        Unknown words stand between documents.
         """
-        gap = np.zeros(PASSAGE, dtype=np.int32)
+        gap = np.zeros(GAP, dtype=np.int32)
         for batch in batches:
             ids, parts, starts, size = [], [], [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -69,7 +66,7 @@ class Benchmark:
                 ids.append(doc_id)
                 starts.append(size)
                 parts += [np.fromiter(map(self.numbers.get, words, repeat(0)), np.int32, len(words)), gap]
-                size += len(words) + PASSAGE
+                size += len(words) + GAP
                 if size >= WORDS_AT_ONCE:
                     yield ids, np.concatenate(parts), np.array(starts)
                     ids, parts, starts, size = [], [], [], 0
@@ -85,62 +82,24 @@ def load_benchmark(benchmark: DataFrame) -> Benchmark:
     return Benchmark(sorted(items.collect()))
 
 
-def latent_words(docs: DataFrame, known: Benchmark, rank: int = RANK) -> np.ndarray:
-    """Word vectors from a randomised singular value decomposition of all passages.
+def surely_shared(size: int) -> int:
+    """Words that some window is sure to share with an item of ``size`` words, however the changed ones lie.
 
-    The matrix has a line per passage of ``docs`` and the TF-IDF weight of every
-    benchmark word in it. One pass multiplies its Gram matrix with random signs, a
-    sum that tasks pre-aggregate; the leading right singular vectors follow from
-    this sketch, which is as small as the benchmark's vocabulary. The sums are of
-    whole numbers, so the result doesn't depend on their order.
+    An item counts if OVERLAP of its words are left. For each place between two windows at
+    which it can start, this fits in as many words as possible with at most so many in any
+    window; the first limit that lets enough of them in is what the fullest window has.
     """
-    signs = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), (known.size, rank))
-    signs[0] = 0
-    common = min(COMMON, known.size)
-    names = [f"y{i}" for i in range(rank)]
-
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((known.size, rank + 1))
-        for ids, words, _ in known.read(batches):
-            passages = words[:len(words) // PASSAGE * PASSAGE].reshape(-1, PASSAGE)
-            sums = np.einsum("pwr->pr", signs[passages])
-            line, column = np.nonzero(passages)
-            word = passages[line, column]
-            often = word < common
-            counts = np.bincount(line[often] * common + word[often], minlength=len(passages) * common).reshape(
-                -1, common).astype(np.float32)
-            total[:common, :rank] += counts.T @ sums
-            total[:common, rank] += np.count_nonzero(counts, axis=0)
-            word, line = word[~often], line[~often]
-            if len(word):
-                order = np.argsort(word, kind="stable")
-                word, line = word[order], line[order]
-                firsts = np.flatnonzero(np.diff(word, prepend=-1))
-                total[word[firsts], :rank] += np.add.reduceat(sums[line], firsts, axis=0)
-                new = (np.diff(word, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
-                total[:, rank] += np.bincount(word[new], minlength=known.size)
-            total[0, rank] += len(passages)
-        seen = np.flatnonzero(total[:, rank])
-        yield pd.DataFrame(total[seen], columns=[*names, "n"]).assign(word=seen)
-
-    schema = ", ".join(f"{n} double" for n in [*names, "n"]) + ", word int"
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(sketch, schema).groupBy("word").agg(
-        *(F.sum(n).alias(n) for n in [*names, "n"])).toPandas()
-    product, counts = np.zeros((known.size, rank)), np.zeros(known.size)
-    product[rows["word"]], counts[rows["word"]] = rows[names].to_numpy(), rows["n"]
-    passages, counts[0] = counts[0], 0
-    rarity = np.log((passages + 1) / (counts + 1)) + 1
-    rarity[0] = 0
-    core = signs.T.astype(float) @ product
-    core = (core + core.T) / 2 + np.eye(rank) * max(np.trace(core) * 1e-9, 1e-9)
-    values, vectors = np.linalg.eigh(core)
-    root = vectors / np.sqrt(np.maximum(values, values.max() * 1e-9))
-    directions = np.linalg.svd(rarity[:, None] * product @ root, full_matrices=False)[0]
-    return (rarity[:, None] * directions).astype(np.float32)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    left = next(n for n in range(size + 1) if n / size >= OVERLAP)
+    for most in range(1, WINDOW + 1):
+        for start in range(STRIDE):
+            places: list[int] = []
+            for place in range(start, start + size):
+                last_window = (place // STRIDE + 1) * STRIDE - WINDOW
+                if sum(p >= last_window for p in places) < most:
+                    places.append(place)
+            if len(places) >= left:
+                return most
+    return WINDOW
 
 
 def common_words(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -159,15 +118,26 @@ def _masks(words: list[int]) -> dict[int, int]:
     return masks
 
 
+def _blocks(items: list[Item]) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) of items whose table of words is small enough to be held at once."""
+    first, words = 0, 0
+    for i, item in enumerate(items):
+        words += len(item.words)
+        if i > first and (i + 1 - first) * words > TABLE_CELLS:
+            yield first, i
+            first, words = i, len(item.words)
+    yield first, len(items)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents contain, also with some words changed.
 
     Returns ``doc_id``, ``item_id``, ``overlap`` (the share of the item's words found
-    in order) and ``word`` (about where, from 0), one row for each pair. Every window
-    of a document is compared with every item's by cosine in the latent space; a
-    candidate counts if enough of the item's words, and of its last sentence, which
-    holds the answer, stand there in order. An item under one window long is compared
-    as a whole.
+    in order) and ``word`` (about where, from 0), one row for each pair. The words that
+    every window of a document shares with every item are counted. Where they are as many
+    as an item with the most changes allowed is sure to leave in some window, the item
+    counts if enough of its words, and of its last sentence, which holds the answer,
+    stand there in order.
 
     Null and empty texts on either side match nothing; of rows that repeat an id the
     best match counts; other columns are ignored.
@@ -176,55 +146,51 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, overlap double, word int"
     if not known.items:
         return docs.sparkSession.createDataFrame([], schema)
-    vectors = latent_words(docs, known)
-    # Items under a window long need fewer known words around them, so they are searched for apart.
-    groups = []
-    for short in (False, True):
-        owners, windows = [], []
-        for number, item in enumerate(known.items):
-            if (len(item.words) < WINDOW) == short:
-                for start in range(0, max(len(item.words) - WINDOW, 0) + 1, 2):
-                    owners.append(number)
-                    windows.append(vectors[item.words[start:start + WINDOW]].sum(axis=0))
-        if owners:
-            least = min(len(known.items[i].words) for i in owners)
-            needed = min(KNOWN_WORDS, int(np.ceil(OVERLAP * least)))
-            groups.append((needed, np.array(owners), _unit(np.array(windows)).T.copy()))
-
-    sizes = np.array([len(x.words) for x in known.items])
+    sure = [0, *(surely_shared(n) for n in range(1, 2 * WINDOW))]
+    # A longer item has a part of one to two windows with as large a share of its words left.
+    needed = np.array([sure[n] if n < WINDOW else min(sure[WINDOW:]) for n in (len(x.words) for x in known.items)], np.uint8)
+    blocks = list(_blocks(known.items))
+
+    def candidates(words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Items, in order, and the windows that share enough words with them."""
+        for first, last in blocks:
+            numbers = np.unique(np.concatenate([x.words for x in known.items[first:last]]))
+            rows = np.zeros(known.size, dtype=np.int32)
+            rows[numbers] = np.arange(1, len(numbers) + 1)
+            table = np.zeros((len(numbers) + 1, last - first), dtype=np.uint8)
+            for i, item in enumerate(known.items[first:last]):
+                table[rows[item.words], i] = 1
+            found = []
+            for start in range(0, len(words) - WINDOW + 1, WINDOWS_AT_ONCE * STRIDE):
+                some = rows[words[start:start + (WINDOWS_AT_ONCE - 1) * STRIDE + WINDOW]]
+                some = some[:len(some) // STRIDE * STRIDE].reshape(-1, STRIDE)
+                shared = sum(table[some[:, i]] for i in range(STRIDE))
+                windows = len(some) - WINDOW // STRIDE + 1
+                shared = sum(shared[i:i + windows] for i in range(WINDOW // STRIDE))
+                line, column = np.nonzero(shared >= needed[first:last])
+                found.append(np.stack([column + first, line * STRIDE + start]))
+            pairs = np.concatenate(found, axis=1)
+            yield from pairs[:, np.lexsort(pairs[::-1])].T.tolist()
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         masks = [(_masks(x.words), _masks(x.answer)) for x in known.items]
-        held = np.unique(np.concatenate([np.array(x.words) + i * known.size for i, x in enumerate(known.items)]))
         for ids, words, starts in known.read(batches):
             rows = []
-            counts = np.concatenate([[0], np.cumsum(words > 0)])
-            every = np.arange(0, len(words) - WINDOW + 1, STRIDE)
-            found = counts[every + WINDOW] - counts[every]
-            for some, owners, windows in (
-                    (some, owners, windows) for needed, owners, windows in groups
-                    for some in np.split(every[found >= needed], range(4096, int((found >= needed).sum()), 4096))):
-                near = np.einsum("pwr->pr", vectors[words[some[:, None] + np.arange(WINDOW)]])
-                line, column = np.nonzero(_unit(near) @ windows >= COSINE)
-                asked = owners[column, None] * known.size + words[some[line, None] + np.arange(WINDOW)]
-                enough = (held[np.minimum(np.searchsorted(held, asked), len(held) - 1)] == asked).sum(axis=1)
-                enough = enough >= np.minimum(SHARED_WORDS, np.ceil(OVERLAP * sizes[owners[column]]))
-                pairs = np.unique(np.stack([owners[column], some[line]])[:, enough], axis=1)
-                done, until = -1, -1
-                for number, place in pairs.T.tolist():
-                    item = known.items[number]
-                    if number == done and place < until:
-                        continue
-                    done, until = number, place + WINDOW
-                    # A window that begins in the gap belongs to the document after it.
-                    doc = int(np.searchsorted(starts, place + WINDOW - 1, side="right")) - 1
-                    begin = max(int(starts[doc]), place - len(item.words))
-                    end = int(starts[doc + 1]) if doc + 1 < len(starts) else len(words)
-                    around = words[begin:min(end, place + 2 * WINDOW + len(item.words))].tolist()
-                    share = common_words(masks[number][0], len(item.words), around) / len(item.words)
-                    if share >= OVERLAP and common_words(
-                            masks[number][1], len(item.answer), around) >= OVERLAP * len(item.answer):
-                        rows.append((ids[doc], item.item_id, share, max(0, place - int(starts[doc]))))
+            done, until = -1, -1
+            for number, place in candidates(words):
+                item = known.items[number]
+                if number == done and place < until:
+                    continue
+                done, until = number, place + WINDOW
+                # A window that begins in the gap belongs to the document after it.
+                doc = int(np.searchsorted(starts, place + WINDOW - 1, side="right")) - 1
+                begin = max(int(starts[doc]), place - len(item.words))
+                end = int(starts[doc + 1]) if doc + 1 < len(starts) else len(words)
+                around = words[begin:min(end, place + 2 * WINDOW + len(item.words))].tolist()
+                share = common_words(masks[number][0], len(item.words), around) / len(item.words)
+                if share >= OVERLAP and common_words(
+                        masks[number][1], len(item.answer), around) >= OVERLAP * len(item.answer):
+                    rows.append((ids[doc], item.item_id, share, max(0, place - int(starts[doc]))))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap", "word"])
 
     found = docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(search, schema)
