@@ -127,6 +127,14 @@ def test_repeated_passages_and_sentences(spark):
     assert suffixes.repeated_passages(docs(spark, [])).count() == 0
 
 
+def test_passages_whose_middle_an_earlier_document_has(spark):
+    line, before, after = prose(30, 36), prose(31, 12), prose(32, 12)
+    passage = f"{before} {line} {after}"
+    texts = [f"{prose(33, 40)} {line} {prose(34, 40)}", f"é {passage} {prose(35, 40)}", f"{prose(36, 9)} {passage} {prose(37, 9)}"]
+    found = suffixes.repeated_passages(docs(spark, texts)).collect()
+    assert [(r.doc_id, texts[2][r.start:r.end], r.first_doc_id) for r in found] == [(2, passage, 1)]
+
+
 def test_benchmark_items_also_with_changed_words(spark):
     items = [prose(20, 36), prose(21, 12), None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +15,6 @@ from tirage.session import materialize
 WINDOW = 16       # one suffix at least is kept of so many words in a row
 PREFIX_WORDS = 32  # words over which suffixes are compared first
 LEAST_WORDS = 50  # in a passage
-WORD = re.compile(r"[^ \t\n\r\f\v]+")
 BLANKS = bytes.maketrans(b"\t\n\r\f\v", b"     ")
 BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -36,27 +33,40 @@ class SuffixPicker:
                 factors[0] = 1
                 setattr(self, name, np.cumprod(factors, dtype=np.uint64))
 
-    def pick(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of the kept suffixes and the hash of each one's first words."""
+    def _hashes(self, text: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text's bytes, where each run of ``size`` words starts and ends in them, and its hash."""
         data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(BLANKS), dtype=np.uint8)
         self._grow(len(data) + 1)
         edges = np.flatnonzero(np.diff(np.concatenate([[True], data == 32, [True]]).astype(np.int8)))
-        starts, ends = edges[::2], edges[1::2]
-        count = len(starts) - PREFIX_WORDS + 1
-        if count <= 0:
-            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        begins, ends = edges[::2][:max(0, len(edges) // 2 - size + 1)], edges[1::2][size - 1:]
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data + np.uint64(1)) * self.powers[:len(data)], out=sums[1:])
-        begins = starts[:count]
-        hashes = (sums[ends[PREFIX_WORDS - 1:]] - sums[begins]) * self.inverses[begins]
+        hashes = (sums[ends] - sums[begins]) * self.inverses[begins]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(29)
-        window = min(WINDOW, count)
+        return data, begins, ends, hashes ^ hashes >> np.uint64(29)
+
+    def pick(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of the kept suffixes and the hash of each one's first words."""
+        hashes = self._hashes(text, PREFIX_WORDS)[-1]
+        if not len(hashes):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        window = min(WINDOW, len(hashes))
         lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).min(axis=1)
         around = np.concatenate([np.zeros(window - 1, np.uint64), lowest, np.zeros(window - 1, np.uint64)])
         kept = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, window).max(axis=1) == hashes)
         return kept, hashes[kept].view(np.int64)
 
+    def passages(self, text: str, suffixes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and last (exclusive) character and hash of the runs of ``size`` words that may hold a kept suffix first.
+
+        Of the first WINDOW words of any run, one at least starts a kept suffix.
+        """
+        data, begins, ends, hashes = self._hashes(text, size)
+        near = np.unique(suffixes[:, None] - np.arange(WINDOW))
+        near = near[(near >= 0) & (near < len(hashes))]
+        chars = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+        return chars[begins[near]], chars[ends[near]], hashes[near].view(np.int64)
+
 
 def sparse_suffixes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``word`` and ``key`` of the suffixes kept of every text."""
@@ -72,39 +82,6 @@ def sparse_suffixes(docs: DataFrame) -> DataFrame:
     return docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(pick, "doc_id long, word int, key long")
 
 
-def _text_around(batches: Iterator[pd.DataFrame], words_around: int) -> Iterator[pd.DataFrame]:
-    """The text before a word or, if ``after``, behind the word before it, and its place."""
-    for batch in batches:
-        rows = []
-        for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"], strict=True):
-            words = [m.span() for m in WORD.finditer(text)]
-            for word, after in ((x["word"], x["after"]) for x in asked):
-                if after and 0 < word <= len(words):
-                    place = words[word - 1][1]
-                    rows.append((doc_id, word, after, place, text[place:words[min(len(words), word + words_around) - 1][1]]))
-                elif not after and word < len(words):
-                    place = words[word][0]
-                    rows.append((doc_id, word, after, place, text[words[max(0, word - words_around)][0]:place]))
-        yield pd.DataFrame(rows, columns=["doc_id", "word", "after", "place", "around"])
-
-
-def _common(one: str, other: str) -> str:
-    """What two texts begin with alike, in whole words."""
-    both = os.path.commonprefix([one, other])
-    if all(x[len(both):len(both) + 1] in ("", " ", "\n") for x in (one, other)):
-        return both
-    return both[:max(0, both.rfind(" "), both.rfind("\n"))]
-
-
-def _reach(here: pd.Series, first: pd.Series, backwards: pd.Series) -> pd.DataFrame:
-    """Characters and whole words over which two texts agree, from their start or backwards from their end."""
-    rows = []
-    for one, other, back in zip(here, first, backwards, strict=True):
-        both = _common(one[::-1], other[::-1]) if back else _common(one, other)
-        rows.append((len(both), len(WORD.findall(both))))
-    return pd.DataFrame(rows, columns=["chars", "words"])
-
-
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of ``least_words`` or more words that occur earlier in the corpus.
 
@@ -115,51 +92,34 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     document and must have the same text; other columns are ignored.
 
     Only suffixes at minimisers are kept: the places whose next words hash lowest in
-    some window. Sorted by these words, equal ones are neighbours and are compared
-    with the first of their run; runs are pre-aggregated and joined back, so a long
-    one is split over tasks. Neighbouring matches with the same shift are one match,
-    whose two ends are then extended through the text around them, far enough to
-    tell whether it has ``least_words``.
+    some window. Sorted by these words, equal ones are neighbours, and every repeated
+    passage has one near its start. Around these, all runs of ``least_words`` words are
+    compared with each other, not only with the first that has the suffix, which may
+    share less. Equal ones are pre-aggregated and joined back, so that many are split
+    over tasks; those that overlap make one passage.
     """
     if least_words < WINDOW + PREFIX_WORDS:
         raise ValueError(f"least_words must be {WINDOW + PREFIX_WORDS} or more")
     docs = docs.select("doc_id", "text")
     suffixes = sparse_suffixes(docs)
-    shared = materialize(suffixes.groupBy("key").agg(
-        F.min(F.struct("doc_id", "word")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first"))
-    hits = suffixes.join(shared, "key").where("doc_id <> first.doc_id OR word <> first.word").selectExpr(
-        "doc_id", "word", "first.doc_id AS first_doc_id", "word - first.word AS shift")
-    same = "PARTITION BY doc_id, first_doc_id, shift ORDER BY word"
-    runs = materialize(
-        hits.selectExpr("*", f"coalesce(word - lag(word) OVER ({same}) > {PREFIX_WORDS}, true) AS new")
-        .selectExpr("*", f"count_if(new) OVER ({same} ROWS UNBOUNDED PRECEDING) AS run")
-        .groupBy("doc_id", "first_doc_id", "shift", "run")
-        .agg(F.min("word").alias("begin"), (F.max("word") + PREFIX_WORDS).alias("end")).drop("run"))
-
-    ends = {"begin": False, "end": True}
-    asked = runs.select(F.explode(F.array(*(F.struct(
-        F.col(doc).alias("doc_id"), F.expr(word).alias("word"), F.lit(after).alias("after"))
-        for end, after in ends.items() for doc, word in (("doc_id", end), ("first_doc_id", f"{end} - shift"))
-    ))).alias("x")).select("x.*")
-    by_doc = asked.groupBy("doc_id").agg(F.collect_set(F.struct("word", "after")).alias("asked"))
-    # Dealt by document like the places asked for, so the texts move once.
+    shared = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    by_doc = suffixes.join(shared, "key").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        picker = SuffixPicker()
+        for batch in batches:
+            found = [picker.passages(text, np.asarray(words), least_words)
+                     for text, words in zip(batch["text"], batch["words"], strict=True)]
+            if found:
+                start, end, key = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x, _, _ in found]),
+                                    "start": start, "end": end, "key": key})
+
     texts = docs.where("text <> ''").groupBy("doc_id").agg(F.max("text").alias("text"))
-    around = materialize(texts.join(by_doc, "doc_id").mapInPandas(
-        lambda batches: _text_around(batches, least_words - PREFIX_WORDS),
-        "doc_id long, word int, after boolean, place int, around string"))
-
-    reach = F.pandas_udf(_reach, "chars int, words int")
-    for end, after in ends.items():
-        part = around.where(F.col("after") == after)
-        here = part.selectExpr("doc_id", f"word AS {end}", f"place AS {end}_place", "around AS here")
-        first = part.selectExpr("doc_id AS first_doc_id", "word AS first_word", "around AS first")
-        # The texts are compared at once, so that no later join has to carry them.
-        runs = (runs.join(here, ["doc_id", end]).withColumn("first_word", F.expr(f"{end} - shift"))
-                .join(first, ["first_doc_id", "first_word"])
-                .withColumn(f"{end}_more", reach("here", "first", F.lit(not after)))
-                .drop("here", "first", "first_word"))
-    matches = runs.where(F.expr("end - begin + begin_more.words + end_more.words") >= least_words).selectExpr(
-        "doc_id", "first_doc_id", "begin_place - begin_more.chars AS start", "end_place + end_more.chars AS end")
+    passages = materialize(texts.join(by_doc, "doc_id").mapInPandas(cut, "doc_id long, start int, end int, key long"))
+    first = passages.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    matches = passages.join(first.where("n > 1").select("key", "first"), "key").where(
+        "doc_id <> first.doc_id OR start <> first.start").selectExpr("doc_id", "start", "end", "first.doc_id AS first_doc_id")
     earlier = "PARTITION BY doc_id ORDER BY start, end"
     return (matches.selectExpr(
         "*", f"max(end) OVER ({earlier} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached")
