@@ -127,6 +127,13 @@ def test_repeated_passages_and_sentences(spark):
     assert suffixes.repeated_passages(docs(spark, [])).count() == 0
 
 
+def test_repeated_sentences_in_passages_of_two(spark):
+    passage = f"{prose(45, 29).replace('.', '')}. {prose(46, 29).replace('.', '')}."
+    table = docs(spark, [f"{prose(47, 12)} {passage} {prose(48, 12)}", f"{prose(49, 12)} {passage} {prose(50, 12)}"])
+    found = sentence_spans.remove_sentences(table, sentence_spans.repeated_sentences(table)).collect()
+    assert [(r.doc_id, r.text, r.first_docs) for r in found] == [(1, f"{prose(49, 12)} {prose(50, 12)}", [0])]
+
+
 def test_passages_whose_middle_an_earlier_document_has(spark):
     line, before, after = prose(30, 36), prose(31, 12), prose(32, 12)
     passage = f"{before} {line} {after}"

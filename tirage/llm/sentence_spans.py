@@ -15,7 +15,7 @@ from tirage.llm.corpus import corpus_table
 from tirage.session import materialize
 
 SENTENCE_END = re.compile(r"[.!?。！？]\s+|\n\s*")
-SENTENCES = 3     # in a span at least
+SENTENCES = 2     # in a span at least
 LEAST_CHARS = 40  # in a span; shorter ones repeat by chance
 
 
