@@ -99,6 +99,13 @@ def test_secrets_spans_and_redaction(spark):
     assert secret_scan.trigram_query("[0-9a-f]+") == []
 
 
+def test_secrets_in_a_row_without_an_id(spark):
+    # The credential is made up for the test.
+    table = spark.createDataFrame([(None, "AKIA" + "A1" * 8), (1, "nothing")], "doc_id long, text string")
+    clean = secret_scan.redact(secret_scan.find_secrets(table)).collect()
+    assert {r.doc_id: r.text for r in clean} == {None: "[access]", 1: "nothing"}
+
+
 def test_pieces_equal_the_library_and_decode_exactly(spark):
     import sentencepiece
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())

@@ -148,7 +148,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     kept = [c for c in docs.columns if c != "secrets"]
     found = candidates(docs, rules).toDF("candidate_id", "candidate_kinds")
     source = docs.select("doc_id", "text", F.struct(*kept).alias("row"))
-    todo = source.join(found, F.col("doc_id") == F.col("candidate_id"), "left")
+    todo = source.join(found, F.col("doc_id").eqNullSafe(F.col("candidate_id")), "left")
     columns = []
     for order, rule in enumerate(rules):
         pattern = F.lit(rule.pattern)
