@@ -70,6 +70,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made itself and no longer needs."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
