@@ -193,7 +193,10 @@ def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts and spans by kind."""
     found = find_secrets(corpus_table(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda x: x["order"] < len(BASE_RULES))
-    counts = (F.size(F.filter("secrets", lambda x, n=n: x["order"] == n)).cast("long").alias(f"n_{r.kind}")
-              for n, r in enumerate(BASE_RULES))
+
+    def count(order: int) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["order"] == order)).cast("long")
+
+    counts = (count(order).alias(f"n_{rule.kind}") for order, rule in enumerate(BASE_RULES))
     return found.select("doc_id", *counts, F.sha2(_listed(base, RULES), 256).alias("base_sha256"),
                         _listed(F.col("secrets"), RULES).alias("spans"))
