@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.frames import frame, ts
 from tests.oracle import duck, frames_differ
@@ -12,6 +13,7 @@ from tirage.plans import forecast as fc
 from tirage.plans import forecast_sql, loads
 from tirage.plans import norms as nm
 from tirage.sinks import incremental as inc
+from tirage.sinks import published as pub
 from tirage.sources import Tables
 from tirage.sources.schemas import OUTLET_SALES
 from tirage.streaming import sales as ss
@@ -64,14 +66,53 @@ def test_publish_replaces_only_regions_written_and_reruns_cleanly(spark, data_di
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     target = os.path.join(scratch, "forecast")
     full = fc.replenishment_forecast(t)
-    loads.publish_forecast(full, target)
+    table = pub.PublishedTable(target)
+    pub.publish(full, table)
     region = fc.default_region(t)
-    loads.publish_forecast(fc.replenishment_forecast(t, regions=[region]), target)
-    loads.publish_forecast(fc.replenishment_forecast(t, regions=[region]), target)
-    back = spark.read.parquet(target).select(*fc.FORECAST_COLUMNS).toPandas()
+    pub.publish(fc.replenishment_forecast(t, regions=[region]), table, [region])
+    pub.publish(fc.replenishment_forecast(t, regions=[region]), table, [region])
+    back = pub.read_published(spark, table, full.schema).select(*fc.FORECAST_COLUMNS).toPandas()
     assert not frames_differ(back, full.toPandas())
 
 
+def _published(spark, table):
+    return sorted(map(tuple, pub.read_published(spark, table, T.StructType.fromDDL("region_id long, name string")).collect()))
+
+
+def test_publication_while_others_read(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame(values, "region_id long, name string")
+
+    table = pub.PublishedTable(f"{scratch}/p")
+    assert _published(spark, table) == []
+    pub.publish(rows((1, "a"), (1, "b"), (2, "c")), table)
+    begun = pub.read_published(spark, table, rows((0, "")).schema)
+    # New rows are written but not committed, as after a stop.
+    version = pub.stage_version(rows((1, "x")), table)
+    assert _published(spark, table) == [(1, "a"), (1, "b"), (2, "c")]
+    pub.commit_version(spark, table, version, [1])
+    assert _published(spark, table) == [(1, "x"), (2, "c")]
+    assert sorted(map(tuple, begun.collect())) == [(1, "a"), (1, "b"), (2, "c")]
+    # Region 2 was computed again and has no rows any more; then all regions but one.
+    pub.publish(rows((3, "d")).limit(0), table, [2])
+    assert _published(spark, table) == [(1, "x")]
+    pub.publish(rows((3, "d")), table)
+    assert _published(spark, table) == [(3, "d")]
+
+
+def test_jobs_go_on_from_their_folder(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    first = inc.run_incremental_sales_load(spark, root, f"{scratch}/store").count()
+    loaded = inc.committed(spark, inc.SalesStore(f"{scratch}/store")).count()
+    assert inc.run_incremental_sales_load(spark, root, f"{scratch}/store").count() == first > 0
+    assert inc.committed(spark, inc.SalesStore(f"{scratch}/store")).count() == loaded
+    prices = ss.run_streaming_title_price(spark, root, f"{scratch}/prices").toPandas()
+    batches = len(os.listdir(f"{scratch}/prices/log"))
+    assert not frames_differ(ss.run_streaming_title_price(spark, root, f"{scratch}/prices").toPandas(), prices)
+    assert len(os.listdir(f"{scratch}/prices/log")) == batches
+    assert not frames_differ(prices, duck(root).sql(forecast_sql.TITLE_PRICE_SQL).df())
+
+
 def test_streaming_issue_sales_survives_a_restart(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     sales = spark.read.schema(OUTLET_SALES).parquet(os.path.join(root, "outlet_sales.parquet"))
@@ -159,6 +200,6 @@ def test_jobs_write_what_they_set_aside(spark, data_dir, scratch):
 
 def test_small_region_ids_are_read_back_as_long(spark, scratch):
     table = spark.createDataFrame([(1, "a"), (2, "b")], "region_id long, name string")
-    loads.publish_forecast(table, f"{scratch}/p")
+    loads.write_partitioned(table, f"{scratch}/p", ["region_id"])
     back = loads.read_back(spark, f"{scratch}/p", table.schema)
     assert back.schema == table.schema and sorted(map(tuple, back.collect())) == [(1, "a"), (2, "b")]

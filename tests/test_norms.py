@@ -209,6 +209,7 @@ def test_check_without_lines_leaves_the_sacks_other_checks(spark):
         named_struct('checked_at', TIMESTAMP_NTZ'2025-03-02', 'lines', NULL),
         named_struct('checked_at', TIMESTAMP_NTZ'2025-03-03', 'lines', array(named_struct('issue_id', 5L, 'qty', 4))))
         AS checks""")
-    found = row.select(op.period_checks_of_line(
-        F.col("checks"), F.lit(5), F.lit("2025-03-01").cast("timestamp_ntz"), F.lit("2025-04-01").cast("timestamp_ntz")))
-    assert [x["qty"] for x in found.first()[0]] == [4]
+    line = F.array(F.struct(F.lit(5).alias("issue_id"), F.lit(6).alias("qty")))
+    found = row.select(op.lines_with_checks(
+        line, F.col("checks"), F.lit("2025-03-01").cast("timestamp_ntz"), F.lit("2025-04-01").cast("timestamp_ntz")))
+    assert [(x.line_no, x.qty, x.checked) for x in found.first()[0]] == [(1, 6, [4])]

@@ -69,19 +69,20 @@ def period_sales(sales: DataFrame, periods: Periods) -> DataFrame:
     return periods.tag(clean_sales(sales).filter(F.col("ready") == 1), "supply_date")
 
 
-def assortment_grid(period: DataFrame, keys=(), cells_per_task: int = 2_000_000) -> DataFrame:
-    """Every outlet active in a region's period paired with every title active there."""
+def assortment_grid(period: DataFrame, keys=(), cells_per_task: int = 2_000_000,
+                    catalogue: DataFrame | None = None) -> DataFrame:
+    """Every outlet active in a region's period paired with every title active there.
+
+    With the outlets' ``catalogue``, those locked for ordering are left out.
+    """
     rk = _k(keys, REGION)
     outlets = period.select(*rk, "outlet_id").distinct()
+    if catalogue is not None:
+        outlets = drop_locked(outlets, catalogue)
     titles = period.select(*rk, "title_id").distinct()
     return pair_outlets_titles(outlets, titles, keys, cells_per_task)
 
 
-def drop_locked_outlets(grid: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Remove cells of outlets with ``lock = 1``; a null lock or an unknown outlet stays."""
-    return drop_locked(grid, outlets)
-
-
 def title_price(sales: DataFrame) -> DataFrame:
     """Highest booked retail price per (region, title) over all history."""
     return (sales.filter(F.col(REGION).isNotNull() & F.col("title_id").isNotNull())

@@ -227,14 +227,20 @@ def pick_breakdown(qty: str, pack: str) -> dict[str, Column]:
     }
 
 
-def period_checks_of_line(checks: Column, issue_id: Column, beg: Column, end: Column) -> Column:
-    """Check lines of the sack made in ``[beg, end)`` that name the line's issue."""
+def lines_with_checks(contents: Column, checks: Column, beg: Column, end: Column) -> Column:
+    """The lines of a sack, each with the quantities found for its issue in checks made in ``[beg, end)``.
+
+    Both arrays belong to one sack, so they are matched before the sack is opened and
+    the checks go no further.
+    """
     in_period = F.filter(checks, lambda c: (c["checked_at"] >= beg) & (c["checked_at"] < end))
-    lines = F.flatten(F.transform(in_period, lambda c: F.coalesce(c["lines"], F.array())))
-    return F.filter(lines, lambda l: l["issue_id"] == issue_id)
+    found = F.flatten(F.transform(in_period, lambda c: F.coalesce(c["lines"], F.array())))
+    return F.transform(contents, lambda line, i: F.struct(
+        (i + 1).cast("int").alias("line_no"), line["issue_id"].alias("issue_id"), line["qty"].alias("qty"),
+        F.transform(F.filter(found, lambda x: x["issue_id"] == line["issue_id"]), lambda x: x["qty"]).alias("checked")))
 
 
-def summed_check(matches: Column) -> Column:
-    """Total checked qty of the matching check lines; null when none has a qty."""
-    total = F.aggregate(matches, F.lit(0).cast("bigint"), lambda acc, l: acc + F.coalesce(l["qty"], F.lit(0)))
-    return F.when(F.exists(matches, lambda l: l["qty"].isNotNull()), total).cast("int")
+def summed_check(checked: Column) -> Column:
+    """Total of the checked quantities; null when there is none."""
+    total = F.aggregate(checked, F.lit(0).cast("bigint"), lambda acc, qty: acc + F.coalesce(qty, F.lit(0)))
+    return F.when(F.exists(checked, lambda qty: qty.isNotNull()), total).cast("int")

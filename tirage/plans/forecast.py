@@ -31,7 +31,7 @@ class ForecastPlan:
     """The forecast for every region (or only ``regions``), one lazy step at a time.
 
     Each attribute is one intermediate of the plan, built on first use. The
-    cell history and the per-title figures feed several branches and are
+    cell history, the per-title and the per-outlet figures feed several branches and are
     computed once into the shared checkpoint folder (``materialize``); every
     other step stays lazy, so reading one attribute runs only what it needs.
     """
@@ -120,9 +120,12 @@ class ForecastPlan:
 
     @cached_property
     def grid(self) -> DataFrame:
-        keys = [*self.keys, "region_id"]
-        return op.pair_outlets_titles(self.outlets, self.titles.select(*keys, "title_id"), self.keys,
-                                      self.params.grid_cells_per_task)
+        return op.assortment_grid(self.period, self.keys, self.params.grid_cells_per_task)
+
+    @cached_property
+    def open_grid(self) -> DataFrame:
+        """The grid without locked outlets."""
+        return op.assortment_grid(self.period, self.keys, self.params.grid_cells_per_task, self.tables.post_offices)
 
     @cached_property
     def title_rows(self) -> DataFrame:
@@ -131,7 +134,7 @@ class ForecastPlan:
     @cached_property
     def _outlet_base(self) -> DataFrame:
         region_tot = op.region_totals(self.outlet_figs, self.titles, self.keys)
-        return op.outlet_side(self.outlet_figs, region_tot, self.tables.post_offices, self.keys)
+        return self._keep(op.outlet_side(self.outlet_figs, region_tot, self.tables.post_offices, self.keys))
 
     @cached_property
     def name_offsets(self) -> DataFrame:
@@ -246,145 +249,150 @@ def approx_title_reach(period: DataFrame, lg_k: int = 14) -> DataFrame:
 
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
-def _run(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()) -> ForecastPlan:
+STANDING = ForecastParams()
+
+
+def _run(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> ForecastPlan:
     return build_forecast(Tables(spark, root), params)
 
 
-def run_period_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).period
+def run_period_sales(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).period
 
 
-def run_assortment_grid(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).grid
+def run_assortment_grid(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).grid
 
 
-def run_drop_locked_outlets(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).cells.select(*CELL)
+def run_drop_locked_outlets(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).open_grid.select(*CELL)
 
 
 def run_title_price(spark: SparkSession, root: str) -> DataFrame:
     return op.title_price(Tables(spark, root).outlet_sales)
 
 
-def run_issue_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).issues
+def run_issue_sales(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).issues
 
 
-def run_sellout_uplift(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).uplifted
+def run_sellout_uplift(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).uplifted
 
 
-def run_outlet_title_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "received", "sold", "sold_sum", "n_issues")
+def run_outlet_title_stats(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "received", "sold", "sold_sum", "n_issues")
 
 
-def run_region_title_stats(spark: SparkSession, root: str) -> DataFrame:
-    r = ForecastPlan(Tables(spark, root), materialize=False)
+def run_region_title_stats(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    r = ForecastPlan(Tables(spark, root), params, materialize=False)
     return r.title_stats
 
 
-def run_region_outlet_count(spark: SparkSession, root: str) -> DataFrame:
-    return ForecastPlan(Tables(spark, root), materialize=False).outlet_count
+def run_region_outlet_count(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return ForecastPlan(Tables(spark, root), params, materialize=False).outlet_count
 
 
-def run_scheduled_issues(spark: SparkSession, root: str, params: ForecastParams = ForecastParams()) -> DataFrame:
+def run_scheduled_issues(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
     t = Tables(spark, root)
     periods = forecast_periods(params.as_of, (params.shift,), params.legacy_year)
     return op.scheduled_issues(t.contract_deliveries, t.issues, periods)
 
 
-def _worksheet(spark, root, *cols) -> DataFrame:
-    return _run(spark, root).worksheet.select(*CELL, *cols)
+def _worksheet(spark, root, params, *cols) -> DataFrame:
+    return _run(spark, root, params).worksheet.select(*CELL, *cols)
 
 
-def run_outlet_sales_rate(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "outlet_rate")
+def run_outlet_sales_rate(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "outlet_rate")
 
 
-def run_peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "avg_issues", "region_rate")
+def run_peer_benchmarks(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "avg_issues", "region_rate")
 
 
-def run_effective_demand(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "n_scheduled", "price", "outlet_units", "outlet_revenue",
+def run_effective_demand(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "n_scheduled", "price", "outlet_units", "outlet_revenue",
                       "region_units", "region_revenue")
 
 
-def run_demand_totals(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "outlet_total_units", "outlet_total_revenue",
+def run_demand_totals(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "outlet_total_units", "outlet_total_revenue",
                       "region_total_units", "region_total_revenue")
 
 
-def run_priority_score(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "score_outlet", "score_region")
+def run_priority_score(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "score_outlet", "score_region")
 
 
-def run_cold_start_fallback(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "zone", "rate", "score")
+def run_cold_start_fallback(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "zone", "rate", "score")
 
 
-def run_raw_order_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "zone", "r1")
+def run_raw_order_quantity(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "zone", "r1")
 
 
-def run_round_order_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return _worksheet(spark, root, "zone", "r1", "qty")
+def run_round_order_quantity(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _worksheet(spark, root, params, "zone", "r1", "qty")
 
 
-def run_forecast_report(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).report.select(*op.REPORT_COLUMNS)
+def run_forecast_report(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).report.select(*op.REPORT_COLUMNS)
 
 
-def run_rank_assortment(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).ranked
+def run_rank_assortment(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).ranked
 
 
-def run_cap_assortment(spark: SparkSession, root: str) -> DataFrame:
-    return op.cap_assortment(_run(spark, root).ranked)
+def run_cap_assortment(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return op.cap_assortment(_run(spark, root, params).ranked)
 
 
-def run_replenishment_forecast(spark: SparkSession, root: str, reports: str | None = None) -> DataFrame:
+def run_replenishment_forecast(spark: SparkSession, root: str, reports: str | None = None,
+                               params: ForecastParams = STANDING) -> DataFrame:
     """The forecast; what it sets aside is written under ``reports`` (a new working folder if not given).
 
     ``quarantine`` counts the sales rows with null keys per reason, and ``unknown``
     has those whose outlet or title the catalogues do not know.
     """
-    plan = _run(spark, root)
+    plan = _run(spark, root, params)
     reports = reports or work_dir(spark, "forecast_reports")
     write_report(plan.quarantine, f"{reports}/quarantine")
     plan.unknown.write.mode("overwrite").parquet(f"{reports}/unknown")
     return plan.forecast
 
 
-def run_forecast_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def run_forecast_quarantine(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
     """Sales rows the forecast sets aside, counted per null key column."""
-    return _run(spark, root).quarantine
+    return _run(spark, root, params).quarantine
 
 
-def run_forecast_unknown_references(spark: SparkSession, root: str) -> DataFrame:
+def run_forecast_unknown_references(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
     """Sales rows whose outlet or title the catalogues do not know, with the reason."""
-    return _run(spark, root).unknown
+    return _run(spark, root, params).unknown
 
 
-def run_region_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return region_forecast(Tables(spark, root))
+def run_region_forecast(spark: SparkSession, root: str, region_id: int | None = None,
+                        params: ForecastParams = STANDING) -> DataFrame:
+    return region_forecast(Tables(spark, root), region_id, params)
 
 
-def run_rolling_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return rolling_forecast(Tables(spark, root))
+def run_rolling_forecast(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return rolling_forecast(Tables(spark, root), params)
 
 
-def run_assortment_changes(spark: SparkSession, root: str) -> DataFrame:
-    return assortment_changes(Tables(spark, root))
+def run_assortment_changes(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return assortment_changes(Tables(spark, root), params)
 
 
-def run_forecast_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_order_totals(_run(spark, root).forecast)
+def run_forecast_order_totals(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return forecast_order_totals(_run(spark, root, params).forecast)
 
 
-def run_sellout_rate(spark: SparkSession, root: str) -> DataFrame:
-    return sellout_rate(ForecastPlan(Tables(spark, root), materialize=False).uplifted)
+def run_sellout_rate(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return sellout_rate(ForecastPlan(Tables(spark, root), params, materialize=False).uplifted)
 
 
-def run_approx_title_reach(spark: SparkSession, root: str) -> DataFrame:
-    return approx_title_reach(_run(spark, root).period)
+def run_approx_title_reach(spark: SparkSession, root: str, params: ForecastParams = STANDING) -> DataFrame:
+    return approx_title_reach(_run(spark, root, params).period)

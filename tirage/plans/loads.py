@@ -15,6 +15,7 @@ from tirage.config import ForecastParams
 from tirage.operators import quality
 from tirage.plans.forecast import FORECAST_COLUMNS, replenishment_forecast
 from tirage.session import work_dir
+from tirage.sinks.published import PublishedTable, publish, read_published
 from tirage.sinks.writers import read_back, write_counts, write_partitioned
 from tirage.sources import Tables
 from tirage.sources.nested import RECEIPT_LINE_COLUMNS, receipt_lines, sack_lines
@@ -53,17 +54,6 @@ def write_receipt_lines(lines: DataFrame, target: str) -> None:
     write_partitioned(lines.withColumn("invoice_month", month), target, ["invoice_month"])
 
 
-def publish_forecast(forecast: DataFrame, target: str) -> None:
-    """Publish forecast rows partitioned by region, replacing only the regions present.
-
-    Each region's folder is replaced as a whole at commit, and a rerun replaces
-    the same partitions again instead of adding rows. A reader that lists the
-    table during the commit can find a region missing for a moment, and a region
-    without rows keeps its old ones.
-    """
-    write_partitioned(forecast, target, ["region_id"])
-
-
 def publish_forecast_view(forecast: DataFrame, name: str = "replenishment_forecast") -> None:
     """Publish the forecast to other sessions of the same application as a global temporary view."""
     forecast.createOrReplaceGlobalTempView(name)
@@ -91,10 +81,14 @@ def run_receipt_lines_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def run_publish_forecast(spark: SparkSession, root: str, target: str | None = None,
                          params: ForecastParams = ForecastParams(), regions=None) -> DataFrame:
-    target = target or work_dir(spark, "forecast")
+    """Publish the forecast of ``regions`` (default all) in the folder ``target``; returns the whole table.
+
+    Without a folder a new one is made.
+    """
+    table = PublishedTable(target or work_dir(spark, "forecast"))
     forecast = replenishment_forecast(Tables(spark, root), params, regions)
-    publish_forecast(forecast, target)
-    return read_back(spark, target, forecast.select(*FORECAST_COLUMNS).schema)
+    publish(forecast, table, regions)
+    return read_published(spark, table, forecast.select(*FORECAST_COLUMNS).schema)
 
 
 def run_sales_quality_report(spark: SparkSession, root: str) -> DataFrame:

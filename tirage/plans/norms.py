@@ -24,6 +24,7 @@ from tirage.operators.approx import approx_distinct
 from tirage.session import work_dir
 from tirage.sinks.writers import write_report
 from tirage.sources import Tables
+from tirage.sources.nested import sack_lines
 
 REPORT_GROUP = ("rettype", "product", "sort")
 MEASURES = ("f16_totcnt", "checked_totcnt", "inv_totcnt", "sack_totcnt", "pickpk_totcnt", "pkinpick_totcnt",
@@ -112,16 +113,17 @@ class NormsPlan:
         return d.withColumns(cols)
 
     @cached_property
-    def lines_with_checks(self) -> DataFrame:
-        """Sack lines of period dispatches with their item class, measures and the sack's checks."""
+    def lines(self) -> DataFrame:
+        """Sack lines of period dispatches with their item class, their measures and the quantities ``checked``."""
         keys = self.keys
         sacks = self.tables.sacks.select(F.col("id").alias("sack_id"), "dispatch_id", "contents", "checks")
         s = sacks.join(self.dispatch_rows, "dispatch_id")
+        matched = op.lines_with_checks(F.col("contents"), F.col("checks"), self.periods.start_expr(),
+                                       self.periods.end_expr())
         n = F.size("contents")
-        s = s.select("*", F.when(n > 0, F.lit(1.0) / n.cast("double")).alias("sack_share"),
-                     F.posexplode("contents").alias("_pos", "_line")).drop("contents")
-        s = s.withColumns({"line_no": (F.col("_pos") + 1).cast("int"), "issue_id": F.col("_line.issue_id"),
-                           "qty": F.col("_line.qty")}).drop("_pos", "_line")
+        s = s.select("sack_id", *self.dispatch_rows.columns,
+                     F.when(n > 0, F.lit(1.0) / n.cast("double")).alias("sack_share"), matched.alias("_lines"))
+        s = s.select("*", F.inline("_lines")).drop("_lines")
         issues = self.tables.issues.select(F.col("id").alias("issue_id"), "weight_grams", "pack_size",
                                            F.coalesce("main_id", "id").alias("item_id"))
         it = self.items.select(*keys, "retail", "item_id", "short", "large_run", "flyer")
@@ -132,21 +134,22 @@ class NormsPlan:
         return lines.withColumns(cols)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        return self.lines_with_checks.drop("checks")
+    def products(self) -> DataFrame:
+        """The product class of every line, from its dispatch's retail flag and its item alone."""
+        keys = self.keys
+        d = self.dispatches.select(*keys, F.col("id").alias("dispatch_id"), "retail")
+        lines = sack_lines(self.tables.sacks.join(d, "dispatch_id"), carry=(*keys, "retail"))
+        issues = self.tables.issues.select(F.col("id").alias("issue_id"), F.coalesce("main_id", "id").alias("item_id"))
+        return (lines.join(issues, "issue_id").join(self.items, [*keys, "retail", "item_id"])
+                .select(*keys, "sack_id", "line_no", "short",
+                        op.product_class("retail", "flyer", "large_run").alias("product")))
 
     @cached_property
     def facts_full(self) -> DataFrame:
         """One row per line and matching period check of its sack (or one row without a check)."""
-        matches = op.period_checks_of_line(F.col("checks"), F.col("issue_id"),
-                                           self.periods.start_expr(), self.periods.end_expr())
-        lines = self.lines_with_checks
         if self.params.dedupe:
-            facts = lines.withColumn("checked_qty", op.summed_check(matches))
-        else:
-            facts = (lines.withColumn("_check", F.explode_outer(matches))
-                     .withColumn("checked_qty", F.col("_check.qty")).drop("_check"))
-        return facts.drop("checks")
+            return self.lines.withColumn("checked_qty", op.summed_check(F.col("checked"))).drop("checked")
+        return self.lines.select("*", F.explode_outer("checked").alias("checked_qty")).drop("checked")
 
     @property
     def facts(self) -> DataFrame:
@@ -249,96 +252,98 @@ def approx_workload_itemcnt(facts: DataFrame, lg_k: int = 14) -> DataFrame:
 def monthly_workload_norms(tables: Tables, year: int = 2025, params: NormsParams = NormsParams()) -> DataFrame:
     """The report for each month of ``year`` in one pass, months carried as a key."""
     periods = month_periods(year)
-    run = build_norms(tables, params, periods)
-    return run.report().withColumnRenamed("month", "month")
+    return build_norms(tables, params, periods).report()
 
 
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
-def _run(spark: SparkSession, root: str, params: NormsParams = NormsParams()) -> NormsPlan:
+STANDING = NormsParams()
+
+
+def _run(spark: SparkSession, root: str, params: NormsParams = STANDING) -> NormsPlan:
     return build_norms(Tables(spark, root), params)
 
 
-def run_active_items(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).items.select("retail", "short", "item_id", "qty", "weight")
+def run_active_items(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).items.select("retail", "short", "item_id", "qty", "weight")
 
 
-def run_classify_items(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).items
+def run_classify_items(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).items
 
 
-def run_manifest_shares(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).manifest_shares
+def run_manifest_shares(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).manifest_shares
 
 
-def run_shipment_routing(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).routing
+def run_shipment_routing(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).routing
 
 
-def _form(spark, root, form_id) -> DataFrame:
-    return pw.one_form(_run(spark, root).form_pages, form_id)
+def _form(spark, root, params, form_id) -> DataFrame:
+    return pw.one_form(_run(spark, root, params).form_pages, form_id)
 
 
-def run_trip_appendix_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _form(spark, root, 5)
+def run_trip_appendix_pages(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _form(spark, root, params, 5)
 
 
-def run_general_manifest_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _form(spark, root, 1)
+def run_general_manifest_pages(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _form(spark, root, params, 1)
 
 
-def run_station_list_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _form(spark, root, 4)
+def run_station_list_pages(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _form(spark, root, params, 4)
 
 
-def run_route_list_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _form(spark, root, 3)
+def run_route_list_pages(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _form(spark, root, params, 3)
 
 
-def run_trip_manifest_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _form(spark, root, 2)
+def run_trip_manifest_pages(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _form(spark, root, params, 2)
 
 
-def run_register_pages(spark: SparkSession, root: str) -> DataFrame:
-    return _form(spark, root, 7)
+def run_register_pages(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _form(spark, root, params, 7)
 
 
-def run_manifest_paperwork(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).paperwork
+def run_manifest_paperwork(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).paperwork
 
 
-def run_period_weight_checks(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).checks
+def run_period_weight_checks(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).checks
 
 
-def run_retail_sort_type(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).sort_types
+def run_retail_sort_type(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).sort_types
 
 
-def run_classify_product(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).lines.select("sack_id", "line_no", "short", "product")
+def run_classify_product(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).products
 
 
-def _dispatch_level(spark, root) -> DataFrame:
-    return _run(spark, root).dispatches
+def _dispatch_level(spark, root, params) -> DataFrame:
+    return _run(spark, root, params).dispatches
 
 
-def run_classify_shipment(spark: SparkSession, root: str) -> DataFrame:
-    d = _dispatch_level(spark, root)
+def run_classify_shipment(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    d = _dispatch_level(spark, root, params)
     return d.select(F.col("id").alias("dispatch_id"), op.sort_mode("number").alias("sort"),
                     op.doc_type("number").alias("doc_type"))
 
 
-def run_self_pickup(spark: SparkSession, root: str, params: NormsParams = NormsParams()) -> DataFrame:
-    d = _dispatch_level(spark, root)
+def run_self_pickup(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    d = _dispatch_level(spark, root, params)
     return d.select(F.col("id").alias("dispatch_id"),
                     op.pickup("channel_type_id", params.self_pickup_types).alias("pickup"))
 
 
-def _period_lines(spark, root):
+def _period_lines(spark, root, params):
     """Every line of the sacks of period dispatches, before any item filter."""
     t = Tables(spark, root)
-    r = _run(spark, root)
+    r = _run(spark, root, params)
     s = t.sacks.select(F.col("id").alias("sack_id"), "dispatch_id", "contents", F.size("contents").alias("_n"))
     s = s.join(r.dispatch_shares, "dispatch_id", "left")
     s = s.join(r.dispatches.select(F.col("id").alias("dispatch_id")), "dispatch_id", "left_semi")
@@ -346,28 +351,28 @@ def _period_lines(spark, root):
                     F.posexplode("contents").alias("_pos", "_line"))
 
 
-def run_allocation_shares(spark: SparkSession, root: str) -> DataFrame:
-    x = _period_lines(spark, root)
+def run_allocation_shares(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    x = _period_lines(spark, root, params)
     return x.select("sack_id", (F.col("_pos") + 1).cast("int").alias("line_no"), "dispatch_id",
                     "dispatch_share", (F.lit(1.0) / F.col("_n").cast("double")).alias("sack_share"))
 
 
-def _period_lines_with_issue(spark, root):
-    x = _period_lines(spark, root)
+def _period_lines_with_issue(spark, root, params):
+    x = _period_lines(spark, root, params)
     i = Tables(spark, root).issues.select(F.col("id").alias("issue_id"), "weight_grams", "pack_size")
     x = x.select("sack_id", (F.col("_pos") + 1).cast("int").alias("line_no"),
                  F.col("_line.issue_id").alias("issue_id"), F.col("_line.qty").alias("qty"))
     return x.join(i, "issue_id")
 
 
-def run_line_weights(spark: SparkSession, root: str) -> DataFrame:
-    x = _period_lines_with_issue(spark, root)
+def run_line_weights(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    x = _period_lines_with_issue(spark, root, params)
     w = op.line_weights("qty", "weight_grams")
     return x.select("sack_id", "line_no", "weight_grams", w["line_kg"].alias("line_kg"), w["sleeve"].alias("sleeve"))
 
 
-def run_pick_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    x = _period_lines_with_issue(spark, root)
+def run_pick_breakdown(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    x = _period_lines_with_issue(spark, root, params)
     p = op.pick_breakdown("qty", "pack_size")
     return x.select("sack_id", "line_no", *[p[c].alias(c) for c in
                                             ("pickpk", "pkinpick", "pickex", "exinpick", "pack4comis")])
@@ -375,7 +380,6 @@ def run_pick_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_sack_lines(tables: Tables) -> DataFrame:
     """Sack lines whose dispatch or issue is unknown, with the reason; the report drops them."""
-    from tirage.sources.nested import sack_lines
     d = tables.dispatches.select(F.col("id").alias("dispatch_id"), F.lit(True).alias("_d"))
     i = tables.issues.select(F.col("id").alias("issue_id"), F.lit(True).alias("_i"))
     lines = sack_lines(tables.sacks.join(d, "dispatch_id", "left"), carry=("_d",)).join(i, "issue_id", "left")
@@ -390,16 +394,17 @@ def run_unknown_sack_lines(spark: SparkSession, root: str) -> DataFrame:
     return unknown_sack_lines(Tables(spark, root))
 
 
-def run_dispatch_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).facts
+def run_dispatch_facts(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).facts
 
 
-def run_workload_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).report()
+def run_workload_summary(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).report()
 
 
-def run_workload_norms(spark: SparkSession, root: str, reports: str | None = None) -> DataFrame:
-    """The report for the standing period, written ordered to one file and read back.
+def run_workload_norms(spark: SparkSession, root: str, reports: str | None = None,
+                       params: NormsParams = STANDING) -> DataFrame:
+    """The report for a period, written ordered to one file and read back.
 
     Sack lines whose issue or dispatch is unknown are written to ``unknown_lines``
     under ``reports`` (a new working folder if not given).
@@ -407,33 +412,34 @@ def run_workload_norms(spark: SparkSession, root: str, reports: str | None = Non
     target = work_dir(spark, "workload_norms")
     reports = reports or work_dir(spark, "workload_reports")
     unknown_sack_lines(Tables(spark, root)).write.mode("overwrite").parquet(f"{reports}/unknown_lines")
-    write_report(_run(spark, root).report(), target)
+    write_report(_run(spark, root, params).report(), target)
     return spark.read.parquet(target)
 
 
-def run_workload_norms_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root, replace(NormsParams(), dedupe=True)).report()
+def run_workload_norms_dedupe(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, replace(params, dedupe=True)).report()
 
 
-def run_paper_by_form(spark: SparkSession, root: str) -> DataFrame:
-    return paper_by_form(_run(spark, root).facts_full)
+def run_paper_by_form(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return paper_by_form(_run(spark, root, params).facts_full)
 
 
-def run_workload_by_document(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).report(("rettype", "product", "sort", "doc_type", "pickup"))
+def run_workload_by_document(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).report(("rettype", "product", "sort", "doc_type", "pickup"))
 
 
-def run_workload_by_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    return _run(spark, root).report(("rettype", "product", "sort", "doc_type", "pickup", "dispatch_id", "number"))
+def run_workload_by_dispatch(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return _run(spark, root, params).report(("rettype", "product", "sort", "doc_type", "pickup", "dispatch_id", "number"))
 
 
-def run_monthly_workload_norms(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_workload_norms(Tables(spark, root))
+def run_monthly_workload_norms(spark: SparkSession, root: str, year: int = 2025,
+                               params: NormsParams = STANDING) -> DataFrame:
+    return monthly_workload_norms(Tables(spark, root), year, params)
 
 
-def run_workload_trend(spark: SparkSession, root: str) -> DataFrame:
-    return workload_trend(Tables(spark, root))
+def run_workload_trend(spark: SparkSession, root: str, year: int = 2025, params: NormsParams = STANDING) -> DataFrame:
+    return workload_trend(Tables(spark, root), year, params)
 
 
-def run_approx_workload_itemcnt(spark: SparkSession, root: str) -> DataFrame:
-    return approx_workload_itemcnt(_run(spark, root).facts_full)
+def run_approx_workload_itemcnt(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return approx_workload_itemcnt(_run(spark, root, params).facts_full)

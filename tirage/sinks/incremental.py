@@ -24,12 +24,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tirage.functions.periods import ts_lit
 from tirage.operators.forecast import SALES_KEYS
 from tirage.session import work_dir
-from tirage.sinks.writers import write_partitioned
+from tirage.sinks.writers import read_or_none, write_partitioned
 from tirage.sources.schemas import OUTLET_SALES
 from tirage.sources.tables import read_table
 
@@ -63,15 +62,8 @@ class SalesStore:
         return f"{self.root}/progress"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def committed(spark: SparkSession, store: SalesStore) -> DataFrame | None:
-    return _read_or_none(spark, store.progress, PROGRESS_SCHEMA)
+    return read_or_none(spark, store.progress, PROGRESS_SCHEMA)
 
 
 def high_mark(spark: SparkSession, store: SalesStore):
@@ -139,7 +131,7 @@ def load_batch(spark: SparkSession, source: DataFrame, store: SalesStore,
 def read_curated(spark: SparkSession, store: SalesStore) -> DataFrame:
     """The curated rows of committed batches, in the export's columns."""
     prog = committed(spark, store)
-    cur = _read_or_none(spark, store.curated, CURATED_SCHEMA)
+    cur = read_or_none(spark, store.curated, CURATED_SCHEMA)
     if prog is None or cur is None:
         return spark.createDataFrame([], OUTLET_SALES)
     batches = prog.select("load_batch").distinct()
@@ -148,7 +140,7 @@ def read_curated(spark: SparkSession, store: SalesStore) -> DataFrame:
 
 def read_rejects(spark: SparkSession, store: SalesStore) -> DataFrame:
     prog = committed(spark, store)
-    rej = _read_or_none(spark, store.rejects, T.StructType(
+    rej = read_or_none(spark, store.rejects, T.StructType(
         OUTLET_SALES.fields + [T.StructField("reason", T.StringType(), True),
                                T.StructField("load_batch", T.StringType(), True)]))
     if prog is None or rej is None:
@@ -162,9 +154,13 @@ ARRIVAL_CUTOFFS = (dt.datetime(2024, 7, 1), dt.datetime(2025, 1, 1), dt.datetime
                    dt.datetime(2026, 1, 1), None)
 
 
-def run_incremental_sales_load(spark: SparkSession, root: str) -> DataFrame:
-    store = SalesStore(work_dir(spark, "sales_store"))
+def run_incremental_sales_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load what has arrived since the last run into the folder ``store``; returns its curated rows.
+
+    Without a folder a new one is made, so everything is loaded.
+    """
+    sales = SalesStore(store or work_dir(spark, "sales_store"))
     source = read_table(spark, root, "outlet_sales")
     for cutoff in ARRIVAL_CUTOFFS:
-        load_batch(spark, source, store, cutoff)
-    return read_curated(spark, store)
+        load_batch(spark, source, sales, cutoff)
+    return read_curated(spark, sales)

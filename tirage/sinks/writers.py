@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def write_partitioned(df: DataFrame, target: str, partition_cols, replace: bool = True) -> None:
@@ -34,6 +35,16 @@ def read_back(spark: SparkSession, target: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
+def read_or_none(spark: SparkSession, path: str, schema: StructType | StructField) -> DataFrame | None:
+    """A written table, or None if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema if isinstance(schema, StructType) else StructType([schema])).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_counts(counts: DataFrame, target: str, run_at: dt.datetime | None = None) -> DataFrame:
     """Append quality counts with the run's time; returns what was written."""
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -88,16 +88,18 @@ def current_title_price(spark: SparkSession, target: str) -> DataFrame:
     return latest_per_key(spark, target, ["region_id", "title_id"], ["price"])
 
 
-def run_streaming_issue_sales(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "issue_sales_stream")
+def run_streaming_issue_sales(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Take in what has arrived; state and results stay in the folder ``base``, so the next run goes on from there."""
+    base = base or work_dir(spark, "issue_sales_stream")
     q = start_changelog(issue_sales_aggregate(read_sales_stream(spark, stream_path(root, "outlet_sales"))),
                         f"{base}/log", f"{base}/checkpoint")
     q.awaitTermination()
     return current_issue_sales(spark, f"{base}/log")
 
 
-def run_streaming_title_price(spark: SparkSession, root: str) -> DataFrame:
-    base = work_dir(spark, "title_price_stream")
+def run_streaming_title_price(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Take in what has arrived; state and results stay in the folder ``base``, so the next run goes on from there."""
+    base = base or work_dir(spark, "title_price_stream")
     q = start_changelog(title_price_aggregate(read_sales_stream(spark, stream_path(root, "outlet_sales"))),
                         f"{base}/log", f"{base}/checkpoint")
     q.awaitTermination()
