@@ -162,12 +162,14 @@ def test_streaming_workload_report_with_late_and_early_arrivals(spark, data_dir,
     split["receipts"][0].write.parquet(os.path.join(landing, "receipts", "a"))
     split["dispatches"][1].write.parquet(os.path.join(landing, "dispatches", "a"))
     base = os.path.join(scratch, "stream")
-    sn.workload_stream(spark, root, base, landing=landing).awaitTermination()
+    for query in sn.workload_stream(spark, root, base, landing=landing):
+        query.awaitTermination()
     split["sacks"][1].write.parquet(os.path.join(landing, "sacks", "b"))
     split["receipts"][1].write.parquet(os.path.join(landing, "receipts", "b"))
     split["dispatches"][0].write.parquet(os.path.join(landing, "dispatches", "b"))
-    sn.workload_stream(spark, root, base, landing=landing).awaitTermination()
-    got = sn.current_report(spark, base).toPandas()
+    for query in sn.workload_stream(spark, root, base, landing=landing):
+        query.awaitTermination()
+    got = sn.current_report(spark, root, base).toPandas()
     want = nm.build_norms(Tables(spark, root)).report().toPandas()
     assert len(got) > 0
     assert not frames_differ(got, want)

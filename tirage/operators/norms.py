@@ -49,16 +49,18 @@ def period_dispatches(dispatches: DataFrame, periods: Periods) -> DataFrame:
 
 # --- items and their classes ----------------------------------------------
 
-def active_items(receipts: DataFrame, issues: DataFrame, titles: DataFrame, periods: Periods,
-                 params: NormsParams, keys=()) -> DataFrame:
-    """Items received in the look-back window, grouped to their main issue.
-
-    Receipts of the counted invoice types dated in ``[beg - lookback, end)``;
-    lines of catalogue titles are left out. ``qty`` is received plus
-    corrections (null when either sum is null), ``weight`` the lightest line.
-    A group is kept when it was received during the period itself and its
-    quantity is positive. With ``dedupe`` the title name is not a key, so an
-    item under two names is one row.
+def item_keys(params: NormsParams) -> list[str]:
+    """What tells items apart; with ``dedupe`` not the title's name, so an item under two names is one."""
+    return ["retail", "item_id"] if params.dedupe else ["retail", "short", "item_id"]
+
+
+def received_items(receipts: DataFrame, issues: DataFrame, titles: DataFrame, periods: Periods,
+                   params: NormsParams, keys=()) -> DataFrame:
+    """Quantity, lightest line and last receipt of every item in the look-back window.
+
+    Receipts of the counted invoice types dated in ``[beg - lookback, end)``, grouped to
+    the main issue; lines of catalogue titles are left out. ``qty`` is received plus
+    corrections, null when either sum is null.
     """
     lookback = periods.shifted(-_days(params.lookback_days))
     r = lookback.tag(receipts.filter(F.col("type_id").isin(list(params.receipt_types))), "invoice_date")
@@ -68,16 +70,24 @@ def active_items(receipts: DataFrame, issues: DataFrame, titles: DataFrame, peri
          .select(F.col("id").alias("title_id"), F.rtrim("short").alias("short")))
     joined = (lines.join(i, "issue_id").join(t, "title_id")
               .withColumn("item_id", F.coalesce("main_id", "issue_id")))
-    group = _k(keys, "retail", "item_id") if params.dedupe else _k(keys, "retail", "short", "item_id")
-    agg = joined.groupBy(*group).agg(
+    return joined.groupBy(*_k(keys, *item_keys(params))).agg(
         (F.sum("qty_in") + F.sum("qty_err")).cast("bigint").alias("qty"),
         F.min("weight_grams").alias("weight"),
         F.max("invoice_date").alias("_last"),
     )
-    if params.dedupe:
-        agg = agg.withColumn("short", F.lit(None).cast("string"))
-    kept = agg.filter((F.col("_last") >= periods.start_expr()) & (F.col("qty") > 0))
-    return kept.select(*keys, "retail", "short", "item_id", "qty", "weight")
+
+
+def items_of_period(received: DataFrame, periods: Periods, params: NormsParams, keys=()) -> DataFrame:
+    """Items received during the period itself, with a positive quantity."""
+    short = F.lit(None).cast("string") if params.dedupe else F.col("short")
+    kept = received.filter((F.col("_last") >= periods.start_expr()) & (F.col("qty") > 0))
+    return kept.select(*keys, "retail", short.alias("short"), "item_id", "qty", "weight")
+
+
+def active_items(receipts: DataFrame, issues: DataFrame, titles: DataFrame, periods: Periods,
+                 params: NormsParams, keys=()) -> DataFrame:
+    """Items received in the look-back window and again in the period, with quantity and lightest weight."""
+    return items_of_period(received_items(receipts, issues, titles, periods, params, keys), periods, params, keys)
 
 
 def classify_items(items: DataFrame, params: NormsParams) -> DataFrame:

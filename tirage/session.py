@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Checkpointed intermediates are removed once no plan refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # State of streams can outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     # Building a plan makes thousands of calls into the JVM; recording the
     # Python call site of each one roughly doubles that cost.
