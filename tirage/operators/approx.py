@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tirage.session import materialize
+
 
 def _null_safe(left: DataFrame, right: DataFrame, group: list[str]):
     return [left[c].eqNullSafe(right[f"_g_{c}"]) for c in group]
@@ -22,8 +24,10 @@ def approx_distinct(df: DataFrame, group: list[str], col: str, out: str, lg_k: i
                     exact_below: int = 1000) -> DataFrame:
     """One row per group of ``df`` with ``out``: the approximate distinct count of ``col``.
 
-    Group keys may be null; a null key is a group of its own, as in ``groupBy``.
+    Group keys may be null; a null key is a group of its own, as in ``groupBy``. Only the
+    keys and values are kept between the two passes, so what they come from is computed once.
     """
+    df = materialize(df.select(*group, col))
     est = df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).alias("_est"))
     small = est.filter(F.col("_est") < exact_below).select(*[F.col(c).alias(f"_g_{c}") for c in group])
     pairs = (df.join(small, _null_safe(df, small, group), "left_semi").select(*group, col)
