@@ -117,6 +117,8 @@ def test_pieces_equal_the_library_and_decode_exactly(spark):
     for row in rows:
         assert row.pieces == (None if row.text is None else library.encode(row.text))
         assert row.decoded == row.text
+    both = pieces.encode_and_decode(docs(spark, texts), encoder).collect()
+    assert {r.doc_id: (r.pieces, r.decoded) for r in both} == {r.doc_id: (r.pieces, r.decoded) for r in rows}
 
 
 def test_repeated_passages_and_sentences(spark):

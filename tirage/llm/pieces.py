@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tirage.llm.corpus import corpus_table
 
@@ -89,13 +91,17 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Piece ids of each text; null for a null text."""
-        parts, start, size = [], 0, 0
+        parts = list(self.encode_slices(texts))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    def encode_slices(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The same in slices, so that only a part has to be held at once."""
+        start, size = 0, 0
         for end, length in enumerate(pc.binary_length(texts).fill_null(0).to_pylist(), 1):
             size += length
             if size >= BYTES_AT_ONCE or end == len(texts):
-                parts.append(self._encode(texts[start:end].to_pylist()))
+                yield self._encode(texts[start:end].to_pylist())
                 start, size = end, 0
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts: list[str | None]) -> pa.Array:
         if len(self.chunks) > MOST_CHUNKS:
@@ -232,6 +238,12 @@ class PieceEncoder:
             _, i = min(options)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
+    def decode_all(self, pieces: pa.Array) -> pa.Array:
+        """The text of each list of piece ids; null for a null list."""
+        ids, ends = pieces.values.to_numpy(zero_copy_only=False), pieces.offsets.to_numpy()
+        return pa.array([self.decode(ids[a:b]) if known else None for a, b, known in zip(
+            ends, ends[1:], pieces.is_valid().to_pylist())], pa.string())
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank put before it."""
         text = "".join(self.plain[ids].tolist())
@@ -263,13 +275,32 @@ def decode_pieces(encoded: DataFrame, encoder: PieceEncoder) -> DataFrame:
     """
     @F.arrow_udf("string")
     def decode(pieces: pa.Array) -> pa.Array:
-        ids, ends = pieces.values.to_numpy(zero_copy_only=False), pieces.offsets.to_numpy()
-        return pa.array([encoder.decode(ids[a:b]) if known else None for a, b, known in zip(
-            ends, ends[1:], pieces.is_valid().to_pylist())], pa.string())
+        return encoder.decode_all(pieces)
 
     return encoded.withColumn("decoded", decode("pieces"))
 
 
+def encode_and_decode(docs: DataFrame, encoder: PieceEncoder) -> DataFrame:
+    """``docs`` with ``pieces`` and ``decoded`` in place of ``text``, both made in one pass.
+
+    The same as ``decode_pieces`` after ``encode_texts``, with half as many workers and
+    only a slice of the rows in their memory.
+    """
+    kept = [c for c in docs.columns if c not in ("text", "pieces", "decoded")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for pieces in encoder.encode_slices(batch["text"]):
+                some = batch.slice(start, len(pieces))
+                start += len(pieces)
+                yield pa.record_batch([*(some[c] for c in kept), pieces, encoder.decode_all(pieces)],
+                                      [*kept, "pieces", "decoded"])
+
+    schema = StructType([docs.schema[c] for c in kept]).add("pieces", ArrayType(IntegerType())).add("decoded", StringType())
+    return docs.select(*kept, "text").mapInArrow(run, schema)
+
+
 def default_model() -> str:
     """The byte-pair model in the folder named by the environment variable TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -279,4 +310,4 @@ def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text decoded from them."""
     encoder = PieceEncoder(default_model())
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_pieces(encode_texts(docs, encoder), encoder).select("doc_id", "pieces", "decoded")
+    return encode_and_decode(docs, encoder)
