@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tirage.llm.corpus import corpus_table
-from tirage.session import materialize
+from tirage.session import work_dir
 
-WINDOW = 16       # one suffix at least is kept of so many words in a row
-PREFIX_WORDS = 32  # words over which suffixes are compared first
+WINDOW = 26        # one suffix at least is kept of so many words in a row
+PREFIX_WORDS = 24  # words over which suffixes are compared first
 LEAST_WORDS = 50  # in a passage
+PASSAGES = "doc_id long, start int, end int, key long"
 BLANKS = bytes.maketrans(b"\t\n\r\f\v", b"     ")
 BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -116,7 +117,10 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                                     "start": start, "end": end, "key": key})
 
     texts = docs.where("text <> ''").groupBy("doc_id").agg(F.max("text").alias("text"))
-    passages = materialize(texts.join(by_doc, "doc_id").mapInPandas(cut, "doc_id long, start int, end int, key long"))
+    # Written as Parquet, which takes a third of the room of a checkpoint.
+    target = work_dir(docs.sparkSession, "passages")
+    texts.join(by_doc, "doc_id").mapInPandas(cut, PASSAGES).write.parquet(target)
+    passages = docs.sparkSession.read.schema(PASSAGES).parquet(target)
     first = passages.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     matches = passages.join(first.where("n > 1").select("key", "first"), "key").where(
         "doc_id <> first.doc_id OR start <> first.start").selectExpr("doc_id", "start", "end", "first.doc_id AS first_doc_id")
