@@ -151,6 +151,26 @@ def test_passages_whose_middle_an_earlier_document_has(spark):
     assert [(r.doc_id, texts[2][r.start:r.end], r.first_doc_id) for r in found] == [(2, passage, 1)]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    pick = random.Random(8)
+    stock = [prose(i, 40).split() for i in range(100, 106)] + [["on"] * 70, ["on"] * 130]
+    texts = [" ".join(w for part in pick.choices(stock, k=4) for w in part[pick.randrange(20):pick.randrange(25, 131)])
+             for _ in range(40)]
+    seen, expected = set(), set()
+    for doc, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        for i, run in enumerate(runs):
+            if run in seen:
+                expected |= {(doc, j) for j in range(i, i + 50)}
+            seen.add(run)
+    found = set()
+    for r in suffixes.repeated_passages(docs(spark, texts)).collect():
+        first = len(texts[r.doc_id][:r.start].split())
+        found |= {(r.doc_id, first + j) for j in range(len(texts[r.doc_id][r.start:r.end].split()))}
+    assert found == expected and len(expected) > 500
+
+
 def test_benchmark_items_also_with_changed_words(spark):
     items = [prose(20, 36), prose(21, 12), None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")

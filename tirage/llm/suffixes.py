@@ -55,6 +55,10 @@ class SuffixPicker:
         lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).min(axis=1)
         around = np.concatenate([np.zeros(window - 1, np.uint64), lowest, np.zeros(window - 1, np.uint64)])
         kept = np.flatnonzero(np.lib.stride_tricks.sliding_window_view(around, window).max(axis=1) == hashes)
+        # Of a repeated word's many equal suffixes, as few as still have one in every window.
+        follows = np.concatenate([[False], (np.diff(kept) == 1) & (hashes[kept[1:]] == hashes[kept[:-1]]), [False]])
+        place = np.arange(len(kept)) - np.maximum.accumulate(np.where(follows[:-1], 0, np.arange(len(kept))))
+        kept = kept[(place % WINDOW == 0) | ~follows[1:]]
         return kept, hashes[kept].view(np.int64)
 
     def passages(self, text: str, suffixes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
