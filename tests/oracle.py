@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import glob
 import os
@@ -26,6 +27,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         s = df[c].reset_index(drop=True)
         if s.dtype == object and s.map(lambda v: isinstance(v, decimal.Decimal)).any():
             s = s.map(lambda v: None if v is None else float(v)).astype("float64")
+        if s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
         if pd.api.types.is_bool_dtype(s):

@@ -5,11 +5,12 @@ import os
 import pytest
 
 from tests.oracle import compare
-from tirage.plans import forecast, forecast_sql, loads, loads_sql, norms, norms_sql, orders, orders_sql, stock, stock_sql
+from tirage.plans import (forecast, forecast_sql, loads, loads_sql, norms, norms_sql, orders, orders_sql, sales,
+                          sales_sql, stock, stock_sql)
 
 PAIRS = []
 for jobs, sqls in ((forecast, forecast_sql), (norms, norms_sql), (loads, loads_sql), (orders, orders_sql),
-                   (stock, stock_sql)):
+                   (sales, sales_sql), (stock, stock_sql)):
     for name in dir(sqls):
         if name.endswith("_SQL") and hasattr(jobs, "run_" + name[:-4].lower()):
             PAIRS.append((name[:-4].lower(), getattr(jobs, "run_" + name[:-4].lower()), getattr(sqls, name)))

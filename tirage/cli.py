@@ -24,13 +24,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tirage.plans import forecast, learned, loads, norms, orders, stock
+from tirage.plans import forecast, learned, loads, norms, orders, sales, stock
 from tirage.session import DEFAULT_CONF
 from tirage.sinks import incremental
 from tirage.streaming import norms as stream_norms
 from tirage.streaming import sales as stream_sales
 
-MODULES = (forecast, orders, learned, norms, stock, loads, incremental, stream_sales, stream_norms)
+MODULES = (forecast, orders, learned, norms, stock, sales, loads, incremental, stream_sales, stream_norms)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,14 +1,16 @@
-"""Where copies are and whether they came: stock balance, supply dates and checked sacks."""
+"""Where copies are and how they move: stock, supply dates, storage, transport and checked sacks."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tirage.config import RECEIPT_TYPES
+from tirage.config import RECEIPT_TYPES, NormsParams
 from tirage.functions.periods import ts_lit
+from tirage.operators import norms as op
+from tirage.plans.norms import STANDING, norms_periods
 from tirage.sources import Tables
 from tirage.sources.nested import receipt_lines, sack_lines
 
@@ -100,6 +102,67 @@ def weight_check_discrepancies(tables: Tables) -> DataFrame:
         (difference * F.col("weight_grams") / 1000).alias("difference_kg"))
 
 
+def trip_loads(tables: Tables, params: NormsParams = STANDING) -> DataFrame:
+    """Dispatches, sacks, copies and weight that each trip carries per day and unload station.
+
+    ``unweighed`` copies are of issues without a known weight. Every dispatch of the period
+    counts, also one without sacks or without a known route.
+    """
+    periods = norms_periods(params)
+    dispatches = op.period_dispatches(tables.dispatches, periods)
+    unload = op.shipment_routing(dispatches, tables.send_points, tables.routes).select("dispatch_id", "unload_name")
+    weights = tables.issues.where("weight_grams <> 0").select(F.col("id").alias("issue_id"), "weight_grams")
+    copies = sack_lines(tables.sacks).join(weights, "issue_id", "left").groupBy("dispatch_id").agg(
+        F.sum("qty").alias("copies"), F.sum(F.col("qty") * F.col("weight_grams") / 1000).alias("copies_kg"),
+        F.sum(F.when(F.col("weight_grams").isNull(), F.col("qty"))).alias("unweighed"))
+    sacks = tables.sacks.groupBy("dispatch_id").agg(F.count("*").alias("n_sacks"))
+    carried = dispatches.select(F.col("id").alias("dispatch_id"), F.to_date("sent_at").alias("day"), "trip_id")
+    for part in (unload, sacks, copies):
+        carried = carried.join(part, "dispatch_id", "left")
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    loads = carried.groupBy("day", "trip_id", "unload_name").agg(
+        F.count("*").alias("n_dispatches"), total("n_sacks", "bigint"), total("copies", "bigint"),
+        total("copies_kg", "double"), total("unweighed", "bigint"))
+    return loads.withColumn("wrapping_kg", 0.0175 * F.col("n_sacks") + 0.0025 * F.col("copies_kg"))
+
+
+def storage_time(tables: Tables) -> DataFrame:
+    """Days that the copies of each item wait between receipt and dispatch, first come, first gone.
+
+    Copies are summed up by day, so an item has a row for each day at most. Its running
+    totals of copies in and out cut the sequence of copies into stretches that came on
+    one day and left on one day.
+    """
+    main = tables.issues.where("main_id IS NOT NULL").select(F.col("id").alias("issue_id"), "main_id")
+    item = Window.partitionBy("retail", "item_id")
+
+    def running(lines: DataFrame, copies: Column, date: str, name: str) -> DataFrame:
+        days = (lines.withColumn("copies", copies).where(f"issue_id IS NOT NULL AND {date} IS NOT NULL AND copies >= 1")
+                .join(main, "issue_id", "left")
+                .groupBy("retail", F.coalesce("main_id", "issue_id").alias("item_id"), F.to_date(date).alias(name))
+                .agg(F.sum("copies").alias("copies")))
+        return days.select("retail", "item_id", name, F.sum("copies").over(item.orderBy(name)).alias("until"))
+
+    sent = tables.dispatches.select(F.col("id").alias("dispatch_id"), "retail", "sent_at")
+    came = running(receipt_lines(goods_received(tables.receipts)),
+                   F.coalesce("qty_in", F.lit(0)) + F.coalesce("qty_err", F.lit(0)), "invoice_date", "came")
+    left = running(sack_lines(tables.sacks.join(sent, "dispatch_id"), carry=("retail", "sent_at")), F.col("qty"),
+                   "sent_at", "left")
+    cuts = came.unionByName(left, allowMissingColumns=True).groupBy("retail", "item_id", "until").agg(
+        F.max("came").alias("came"), F.max("left").alias("left"))
+    # A stretch belongs to the first day whose total reaches its end.
+    onwards = item.orderBy("until").rowsBetween(0, Window.unboundedFollowing)
+    stretches = cuts.select(
+        "retail", "item_id", (F.col("until") - F.coalesce(F.lag("until").over(item.orderBy("until")), F.lit(0))).alias("n"),
+        F.date_diff(F.first("left", True).over(onwards), F.first("came", True).over(onwards)).alias("days"))
+    return stretches.where("days IS NOT NULL").groupBy("retail", "item_id").agg(
+        F.sum("n").alias("n_copies"), (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("mean_days"),
+        F.max("days").alias("max_days"), F.coalesce(F.sum(F.when(F.col("days") < 0, F.col("n"))), F.lit(0)).alias("n_early"))
+
+
 # --- jobs: (spark, folder of input tables) -> DataFrame -------------------------
 
 def run_issue_stock_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -112,3 +175,11 @@ def run_supply_punctuality(spark: SparkSession, root: str, as_of: dt.date = dt.d
 
 def run_weight_check_discrepancies(spark: SparkSession, root: str) -> DataFrame:
     return weight_check_discrepancies(Tables(spark, root))
+
+
+def run_trip_loads(spark: SparkSession, root: str, params: NormsParams = STANDING) -> DataFrame:
+    return trip_loads(Tables(spark, root), params)
+
+
+def run_storage_time(spark: SparkSession, root: str) -> DataFrame:
+    return storage_time(Tables(spark, root))
