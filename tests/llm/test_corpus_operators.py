@@ -61,6 +61,16 @@ def test_language_held_out_accuracy_and_undetermined(spark, data_dir):
     assert language.learn(docs(spark, [None])) is None
 
 
+def test_languages_with_many_letters(spark):
+    # Two made-up languages with 400 letters each.
+    pick = random.Random(5)
+    letters = {"x": [chr(0x4E00 + i) for i in range(400)], "y": [chr(0x5E00 + i) for i in range(400)]}
+    texts = [(lang, "".join(pick.choices(letters[lang], range(400, 0, -1), k=40))) for lang in "xy" for _ in range(150)]
+    parser = language.CrossParser({lang: [t for x, t in texts[::3] if x == lang] for lang in "xy"})
+    table = spark.createDataFrame(texts, "lang string, text string")
+    assert language.identify(table, parser).where("lang <> language.name").count() == 0
+
+
 def test_licenses_by_place_and_wording(spark):
     found = licenses.scan_licenses(docs(spark, [
         None, "", "MIT  License, cc-by; Apache\nLicense", "mit licenses",
@@ -72,6 +82,14 @@ def test_licenses_by_place_and_wording(spark):
     assert [r.n_words for r in found][:3] == [0, 0, 6]
 
 
+def test_license_wording_without_its_rarest_words(spark):
+    template = next(t for t in licenses.WORDINGS if t.label == "mpl")
+    others = ["source", "code form license terms this is subject to the of"] * 20
+    changed = template.text.replace("form", "file").replace("terms", "rules")
+    found = licenses.scan_licenses(docs(spark, [changed, *others])).where("doc_id = 0").first().found
+    assert [x.label for x in found] == ["mpl"] and licenses.MATCH <= found[0].share < 1
+
+
 def test_url_rules_and_listed_pages(spark):
     seen = ["http://a.example.org/es/1", "http://example.org/en/12", "https://EXAMPLE.org/en/2", "http://notexample.org",
             "http://x.com/de/1?q", "http://www.spam.net/a/?x=1", "http://www.spam.net/b", None, "nothing", None]
@@ -136,6 +154,10 @@ def test_repeated_passages_and_sentences(spark):
     assert suffixes.repeated_passages(docs(spark, [])).count() == 0
 
 
+def test_sentences_without_blanks_between_them():
+    assert sentence_spans.sentence_starts("海は青い。空も！山？\n川") == [0, 5, 8, 11, 12]
+
+
 def test_repeated_sentences_in_passages_of_two(spark):
     passage = f"{prose(45, 29).replace('.', '')}. {prose(46, 29).replace('.', '')}."
     table = docs(spark, [f"{prose(47, 12)} {passage} {prose(48, 12)}", f"{prose(49, 12)} {passage} {prose(50, 12)}"])

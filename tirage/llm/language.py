@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,8 @@ from tirage.llm.corpus import corpus_table
 
 UNDETERMINED = "und"
 DEAD, ROOT = 0, 1        # automaton states
-PAD, GAP, UNKNOWN = 0, 1, 2  # symbols: after the end, anything but letters, letters never learnt
-ALPHABET = 96
+PAD, GAP, UNKNOWN = 0, 1, 2  # symbols: after the end, anything but letters, letters not in the alphabet
+ALPHABET = 96            # symbols of each language: its own most frequent letters
 BLOCK = 512              # symbols parsed in lockstep; a phrase never crosses a block
 CODE_POINTS = 0x110000
 SYMBOLS_AT_ONCE = 1 << 22
@@ -30,8 +31,16 @@ class CrossParser:
 
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
-        self.symbols = _symbols(samples)
-        tables = [_automaton([self._encode(x) for x in samples[name]]) for name in self.languages]
+        alphabets = [_alphabet(samples[name]) for name in self.languages]
+        letters = sorted(set().union(*alphabets))
+        self.letters = _numbers(letters)
+        # Symbol of every letter of any language in each language.
+        self.symbols = np.full((len(alphabets), UNKNOWN + 1 + len(letters)), UNKNOWN, dtype=np.int32)
+        self.symbols[:, :UNKNOWN] = PAD, GAP
+        for row, alphabet in zip(self.symbols, alphabets, strict=True):
+            row[self.letters[[ord(x) for x in alphabet]]] = np.arange(len(alphabet)) + UNKNOWN + 1
+        tables = [_automaton([row[self._encode(x)] for x in samples[name]])
+                  for name, row in zip(self.languages, self.symbols, strict=True)]
         # One table for all languages: states are shifted, the dead state stays 0.
         shifts = np.cumsum([0] + [len(t) for t in tables])[:-1]
         self.table = np.concatenate(
@@ -39,7 +48,7 @@ class CrossParser:
         self.roots = (shifts + ROOT).astype(np.int32)
 
     def _encode(self, text: str) -> np.ndarray:
-        return self.symbols[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
+        return self.letters[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases per text (rows) and language (columns); every character is read."""
@@ -70,7 +79,7 @@ class CrossParser:
             ended = np.ones(len(blocks), dtype=np.int32)
             restart = self.table[root]
             restart = np.where(restart == DEAD, root, restart)
-            for symbols in steps:
+            for symbols in self.symbols[column].take(steps):
                 after = flat.take(state * ALPHABET + symbols)
                 stuck = after == DEAD
                 ended += stuck
@@ -79,20 +88,23 @@ class CrossParser:
         return result
 
 
-def _symbols(samples: dict[str, list[str]]) -> np.ndarray:
-    """Symbol of every code point: case is folded and all but letters are one gap."""
-    counts = pd.Series(list("".join(x for texts in samples.values() for x in texts).lower())).value_counts()
-    frequent = sorted(counts.index, key=lambda c: (-counts[c], c))
-    letters = [c for c in frequent if c.isalpha()][:ALPHABET - UNKNOWN - 1]
-    symbols = np.full(CODE_POINTS, UNKNOWN, dtype=np.int32)
-    for code in range(0x3000):
+def _alphabet(texts: list[str]) -> list[str]:
+    """The most frequent letters of a language, in lower case."""
+    counts = Counter(x for text in texts for x in text.lower() if x.isalpha())
+    return sorted(counts, key=lambda c: (-counts[c], c))[:ALPHABET - UNKNOWN - 1]
+
+
+def _numbers(letters: list[str]) -> np.ndarray:
+    """Number of every code point: case is folded and all but letters are one gap."""
+    numbers = np.full(CODE_POINTS, UNKNOWN, dtype=np.int32)
+    for code in range(0x3100):
         if not chr(code).isalpha():
-            symbols[code] = GAP
-    for symbol, letter in enumerate(letters, UNKNOWN + 1):
-        symbols[ord(letter)] = symbol
+            numbers[code] = GAP
+    for number, letter in enumerate(letters, UNKNOWN + 1):
+        numbers[ord(letter)] = number
         if len(letter.upper()) == 1:
-            symbols[ord(letter.upper())] = symbol
-    return symbols
+            numbers[ord(letter.upper())] = number
+    return numbers
 
 
 def _automaton(texts: list[np.ndarray]) -> np.ndarray:

@@ -12,7 +12,6 @@ from tirage.llm.corpus import corpus_table
 
 # What stands between words, which are runs of ASCII letters, digits and anything beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-RARE_WORDS = 2  # words looked up per template
 MATCH = 0.8     # share of a template's word weight that must stand in place
 
 
@@ -76,9 +75,9 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + WOR
 
     Returns ``doc_id``, ``n_words`` and ``found``: an array of ``label``, ``base``,
     ``start`` (a word's place, from 0) and ``share``, the weight of the template's
-    words that stand in their place. Only a template's rarest words are looked up;
-    each place of one gives a start, at which the other words are compared by
-    relative position and the key phrase must stand whole.
+    words that stand in their place. Only the rarest word of each template's key phrase is
+    looked up; each place of it gives a start, at which the phrase must stand whole and
+    the other words are compared by relative position.
 
     Null and empty texts have no words and an empty ``found``. Rows that repeat a
     ``doc_id`` keep a row each; other columns are ignored.
@@ -88,13 +87,12 @@ def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = NAMES + WOR
     forms = []
     for number, template in enumerate(templates):
         words = template.text.split()
-        rare = sorted(range(len(words)), key=lambda i: (-weights[words[i]], i))[:RARE_WORDS]
-        for offset in rare:
-            postings.setdefault(words[offset], []).append(
-                F.struct(F.lit(number).alias("form"), F.lit(offset).alias("offset")))
-        total = sum(weights[w] for w in words)
         phrase = template.phrase.split()
         first = next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
+        # The phrase must stand whole, so no match is without its rarest word.
+        offset = max(range(first, first + len(phrase)), key=lambda i: (weights[words[i]], -i))
+        postings.setdefault(words[offset], []).append(F.struct(F.lit(number).alias("form"), F.lit(offset).alias("offset")))
+        total = sum(weights[w] for w in words)
         forms.append(F.struct(
             F.lit(template.label).alias("label"), F.lit(template.base).alias("base"),
             F.array(*(F.struct(F.lit(i).alias("offset"), F.lit(w).alias("word"),

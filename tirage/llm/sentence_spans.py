@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tirage.llm.corpus import corpus_table
 from tirage.session import materialize
 
-SENTENCE_END = re.compile(r"[.!?。！？]\s+|\n\s*")
+SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*|\n\s*")
 SENTENCES = 2     # in a span at least
 LEAST_CHARS = 40  # in a span; shorter ones repeat by chance
 
