@@ -26,9 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    kept = near_duplicates(docs, shingle_words=3, max_distance=2).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """Of each group of near copies, one row.
+
+    Rows are told apart by numbers of their own, so those that repeat a ``doc_id`` or
+    have none are treated like any other.
+    """
+    folder = work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    found = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
