@@ -40,9 +40,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    """Documents that hold no benchmark item.
+
+    Documents are known by their text, so those that repeat a ``doc_id`` or have none
+    are judged one by one.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = contaminated(texts, corpus_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_text"))
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["_text"], "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -222,10 +222,31 @@ def test_benchmark_items_with_as_many_changed_words_as_allowed(spark):
         changed = size * 3 // 10
         middle = (size - changed) // 2
         words[middle:middle + changed] = ["oak"] * changed
-        texts += [" ".join(["pine"] * before + words + ["pine"] * 40) for before in range(40, 44)]
+        texts += [" ".join(["pine"] * before + words + ["pine"] * 40) for before in range(40, 48)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.contaminated(docs(spark, texts), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 4) for i in range(len(texts))]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 8) for i in range(len(texts))]
+
+
+def test_paraphrased_benchmark_items(spark, monkeypatch):
+    pick = random.Random(8)
+    items = [prose(200 + i, pick.randrange(18, 90)) for i in range(60)]
+    texts = []
+    for i, item in enumerate(items):
+        words = item.split()
+        for j in pick.sample(range(len(words)), len(words) * 28 // 100):
+            words[j] = f"oak{pick.randrange(99)}"
+        texts.append(f"{prose(300 + i, 50)} {' '.join(words)} {prose(400 + i, 50)}")
+        texts.append(" ".join(w + " oak" * (pick.random() < 0.3) for w in item.split()))
+        texts.append(prose(500 + i, 150))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs(spark, texts), benchmark).collect()}
+    expected = {(i, i // 3) for i in range(len(texts)) if i % 3 < 2}
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+    # Items that are sought in several parts; the spaces differ, the checks do not.
+    monkeypatch.setattr(decontamination, "ITEM_CHARS", 9000)
+    in_parts = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs(spark, texts), benchmark).collect()}
+    assert in_parts <= expected and len(in_parts) >= 0.9 * len(expected)
 
 
 @pytest.mark.parametrize("k", [3, 50])

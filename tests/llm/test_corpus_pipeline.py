@@ -39,6 +39,7 @@ def test_one_row_of_each_group_of_copies_stays(stage):
 
 def test_documents_with_benchmark_items_go(stage):
     assert stage("benchmark_leaks", [STORY, f"{OTHER} {ITEM} {OTHER}", None, ""]) == [(0, STORY), (2, None), (3, "")]
+    assert stage("benchmark_leaks", [ITEM, STORY, OTHER, ITEM, STORY], [None, None, 7, 7, 7]) == [(7, OTHER), (7, STORY), (None, STORY)]
     assert stage("benchmark_leaks", []) == []
 
 

@@ -1,4 +1,10 @@
-"""Benchmark items quoted in documents, also with changed words, found by the words they share."""
+"""Benchmark items quoted in documents, also as paraphrases, found by latent semantic search.
+
+The items are cut into passages. A randomised singular value decomposition of their
+TF-IDF matrix gives every word a place in a space of few dimensions, where a stretch of
+a document lies near the passages it resembles. Stretches and passages with a high
+cosine are candidates; what they share is then checked word by word.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -15,14 +22,22 @@ from pyspark.sql import functions as F
 
 from tirage.llm.corpus import corpus_table
 
-WINDOW = 16       # words compared at once in the search
-STRIDE = 4        # between the windows of a document
+WINDOW = 16       # words of a document compared at once in the search
+HALF = WINDOW // 2  # windows overlap by half
 GAP = 2 * WINDOW  # unknown words between documents, so that no window has words of two
-OVERLAP = 0.7     # of an item's words, and of its answer's, found in order
-MOST_CHARS = 1 << 26  # of all items: they are held in the memory of every task
+PASSAGE = 32      # words of an item compared at once; passages overlap by half
+OVERLAP = 0.7     # of an item's words found in order
+ANSWER = 0.5      # of its answer's words
+KNOWN = 7         # words of any item that a window needs; fewer if an item is so short
+COSINE = 0.5      # between a window and a passage that are looked at word by word
+DIMENSIONS = 256  # of the latent space
+SPARE = 16        # dimensions more while the space is sought
+ROUNDS = 2        # of power iteration
+ITEM_CHARS = 1 << 22  # about so many characters of items are sought in one pass over the documents
 WORDS_AT_ONCE = 1 << 19
-WINDOWS_AT_ONCE = 1 << 12
-TABLE_CELLS = 1 << 23  # of the table that tells which of some items have a word
+TERMS_AT_ONCE = 1 << 14
+COSINES_AT_ONCE = 1 << 22
+BAND = 1024       # words whose sums travel in one row
 NO_WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
@@ -38,21 +53,25 @@ class Item:
     words: list[int]
     answer: list[int]
 
+    def passages(self) -> list[list[int]]:
+        """Stretches of the item such that each WINDOW words in a row lie in one of them."""
+        step = PASSAGE // 2
+        return [self.words[i:i + PASSAGE] for i in range(0, max(1, len(self.words) - step), step)]
+
 
 class Benchmark:
-    """All items and the numbers of their words, from 1 by falling frequency; 0 is any other word."""
+    """Some items and the numbers of their words, from 1 by falling frequency; 0 is any other word."""
 
     def __init__(self, rows: list):
         frequent = Counter(w for _, text in rows for w in _words(text))
         self.numbers = {w: i for i, (w, _) in enumerate(sorted(frequent.items(), key=lambda x: (-x[1], x[0])), 1)}
-        self.items = []
-        for item_id, text in rows:
-            words = [self.numbers[w] for w in _words(text)]
-            if words:
-                answer = _words(SENTENCE_END.split(text.strip())[-1])
-                self.items.append(Item(item_id, words, [self.numbers[w] for w in answer]))
+        self.items = [item for item in (self.item(*row) for row in rows) if item.words]
         self.size = len(self.numbers) + 1
 
+    def item(self, item_id: int, text: str) -> Item:
+        answer = SENTENCE_END.split(text.strip())[-1]
+        return Item(item_id, [self.numbers[w] for w in _words(text)], [self.numbers[w] for w in _words(answer)])
+
     def read(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
         """Ids of some documents, the numbers of all their words in a row, and where each begins.
 
@@ -74,32 +93,79 @@ class Benchmark:
                 yield ids, np.concatenate(parts), np.array(starts)
 
 
-def load_benchmark(benchmark: DataFrame) -> Benchmark:
-    """The items with ``item_id`` and ``text``; an error if they are too long in all to hold in memory."""
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    if (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) > MOST_CHARS:
-        raise ValueError(f"the items have over {MOST_CHARS} characters; search for them in parts")
-    return Benchmark(sorted(items.collect()))
+def _in_parts(passages: list[list[int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of some passages in a row, and where each passage begins."""
+    words, starts = [], []
+    for passage in passages:
+        starts.append(len(words))
+        words += passage
+        if len(words) >= TERMS_AT_ONCE:
+            yield np.array(words), np.array(starts)
+            words, starts = [], []
+    if words:
+        yield np.array(words), np.array(starts)
 
 
-def surely_shared(size: int) -> int:
-    """Words that some window is sure to share with an item of ``size`` words, however the changed ones lie.
+class LatentSpace:
+    """Places of words and passages; cosines between them compare texts by their meaning.
 
-    An item counts if OVERLAP of its words are left. For each place between two windows at
-    which it can start, this fits in as many words as possible with at most so many in any
-    window; the first limit that lets enough of them in is what the fullest window has.
+    A text's TF-IDF vector times the leading singular vectors is the sum of its words'
+    ``places``.
     """
-    left = next(n for n in range(size + 1) if n / size >= OVERLAP)
-    for most in range(1, WINDOW + 1):
-        for start in range(STRIDE):
-            places: list[int] = []
-            for place in range(start, start + size):
-                last_window = (place // STRIDE + 1) * STRIDE - WINDOW
-                if sum(p >= last_window for p in places) < most:
-                    places.append(place)
-            if len(places) >= left:
-                return most
-    return WINDOW
+
+    def __init__(self, items: DataFrame, known: Benchmark):
+        """Decompose the TF-IDF matrix of the items' passages, which stay where Spark has them."""
+        self.passages = [p for item in known.items for p in item.passages()]
+        self.item_of = np.array([i for i, item in enumerate(known.items) for _ in item.passages()])
+        held = np.bincount([w for p in self.passages for w in set(p)], minlength=known.size)
+        # Squared, so that the words of everyday sentences do not fill the leading dimensions.
+        self.idf = np.log((len(self.passages) + 1) / (held + 0.5)).astype(np.float32) ** 2
+        self.idf[0] = 0
+        wanted = min(DIMENSIONS + SPARE, known.size, len(self.passages))
+        basis = np.random.default_rng(0).standard_normal((known.size, wanted)).astype(np.float32)
+        for _ in range(ROUNDS):
+            basis = np.linalg.qr(self._times_passages(items, known, basis))[0]
+        strengths, turn = np.linalg.eigh(basis.T @ self._times_passages(items, known, basis))
+        lead = np.argsort(-strengths)[:DIMENSIONS]
+        lead = lead[strengths[lead] > 1e-5 * strengths.max()]
+        self.places = np.ascontiguousarray(basis @ turn[:, lead] * self.idf[:, None], dtype=np.float32)
+        self.aims = np.concatenate([_unit(np.add.reduceat(self.places[words], starts))
+                                    for words, starts in _in_parts(self.passages)])
+
+    def _times_passages(self, items: DataFrame, known: Benchmark, basis: np.ndarray) -> np.ndarray:
+        """The product of the passages' matrix, turned over, itself and ``basis``, summed up over all tasks."""
+        idf, width = self.idf, basis.shape[1]
+
+        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros_like(basis)
+            for batch in batches:
+                found = [known.item(*row) for row in batch.itertuples(index=False)]
+                for words, starts in _in_parts([p for item in found if item.words for p in item.passages()]):
+                    sizes = np.diff(np.append(starts, len(words)))
+                    weights = idf[words]
+                    lengths = np.sqrt(np.add.reduceat(weights ** 2, starts)).clip(1e-6)
+                    weights = (weights / np.repeat(lengths, sizes))[:, None]
+                    products = np.add.reduceat(basis[words] * weights, starts)
+                    rows = np.repeat(products, sizes, axis=0) * weights
+                    order = np.argsort(words, kind="stable")
+                    firsts = np.flatnonzero(np.diff(words[order], prepend=-1))
+                    total[words[order][firsts]] += np.add.reduceat(rows[order], firsts)
+            bands = range(0, len(total), BAND)
+            yield pd.DataFrame({"band": bands, "sums": [total[i:i + BAND].tobytes() for i in bands]})
+
+        def add(parts: pd.DataFrame) -> pd.DataFrame:
+            total = reduce(np.add, (np.frombuffer(x, np.float32) for x in parts["sums"]))
+            return pd.DataFrame({"band": parts["band"][:1], "sums": [total.tobytes()]})
+
+        schema = "band int, sums binary"
+        bands = items.mapInPandas(multiply, schema).groupBy("band").applyInPandas(add, schema).collect()
+        if not bands:
+            return np.zeros_like(basis)
+        return np.frombuffer(b"".join(bytes(x.sums) for x in sorted(bands)), np.float32).reshape(-1, width)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-6)
 
 
 def common_words(masks: dict[int, int], size: int, words: list[int]) -> int:
@@ -118,82 +184,75 @@ def _masks(words: list[int]) -> dict[int, int]:
     return masks
 
 
-def _blocks(items: list[Item]) -> Iterator[tuple[int, int]]:
-    """First and last (exclusive) of items whose table of words is small enough to be held at once."""
-    first, words = 0, 0
-    for i, item in enumerate(items):
-        words += len(item.words)
-        if i > first and (i + 1 - first) * words > TABLE_CELLS:
-            yield first, i
-            first, words = i, len(item.words)
-    yield first, len(items)
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items that documents contain, also with some words changed.
-
-    Returns ``doc_id``, ``item_id``, ``overlap`` (the share of the item's words found
-    in order) and ``word`` (about where, from 0), one row for each pair. The words that
-    every window of a document shares with every item are counted. Where they are as many
-    as an item with the most changes allowed is sure to leave in some window, the item
-    counts if enough of its words, and of its last sentence, which holds the answer,
-    stand there in order.
-
-    Null and empty texts on either side match nothing; of rows that repeat an id the
-    best match counts; other columns are ignored.
-    """
-    known = load_benchmark(benchmark)
-    schema = "doc_id long, item_id long, overlap double, word int"
-    if not known.items:
-        return docs.sparkSession.createDataFrame([], schema)
-    sure = [0, *(surely_shared(n) for n in range(1, 2 * WINDOW))]
-    # A longer item has a part of one to two windows with as large a share of its words left.
-    needed = np.array([sure[n] if n < WINDOW else min(sure[WINDOW:]) for n in (len(x.words) for x in known.items)], np.uint8)
-    blocks = list(_blocks(known.items))
-
-    def candidates(words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items, in order, and the windows that share enough words with them."""
-        for first, last in blocks:
-            numbers = np.unique(np.concatenate([x.words for x in known.items[first:last]]))
-            rows = np.zeros(known.size, dtype=np.int32)
-            rows[numbers] = np.arange(1, len(numbers) + 1)
-            table = np.zeros((len(numbers) + 1, last - first), dtype=np.uint8)
-            for i, item in enumerate(known.items[first:last]):
-                table[rows[item.words], i] = 1
-            found = []
-            for start in range(0, len(words) - WINDOW + 1, WINDOWS_AT_ONCE * STRIDE):
-                some = rows[words[start:start + (WINDOWS_AT_ONCE - 1) * STRIDE + WINDOW]]
-                some = some[:len(some) // STRIDE * STRIDE].reshape(-1, STRIDE)
-                shared = sum(table[some[:, i]] for i in range(STRIDE))
-                windows = len(some) - WINDOW // STRIDE + 1
-                shared = sum(shared[i:i + windows] for i in range(WINDOW // STRIDE))
-                line, column = np.nonzero(shared >= needed[first:last])
-                found.append(np.stack([column + first, line * STRIDE + start]))
-            pairs = np.concatenate(found, axis=1)
-            yield from pairs[:, np.lexsort(pairs[::-1])].T.tolist()
+def candidates(words: np.ndarray, known: Benchmark, space: LatentSpace) -> np.ndarray:
+    """Pairs of an item's position and a window's start, in order, whose cosine is high enough."""
+    least = min(KNOWN, *(int(np.ceil(OVERLAP * len(x.words))) for x in known.items))
+    halves = words[:len(words) // HALF * HALF].reshape(-1, HALF)
+    filled = np.count_nonzero(halves, axis=1)
+    windows = np.flatnonzero(filled[:-1] + filled[1:] >= least)
+    at_once = max(1, COSINES_AT_ONCE // max(space.aims.shape))
+    found = [np.empty((0, 2), dtype=np.int64)]
+    for i in range(0, len(windows), at_once):
+        some = windows[i:i + at_once]
+        used = np.union1d(some, some + 1)
+        places = sum(space.places[halves[used, j]] for j in range(HALF))
+        first = np.searchsorted(used, some)
+        window, passage = np.nonzero(_unit(places[first] + places[first + 1]) @ space.aims.T >= COSINE)
+        found.append(np.stack([space.item_of[passage], some[window] * HALF], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def _search(docs: DataFrame, items: DataFrame, known: Benchmark) -> DataFrame:
+    """Items found in documents, one row for each place."""
+    space = LatentSpace(items, known)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         masks = [(_masks(x.words), _masks(x.answer)) for x in known.items]
         for ids, words, starts in known.read(batches):
             rows = []
             done, until = -1, -1
-            for number, place in candidates(words):
+            for number, place in candidates(words, known, space).tolist():
                 item = known.items[number]
                 if number == done and place < until:
                     continue
                 done, until = number, place + WINDOW
                 # A window that begins in the gap belongs to the document after it.
                 doc = int(np.searchsorted(starts, place + WINDOW - 1, side="right")) - 1
-                begin = max(int(starts[doc]), place - len(item.words))
+                begin = max(int(starts[doc]), place - 2 * len(item.words))
                 end = int(starts[doc + 1]) if doc + 1 < len(starts) else len(words)
-                around = words[begin:min(end, place + 2 * WINDOW + len(item.words))].tolist()
+                around = words[begin:min(end, place + 2 * WINDOW + 2 * len(item.words))].tolist()
                 share = common_words(masks[number][0], len(item.words), around) / len(item.words)
                 if share >= OVERLAP and common_words(
-                        masks[number][1], len(item.answer), around) >= OVERLAP * len(item.answer):
+                        masks[number][1], len(item.answer), around) >= ANSWER * len(item.answer):
                     rows.append((ids[doc], item.item_id, share, max(0, place - int(starts[doc]))))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap", "word"])
 
-    found = docs.where("text IS NOT NULL").select("doc_id", "text").mapInPandas(search, schema)
+    return docs.mapInPandas(search, "doc_id long, item_id long, overlap double, word int")
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Benchmark items that documents contain, also with words changed, added or left out.
+
+    Returns ``doc_id``, ``item_id``, ``overlap`` (the share of the item's words found
+    in order) and ``word`` (about where, from 0), one row for each pair. Stretches of
+    documents that lie near a passage of an item in the latent space are looked at word
+    by word: the item counts if enough of its words, and of its last sentence, which
+    holds the answer, stand there in order.
+
+    The items are held in the memory of every task; where they are too many for that,
+    the documents are read once for each part of them. Null and empty texts on either
+    side match nothing; of rows that repeat an id the best match counts; other columns
+    are ignored.
+    """
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+    parts = (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // ITEM_CHARS + 1
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double, word int")
+    for part in range(parts):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        known = Benchmark(sorted(some.collect()))
+        if known.items:
+            found = found.union(_search(texts, some, known))
     return found.groupBy("doc_id", "item_id").agg(
         F.max("overlap").alias("overlap"), F.max_by("word", F.struct("overlap", -F.col("word"))).alias("word"))
 
