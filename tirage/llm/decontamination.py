@@ -28,7 +28,7 @@ GAP = 2 * WINDOW  # unknown words between documents, so that no window has words
 PASSAGE = 32      # words of an item compared at once; passages overlap by half
 OVERLAP = 0.7     # of an item's words found in order
 ANSWER = 0.5      # of its answer's words
-KNOWN = 7         # words of any item that a window needs; fewer if an item is so short
+SHARED = 7        # words that some window has of an item, however its changed words lie; fewer if it is so short
 COSINE = 0.5      # between a window and a passage that are looked at word by word
 DIMENSIONS = 256  # of the latent space
 SPARE = 16        # dimensions more while the space is sought
@@ -36,7 +36,7 @@ ROUNDS = 2        # of power iteration
 ITEM_CHARS = 1 << 22  # about so many characters of items are sought in one pass over the documents
 WORDS_AT_ONCE = 1 << 19
 TERMS_AT_ONCE = 1 << 14
-COSINES_AT_ONCE = 1 << 22
+COSINES_AT_ONCE = 1 << 20
 BAND = 1024       # words whose sums travel in one row
 NO_WORD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -67,6 +67,8 @@ class Benchmark:
         self.numbers = {w: i for i, (w, _) in enumerate(sorted(frequent.items(), key=lambda x: (-x[1], x[0])), 1)}
         self.items = [item for item in (self.item(*row) for row in rows) if item.words]
         self.size = len(self.numbers) + 1
+        # Every word of every item as one number: the item's position times the size, and the word.
+        self.item_words = np.array(sorted({i * self.size + w for i, item in enumerate(self.items) for w in item.words}))
 
     def item(self, item_id: int, text: str) -> Item:
         answer = SENTENCE_END.split(text.strip())[-1]
@@ -164,6 +166,11 @@ class LatentSpace:
         return np.frombuffer(b"".join(bytes(x.sums) for x in sorted(bands)), np.float32).reshape(-1, width)
 
 
+def _among(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """1 for each wanted number that the sorted known ones hold, else 0."""
+    return (known[np.searchsorted(known, wanted).clip(max=len(known) - 1)] == wanted).astype(np.uint8)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-6)
 
@@ -185,11 +192,11 @@ def _masks(words: list[int]) -> dict[int, int]:
 
 
 def candidates(words: np.ndarray, known: Benchmark, space: LatentSpace) -> np.ndarray:
-    """Pairs of an item's position and a window's start, in order, whose cosine is high enough."""
-    least = min(KNOWN, *(int(np.ceil(OVERLAP * len(x.words))) for x in known.items))
+    """Pairs of an item's position and a window's start, in order, with a high cosine and enough words in common."""
+    least = np.array([min(SHARED, int(np.ceil(OVERLAP * len(x.words)))) for x in known.items])
     halves = words[:len(words) // HALF * HALF].reshape(-1, HALF)
     filled = np.count_nonzero(halves, axis=1)
-    windows = np.flatnonzero(filled[:-1] + filled[1:] >= least)
+    windows = np.flatnonzero(filled[:-1] + filled[1:] >= least.min())
     at_once = max(1, COSINES_AT_ONCE // max(space.aims.shape))
     found = [np.empty((0, 2), dtype=np.int64)]
     for i in range(0, len(windows), at_once):
@@ -198,7 +205,9 @@ def candidates(words: np.ndarray, known: Benchmark, space: LatentSpace) -> np.nd
         places = sum(space.places[halves[used, j]] for j in range(HALF))
         first = np.searchsorted(used, some)
         window, passage = np.nonzero(_unit(places[first] + places[first + 1]) @ space.aims.T >= COSINE)
-        found.append(np.stack([space.item_of[passage], some[window] * HALF], axis=1))
+        item, start = space.item_of[passage], some[window] * HALF
+        shared = sum(_among(known.item_words, item * known.size + words[start + j]) for j in range(WINDOW))
+        found.append(np.stack([item, start], axis=1)[shared >= least[item]])
     return np.unique(np.concatenate(found), axis=0)
 
 
