@@ -2,6 +2,7 @@
 exchange that puts a whole table into one task, and filters that reach the scan."""
 
 import os
+import re
 
 import pytest
 
@@ -41,3 +42,25 @@ def test_period_filters_reach_the_scans(spark, data_dir):
     assert "LessThan(supply_date" in text and "EqualTo(ready,1)" in text
     text = physical(norms.build_norms(norms.Tables(spark, root)).dispatches)
     assert "GreaterThanOrEqual(sent_at" in text and "LessThanOrEqual(sent_at" in text
+
+
+GRIDS = {
+    "assortment_changes": forecast.run_assortment_changes,
+}
+
+
+@pytest.mark.parametrize("name", sorted(GRIDS))
+def test_the_grid_of_outlets_by_titles_is_never_shuffled(spark, data_dir, name):
+    """No exchange lies between the join that makes the cells and what reads the finished lines."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        df = GRIDS[name](spark, os.path.join(data_dir, "sf0.001"))
+        lines = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    made = [i for i, line in enumerate(lines) if re.search(r"Join \[(shift#\d+, )?region_id#\d+L, _bucket#\d+L\], ", line)]
+    assert made, "the cells are not made in this plan"
+    # What is summed up or numbered by then may move.
+    top = max((i for i, line in enumerate(lines[:made[0]]) if re.search(r"row_number\(\)|partial_", line)), default=0)
+    assert not [line for line in lines[top:made[0]] if "Exchange" in line]
