@@ -65,3 +65,7 @@ def test_the_grid_of_outlets_by_titles_is_never_shuffled(spark, data_dir, name):
     # What is summed up or numbered by then may move.
     top = max((i for i, line in enumerate(lines[:made[0]]) if re.search(r"row_number\(\)|partial_", line)), default=0)
     assert not [line for line in lines[top:made[0]] if "Exchange" in line]
+
+
+def test_reading_the_published_forecast_moves_no_rows(spark, data_dir):
+    assert "hashpartitioning" not in physical(loads.run_publish_forecast(spark, os.path.join(data_dir, "sf0.001")))

@@ -90,4 +90,4 @@ def read_published(spark: SparkSession, table: PublishedTable, schema: T.StructT
         return spark.createDataFrame([], schema)
     known = spark.createDataFrame(current, "region_id long, version string")
     return (stored.where(F.col("version").isin(sorted({v for _, v in current})))
-            .join(known, ["region_id", "version"], "left_semi").select(*schema.names))
+            .join(F.broadcast(known), ["region_id", "version"], "left_semi").select(*schema.names))
