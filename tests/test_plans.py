@@ -47,6 +47,7 @@ def test_period_filters_reach_the_scans(spark, data_dir):
 GRIDS = {
     "assortment_changes": forecast.run_assortment_changes,
     "forecast_report": forecast.run_forecast_report,
+    "rank_assortment": forecast.run_rank_assortment,
     "replenishment_forecast": forecast.run_replenishment_forecast,
     "rolling_forecast": forecast.run_rolling_forecast,
 }
