@@ -46,6 +46,7 @@ def test_period_filters_reach_the_scans(spark, data_dir):
 
 GRIDS = {
     "assortment_changes": forecast.run_assortment_changes,
+    "cap_assortment": forecast.run_cap_assortment,
     "forecast_report": forecast.run_forecast_report,
     "rank_assortment": forecast.run_rank_assortment,
     "replenishment_forecast": forecast.run_replenishment_forecast,
