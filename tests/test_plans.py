@@ -47,6 +47,7 @@ def test_period_filters_reach_the_scans(spark, data_dir):
 GRIDS = {
     "assortment_changes": forecast.run_assortment_changes,
     "cap_assortment": forecast.run_cap_assortment,
+    "cold_start_fallback": forecast.run_cold_start_fallback,
     "forecast_order_totals": forecast.run_forecast_order_totals,
     "forecast_report": forecast.run_forecast_report,
     "rank_assortment": forecast.run_rank_assortment,
