@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tirage.functions.periods import forecast_periods
 from tirage.plans import forecast, loads, norms
 
 
@@ -73,5 +74,17 @@ def test_the_grid_of_outlets_by_titles_is_never_shuffled(spark, data_dir, name):
     assert not [line for line in lines[top:made[0]] if "Exchange" in line]
 
 
+def test_sales_rows_are_shuffled_once_however_many_periods_hold_them(spark, data_dir):
+    periods = forecast_periods(forecast.STANDING.as_of, tuple(range(6)), key_col="shift")
+    plan = forecast.ForecastPlan(forecast.Tables(spark, os.path.join(data_dir, "sf0.001")), periods=periods,
+                                 materialize=False)
+    text = plan.history._sc._jvm.PythonSQLUtils.explainString(plan.history._jdf.queryExecution(), "simple")
+    lines = text.splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange" in line]
+    repeats = [i for i, line in enumerate(lines) if "Generate explode" in line]
+    assert len(shuffles) == len(repeats) == 1
+    assert repeats < shuffles  # lower lines run first
+
+
 def test_reading_the_published_forecast_moves_no_rows(spark, data_dir):
     assert "hashpartitioning" not in physical(loads.run_publish_forecast(spark, os.path.join(data_dir, "sf0.001")))

@@ -93,7 +93,7 @@ def forecast_backtest(tables: Tables, params: ForecastParams = BACKTEST) -> Data
     scheduled = op.scheduled_counts(tables.contract_deliveries, tables.issues, periods)
     ordered = build_forecast(tables, params).report.select(*cell, "qty").join(scheduled, "title_id", "left").select(
         *cell, F.coalesce(F.col("qty") * F.col("n_scheduled"), F.lit(0)).cast("bigint").alias("ordered"))
-    outcome = op.cell_history(op.period_sales(tables.outlet_sales, periods), factor=params.sellout_factor).select(
+    outcome = op.cell_history(tables.outlet_sales, periods, params.sellout_factor).select(
         *cell, F.coalesce("sold_sum", F.lit(0)).cast("decimal(28,6)").alias("sold"))
 
     planned = F.col("ordered").isNotNull()
