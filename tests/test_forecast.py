@@ -177,6 +177,14 @@ def test_numbering_equals_windows_also_for_a_name_over_several_sort_partitions(s
         assert not frames_differ(numbered.toPandas(), expected.select(numbered.columns).toPandas())
 
 
+def test_a_title_list_is_repeated_at_most_eight_times_per_full_task(spark, data_dir):
+    plan = fc.ForecastPlan(Tables(spark, os.path.join(data_dir, "sf0.001")), ForecastParams(grid_cells_per_task=160))
+    regions = plan.outlet_rows.groupBy("region_id", "_nb", "_nt").count().collect()
+    assert max(r["_nb"] for r in regions) > 1
+    for r in regions:
+        assert (r["_nb"] - 1) * 160 < 8 * r["count"] * r["_nt"]
+
+
 @pytest.mark.parametrize("partitions,cells", [(1, 10_000_000), (13, 7)])
 def test_results_do_not_depend_on_partitioning(spark, data_dir, partitions, cells):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
