@@ -61,6 +61,12 @@ def test_language_held_out_accuracy_and_undetermined(spark, data_dir):
     assert language.learn(docs(spark, [None])) is None
 
 
+def test_a_language_model_is_as_wide_as_its_alphabet():
+    parser = language.CrossParser({"x": ["abc cab"], "y": ["defgh, gh"]})
+    symbols = language.UNKNOWN + 1
+    assert [t.shape[1] - symbols for t in parser.tables] == [3, 5]
+
+
 def test_languages_with_many_letters(spark):
     # Two made-up languages with 400 letters each.
     pick = random.Random(5)

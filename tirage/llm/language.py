@@ -15,10 +15,10 @@ from tirage.llm.corpus import corpus_table
 UNDETERMINED = "und"
 DEAD, ROOT = 0, 1        # automaton states
 PAD, GAP, UNKNOWN = 0, 1, 2  # symbols: after the end, anything but letters, letters not in the alphabet
-ALPHABET = 96            # symbols of each language: its own most frequent letters
+ALPHABET = 96            # most symbols of a language: its own most frequent letters
 BLOCK = 512              # symbols parsed in lockstep; a phrase never crosses a block
 CODE_POINTS = 0x110000
-SYMBOLS_AT_ONCE = 1 << 22
+SYMBOLS_AT_ONCE = 1 << 21
 
 
 class CrossParser:
@@ -39,13 +39,9 @@ class CrossParser:
         self.symbols[:, :UNKNOWN] = PAD, GAP
         for row, alphabet in zip(self.symbols, alphabets, strict=True):
             row[self.letters[[ord(x) for x in alphabet]]] = np.arange(len(alphabet)) + UNKNOWN + 1
-        tables = [_automaton([row[self._encode(x)] for x in samples[name]])
-                  for name, row in zip(self.languages, self.symbols, strict=True)]
-        # One table for all languages: states are shifted, the dead state stays 0.
-        shifts = np.cumsum([0] + [len(t) for t in tables])[:-1]
-        self.table = np.concatenate(
-            [np.where(t == DEAD, DEAD, t + s) for t, s in zip(tables, shifts, strict=True)]).astype(np.int32)
-        self.roots = (shifts + ROOT).astype(np.int32)
+        # Every task holds the tables, so each is only as wide as its language's alphabet.
+        self.tables = [_automaton([row[self._encode(x)] for x in samples[name]], len(alphabet) + UNKNOWN + 1)
+                       for name, row, alphabet in zip(self.languages, self.symbols, alphabets, strict=True)]
 
     def _encode(self, text: str) -> np.ndarray:
         return self.letters[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)]
@@ -72,15 +68,14 @@ class CrossParser:
         for i, block in enumerate(blocks):
             grid[i, :len(block)] = block
         steps = np.ascontiguousarray(grid.T)
-        flat = self.table.ravel()
         result = np.empty((len(blocks), len(self.languages)), dtype=np.int64)
-        for column, root in enumerate(self.roots):
-            state = np.full(len(blocks), root, dtype=np.int32)
+        for column, table in enumerate(self.tables):
+            flat, width = table.ravel(), table.shape[1]
+            state = np.full(len(blocks), ROOT, dtype=np.int32)
             ended = np.ones(len(blocks), dtype=np.int32)
-            restart = self.table[root]
-            restart = np.where(restart == DEAD, root, restart)
+            restart = np.where(table[ROOT] == DEAD, ROOT, table[ROOT])
             for symbols in self.symbols[column].take(steps):
-                after = flat.take(state * ALPHABET + symbols)
+                after = flat.take(state * width + symbols)
                 stuck = after == DEAD
                 ended += stuck
                 state = np.where(stuck, restart.take(symbols), after)
@@ -107,15 +102,15 @@ def _numbers(letters: list[str]) -> np.ndarray:
     return numbers
 
 
-def _automaton(texts: list[np.ndarray]) -> np.ndarray:
-    """Suffix automaton of the texts as a table: state and symbol to next state."""
-    following = [[DEAD] * ALPHABET, [DEAD] * ALPHABET]
+def _automaton(texts: list[np.ndarray], width: int) -> np.ndarray:
+    """Suffix automaton of the texts as a table: state and one of ``width`` symbols to next state."""
+    following = [[DEAD] * width, [DEAD] * width]
     link, length = [DEAD, DEAD], [0, 0]
     last = ROOT
     for text in texts:
         for symbol in [UNKNOWN, *text.tolist()]:
             new = len(following)
-            following.append([DEAD] * ALPHABET)
+            following.append([DEAD] * width)
             length.append(length[last] + 1)
             link.append(ROOT)
             at = last
